@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from koinonia import session
-from koinonia.plans import quality
+from koinonia.plans import build, dashboards, incremental, quality
 from koinonia.plans.reports import cell_groups as cg
 from koinonia.plans.reports import celebration as ce
 from koinonia.plans.reports import evangelism as ev
 from koinonia.plans.reports import membership as mb
+from koinonia.plans.reports import pastoral as pa
 from koinonia.plans.reports import serving as sv
 from koinonia.plans.reports import training as tr
 from koinonia.plans.star import Star
@@ -61,6 +62,21 @@ def fact_serving(spark: SparkSession, root: str) -> DataFrame:
     return star_of(spark, root).fact_serving
 
 
+def build_star(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild into a new snapshot folder under the session's work folder."""
+    session.tune(spark)
+    return build.build_star(Landing(spark, root), session.new_run_dir(spark, "star"))
+
+
+def attendance_since_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance of meetings synced after the initial mark (1970-01-01)."""
+    return incremental.attendance_since_mark(star_of(spark, root))
+
+
+def refresh_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.refresh_dashboards(star_of(spark, root), session.new_run_dir(spark, "dashboards"))
+
+
 # quality
 def land_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     session.tune(spark)
@@ -264,3 +280,20 @@ def mcpp2_completion(spark: SparkSession, root: str) -> DataFrame:
 
 def mission_participation(spark: SparkSession, root: str) -> DataFrame:
     return tr.mission_participation(star_of(spark, root))
+
+
+# pastoral follow-up
+def lapsed_members(spark: SparkSession, root: str) -> DataFrame:
+    return pa.lapsed_members(star_of(spark, root))
+
+
+def assimilation_rate(spark: SparkSession, root: str) -> DataFrame:
+    return pa.assimilation_rate(star_of(spark, root))
+
+
+def person_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return pa.person_activity_summary(star_of(spark, root))
+
+
+def approx_monthly_attendees(spark: SparkSession, root: str) -> DataFrame:
+    return pa.approx_monthly_attendees(star_of(spark, root))
