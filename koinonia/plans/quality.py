@@ -17,7 +17,7 @@ from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import count_orphans
 from koinonia.plans.facts import first_failure
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star
 from koinonia.sources import landing as L
 
 
@@ -208,3 +208,41 @@ def attendance_reconciliation(star: Star) -> DataFrame:
         F.struct(F.lit("raw CG attendance records").alias("source"), F.col("raw_n").alias("row_count")),
         F.struct(F.lit("sem.fact_cg_attendance").alias("source"), F.col("fact_n").alias("row_count")),
     )).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the validation queries above.
+LAYER_ROW_COUNTS_SQL = f"""WITH {STAR_SQL}
+SELECT 'raw.persons' AS source, count(*) AS row_count FROM persons
+UNION ALL SELECT 'sem.dim_member', count(*) FROM dm
+UNION ALL SELECT 'raw.small_groups (CG)', count(*) FROM cg
+UNION ALL SELECT 'sem.dim_cell_group', count(*) FROM dcg
+UNION ALL SELECT 'raw.decision_forms', count(*) FROM decision_forms
+UNION ALL SELECT 'sem.fact_decisions', count(*) FROM dec
+UNION ALL SELECT 'raw.course_enrolments', count(*) FROM course_enrolments
+UNION ALL SELECT 'sem.fact_discipleship', count(*) FROM disc
+UNION ALL SELECT 'raw.checkins', count(*) FROM checkins
+UNION ALL SELECT 'sem.fact_celebration_attendance', count(*) FROM cel
+UNION ALL SELECT 'raw.shifts', count(*) FROM shifts
+UNION ALL SELECT 'sem.fact_serving', count(*) FROM srv"""
+
+ORPHAN_COUNTS_SQL = f"""WITH {STAR_SQL}
+SELECT 'fact_cg_attendance: missing date_key' AS check_name,
+       count(*) FILTER (WHERE event_date NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31') AS orphan_count FROM att
+UNION ALL SELECT 'fact_cg_attendance: missing member_key',
+       count(*) FILTER (WHERE member_key IS NULL OR member_key NOT IN (SELECT member_key FROM dm)) FROM att
+UNION ALL SELECT 'fact_cg_attendance: missing cg_key',
+       count(*) FILTER (WHERE cg_key IS NULL OR cg_key NOT IN (SELECT cg_key FROM dcg)) FROM att
+UNION ALL SELECT 'fact_decisions: missing member_key',
+       count(*) FILTER (WHERE member_key IS NOT NULL AND member_key NOT IN (SELECT member_key FROM dm)) FROM dec
+UNION ALL SELECT 'fact_celebration_attendance: missing member_key',
+       count(*) FILTER (WHERE member_key IS NOT NULL AND member_key NOT IN (SELECT member_key FROM dm)) FROM cel
+UNION ALL SELECT 'fact_serving: missing member_key',
+       count(*) FILTER (WHERE member_key IS NOT NULL AND member_key NOT IN (SELECT member_key FROM dm)) FROM srv"""
+
+CONGREGATION_DISTRIBUTION_SQL = f"""WITH {STAR_SQL}
+SELECT congregation_label, count(*) AS member_count FROM ml WHERE user_status = 'active' GROUP BY 1"""
+
+ATTENDANCE_RECONCILIATION_SQL = f"""WITH {STAR_SQL}
+SELECT 'raw CG attendance records' AS source, count(*) AS row_count
+FROM meeting_attendance WHERE att_event_key IN (SELECT event_id FROM meet)
+UNION ALL SELECT 'sem.fact_cg_attendance', count(*) FROM att"""

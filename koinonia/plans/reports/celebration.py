@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, label_sql, pct_sql
 
 
 def checkins_by_kind_from(fact: DataFrame) -> DataFrame:
@@ -86,3 +86,43 @@ def service_headcount(star: Star) -> DataFrame:
     out = per.join(svc, "service_id", "left").select(
         "service_id", "service_name", "year", "week_of_year", "total_count", "guest_count", "occurrences")
     return sort_nulls_last(out, "service_id", "year", "week_of_year")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above.
+CHECKINS_BY_KIND_SQL = f"""WITH {STAR_SQL}
+SELECT {label_sql('congregation_key')} AS congregation_label, year(event_date)::INT AS year,
+       weekofyear(event_date)::INT AS week_of_year,
+       count(*) FILTER (WHERE kind = 'Regular') AS regular_count,
+       count(*) FILTER (WHERE kind = 'Guest') AS guest_count,
+       count(*) FILTER (WHERE kind = 'Volunteer') AS volunteer_count,
+       count(*) AS total_checkins
+FROM cel WHERE congregation_key IS NOT NULL GROUP BY 1, 2, 3"""
+
+CHECKINS_BY_CONGREGATION_SQL = f"""WITH {STAR_SQL}
+SELECT {label_sql('congregation_key')} AS congregation_label, year(event_date)::INT AS year,
+       month(event_date)::INT AS month, count(*) AS total_checkins, count(DISTINCT member_key) AS unique_attendees
+FROM cel WHERE congregation_key IS NOT NULL GROUP BY 1, 2, 3"""
+
+WEEK_OVER_WEEK_SQL = f"""WITH {STAR_SQL},
+w AS (SELECT year(event_date)::INT AS year, weekofyear(event_date)::INT AS week_of_year, count(*) AS n
+      FROM cel GROUP BY 1, 2),
+last AS (SELECT year, max(week_of_year) AS last_week FROM w GROUP BY 1)
+SELECT c.year, c.week_of_year, c.n AS current_week, p.n AS previous_week,
+       {pct_sql('c.n - p.n', 'p.n')} AS wow_change_pct
+FROM w c
+LEFT JOIN last l ON l.year = c.year - 1
+LEFT JOIN w p ON (c.week_of_year > 1 AND p.year = c.year AND p.week_of_year = c.week_of_year - 1)
+              OR (c.week_of_year = 1 AND p.year = c.year - 1 AND p.week_of_year = l.last_week)"""
+
+YOUTH_CHECKINS_SQL = f"""WITH {STAR_SQL}
+SELECT service_name, year(event_date)::INT AS year, month(event_date)::INT AS month, count(*) AS total_checkins,
+       count(DISTINCT member_key) AS unique_attendees
+FROM cel WHERE congregation_key = 8 GROUP BY 1, 2, 3"""
+
+SERVICE_HEADCOUNT_SQL = """
+SELECT t.cet_ce_event_key AS service_id, any_value(s.ce_name) AS service_name,
+       year(t.cet_shows_at::DATE)::INT AS year, weekofyear(t.cet_shows_at::DATE)::INT AS week_of_year,
+       sum(t.cet_total_count)::BIGINT AS total_count, sum(t.cet_guest_count)::BIGINT AS guest_count,
+       count(*) AS occurrences
+FROM service_times t LEFT JOIN services s ON s.ce_id = t.cet_ce_event_key
+GROUP BY 1, 3, 4"""

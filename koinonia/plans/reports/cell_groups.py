@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, mean_sql, pct_sql
 
 
 def weekly_cg_attendance(star: Star) -> DataFrame:
@@ -236,9 +237,120 @@ def cg_size_history(star: Star, first_year: int = 2020, last_year: int = 2026) -
     starts = joins.groupBy("cg_key").agg(F.min("join_year").alias("y0"))
     grid = starts.join(F.broadcast(years), F.col("year") >= F.col("y0"), "inner").select("cg_key", "year")
     filled = grid.join(joins.withColumnRenamed("join_year", "year"), ["cg_key", "year"], "left")
-    from pyspark.sql.window import Window
     w = Window.partitionBy("cg_key").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     running = filled.select("cg_key", "year", F.sum(F.coalesce("joined", F.lit(0))).over(w).alias("members"))
     out = running.join(cg, "cg_key", "inner").select(
         "cg_key", "cg_name", "year", F.col("members").cast("long").alias("members"))
     return sort_nulls_last(out.where(F.col("members") > 0), "cg_key", "year")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above.
+WEEKLY_CG_ATTENDANCE_SQL = f"""WITH {STAR_SQL}
+SELECT year(event_date)::INT AS year, weekofyear(event_date)::INT AS week_of_year, min(event_date) AS week_start,
+       sum(attended)::BIGINT AS total_attended, count(*) AS total_records,
+       {pct_sql('sum(attended)', 'count(*)')} AS attendance_rate_pct
+FROM att GROUP BY 1, 2"""
+
+CG_HEALTH_SQL = f"""WITH {STAR_SQL}
+SELECT g.congregation_label, year(a.event_date)::INT AS year, month(a.event_date)::INT AS month,
+       sum(a.attended)::BIGINT AS total_attended, count(*) AS total_records,
+       {pct_sql('sum(a.attended)', 'count(*)')} AS attendance_rate_pct,
+       count(*) FILTER (WHERE a.user_role = 'visitor') AS visitor_count,
+       count(*) FILTER (WHERE a.user_role = 'leader') AS leader_visits
+FROM att a JOIN cgl g ON a.cg_key = g.cg_key WHERE g.congregation_key IS NOT NULL GROUP BY 1, 2, 3"""
+
+WEEKLY_ATTENDANCE_BY_ZONE_SQL = f"""WITH {STAR_SQL}
+SELECT g.zone, year(a.event_date)::INT AS year, weekofyear(a.event_date)::INT AS week_of_year,
+       sum(a.attended)::BIGINT AS total_attended, count(*) AS total_records
+FROM att a JOIN cgl g ON a.cg_key = g.cg_key WHERE a.attended = 1 GROUP BY 1, 2, 3"""
+
+AVG_ATTENDANCE_BY_ZONE_SQL = f"""WITH {STAR_SQL}
+SELECT zone, {mean_sql('sum(weekly)', 'count(*)')} AS avg_weekly_attendance
+FROM (SELECT g.zone, year(a.event_date), weekofyear(a.event_date), sum(a.attended) AS weekly
+      FROM att a JOIN cgl g ON a.cg_key = g.cg_key GROUP BY 1, 2, 3)
+GROUP BY 1"""
+
+WEEKLY_ATTENDANCE_BY_CG_SQL = f"""WITH {STAR_SQL}
+SELECT g.cg_name, g.zone, year(a.event_date)::INT AS year, weekofyear(a.event_date)::INT AS week_of_year,
+       sum(a.attended)::BIGINT AS attended, count(*) AS total_members,
+       {pct_sql('sum(a.attended)', 'count(*)')} AS attendance_rate_pct
+FROM att a JOIN cgl g ON a.cg_key = g.cg_key GROUP BY 1, 2, 3, 4"""
+
+SUBMISSION_RATE_SQL = f"""WITH {STAR_SQL}
+SELECT g.congregation_label, year(s.event_date)::INT AS year, weekofyear(s.event_date)::INT AS week_of_year,
+       sum(s.submitted)::BIGINT AS submitted_count, count(*) AS total_events,
+       {pct_sql('sum(s.submitted)', 'count(*)')} AS submission_rate_pct
+FROM sub s JOIN cgl g ON s.cg_key = g.cg_key
+WHERE s.cancelled = 0 AND g.congregation_key IS NOT NULL GROUP BY 1, 2, 3"""
+
+MISSING_SUBMISSIONS_SQL = f"""WITH {STAR_SQL}
+SELECT g.cg_name, g.zone, g.congregation_label, s.event_date
+FROM sub s JOIN cgl g ON s.cg_key = g.cg_key
+WHERE s.submitted = 0 AND s.cancelled = 0 AND g.congregation_key IS NOT NULL"""
+
+PASTOR_ATTENDANCE_SQL = f"""WITH {STAR_SQL}
+SELECT m.full_name, m.user_role, g.cg_name, g.zone, year(a.event_date)::INT AS year,
+       weekofyear(a.event_date)::INT AS week_of_year, sum(a.attended)::BIGINT AS times_attended
+FROM att a JOIN ml m ON a.member_key = m.member_key JOIN cgl g ON a.cg_key = g.cg_key
+WHERE a.user_role = 'leader' AND contains(m.user_role, 'Pastor') GROUP BY 1, 2, 3, 4, 5, 6"""
+
+ZONE_LEADER_VISITS_SQL = f"""WITH {STAR_SQL}
+SELECT m.full_name, g.cg_name, g.zone, year(a.event_date)::INT AS year,
+       weekofyear(a.event_date)::INT AS week_of_year, sum(a.attended)::BIGINT AS times_visited
+FROM att a JOIN ml m ON a.member_key = m.member_key JOIN cgl g ON a.cg_key = g.cg_key
+WHERE a.user_role = 'visitor' AND contains(m.user_role, 'Zone Leader') GROUP BY 1, 2, 3, 4, 5"""
+
+WEEKLY_SESSIONS_SQL = f"""WITH {STAR_SQL}
+SELECT year(event_date)::INT AS year, weekofyear(event_date)::INT AS week_of_year,
+       count(*) FILTER (WHERE cancelled = 0) AS active_sessions,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled_sessions
+FROM sub GROUP BY 1, 2"""
+
+ATTENDANCE_VS_ROSTER_SQL = f"""WITH {STAR_SQL}
+SELECT a.cg_key, year(a.event_date)::INT AS year, weekofyear(a.event_date)::INT AS week_of_year,
+       sum(a.attended)::BIGINT AS attended, any_value(g.cg_size) AS cg_size,
+       {pct_sql('sum(a.attended)', 'any_value(g.cg_size)')} AS roster_rate_pct
+FROM att a JOIN dcg g ON a.cg_key = g.cg_key GROUP BY 1, 2, 3"""
+
+CG_SCORECARD_SQL = f"""WITH {STAR_SQL},
+a AS (SELECT g.congregation_label, year(a.event_date) AS year, month(a.event_date) AS month,
+             sum(a.attended) AS att, count(*) AS rec, count(*) FILTER (WHERE a.user_role = 'visitor') AS visitor_count
+      FROM att a JOIN cgl g ON a.cg_key = g.cg_key WHERE g.congregation_key IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT g.congregation_label, year(s.event_date) AS year, month(s.event_date) AS month,
+             sum(s.submitted) AS submitted_count, count(*) AS total_events
+      FROM sub s JOIN cgl g ON s.cg_key = g.cg_key
+      WHERE s.cancelled = 0 AND g.congregation_key IS NOT NULL GROUP BY 1, 2, 3)
+SELECT coalesce(a.congregation_label, s.congregation_label) AS congregation_label,
+       coalesce(a.year, s.year)::INT AS year, coalesce(a.month, s.month)::INT AS month,
+       {pct_sql('a.att', 'a.rec')} AS attendance_rate_pct, a.visitor_count,
+       s.submitted_count::BIGINT AS submitted_count, s.total_events,
+       {pct_sql('s.submitted_count', 's.total_events')} AS submission_rate_pct
+FROM a FULL OUTER JOIN s ON a.congregation_label = s.congregation_label AND a.year = s.year AND a.month = s.month"""
+
+CG_SCHEDULED_PCT_SQL = f"""WITH {STAR_SQL},
+g AS (SELECT cg_key FROM dcg WHERE status <> 'Archived'),
+w AS (SELECT count(DISTINCT (year(d), weekofyear(d))) AS weeks
+      FROM (SELECT unnest(range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS d)),
+c AS (SELECT (SELECT count(*) FROM sub WHERE event_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+                AND cg_key IN (SELECT cg_key FROM g)) AS meetings,
+             (SELECT count(*) FROM g) AS groups, (SELECT weeks FROM w) AS weeks)
+SELECT meetings, groups, weeks, {pct_sql('meetings', 'weeks * groups')} AS scheduled_pct FROM c"""
+
+VISITOR_VISITS_SQL = f"""WITH {STAR_SQL}
+SELECT a.cg_key, any_value(g.cg_name) AS cg_name,
+       count(*) FILTER (WHERE a.user_role = 'visitor' AND m.membership = 'Visitor') AS visitor_rows,
+       count(*) FILTER (WHERE a.user_role = 'visitor' AND m.membership = 'Visitor' AND a.attended = 1)
+         AS visitor_present,
+       count(DISTINCT a.member_key) FILTER (WHERE a.user_role = 'visitor' AND m.membership = 'Visitor')
+         AS distinct_visitors
+FROM att a JOIN dcg g ON a.cg_key = g.cg_key LEFT JOIN dm m ON a.member_key = m.member_key
+GROUP BY 1"""
+
+CG_SIZE_HISTORY_SQL = f"""WITH {STAR_SQL}
+SELECT g.grp_id AS cg_key, any_value(g.grp_name) AS cg_name, y.year::INT AS year,
+       count(DISTINCT gm.member_user_key) AS members
+FROM cg g JOIN group_members gm ON gm.member_grp_key = g.grp_id
+JOIN (SELECT range AS year FROM range(2020, 2027)) y
+  ON (gm.member_joined_date AT TIME ZONE 'UTC')::DATE <= make_date(y.year::INT, 12, 31)
+WHERE gm.member_user_key IS NOT NULL
+GROUP BY 1, 3"""

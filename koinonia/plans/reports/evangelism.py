@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, label_sql
 
 
 def decisions_by_month(star: Star) -> DataFrame:
@@ -63,3 +63,37 @@ def discipleship_status(star: Star) -> DataFrame:
     """Course enrolments per status as stored."""
     out = star.discipleship.groupBy("status").agg(F.count(F.lit(1)).alias("total"))
     return sort_nulls_last(out, "status")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above.
+DECISIONS_BY_MONTH_SQL = f"""WITH {STAR_SQL}
+SELECT year(event_date)::INT AS year, month(event_date)::INT AS month, rpad(strftime(event_date, '%B'), 9, ' ')
+       AS month_name, count(*) AS total_decisions
+FROM dec GROUP BY 1, 2, 3"""
+
+DECISIONS_BY_CONGREGATION_SQL = f"""WITH {STAR_SQL}
+SELECT {label_sql('congregation_key')} AS congregation_label, year(event_date)::INT AS year,
+       month(event_date)::INT AS month, count(*) AS total_decisions
+FROM dec WHERE congregation_key IS NOT NULL GROUP BY 1, 2, 3"""
+
+DECISIONS_BY_FORM_SQL = f"""WITH {STAR_SQL}
+SELECT year(event_date)::INT AS year, form_id, form_title, count(*) AS total_decisions
+FROM dec GROUP BY 1, 2, 3"""
+
+PROGRAM_DECISIONS_SQL = f"""WITH {STAR_SQL}
+SELECT CASE WHEN contains(lower(form_title), 'youth') THEN 'Youth'
+            WHEN contains(lower(form_title), 'campus') THEN 'Campus' ELSE 'Other' END AS program,
+       year(event_date)::INT AS year, month(event_date)::INT AS month, count(*) AS total_decisions,
+       count(DISTINCT member_key) AS identified_people
+FROM dec GROUP BY 1, 2, 3"""
+
+BAPTISMS_BY_CONGREGATION_SQL = f"""WITH {STAR_SQL}
+SELECT congregation_label, count(*) AS baptized_count
+FROM ml WHERE user_status = 'active' AND is_baptized AND congregation_key IS NOT NULL GROUP BY 1"""
+
+DISCIPLESHIP_BY_MONTH_SQL = f"""WITH {STAR_SQL}
+SELECT year(event_date)::INT AS year, month(event_date)::INT AS month, status, count(*) AS participant_count
+FROM disc GROUP BY 1, 2, 3"""
+
+DISCIPLESHIP_STATUS_SQL = f"""WITH {STAR_SQL}
+SELECT status, count(*) AS total FROM disc GROUP BY 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, pct_sql
 
 
 def active_people(star: Star) -> DataFrame:
@@ -74,3 +74,38 @@ def membership_ratio(star: Star) -> DataFrame:
         X.pct("cell_members", "total_people").alias("cell_member_pct"),
     )
     return sort_nulls_last(out, "congregation_label")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above.
+CG_SIZE_BY_YEAR_SQL = f"""WITH {STAR_SQL}
+SELECT y.year::INT AS year, c.congregation_label, c.cg_count, c.total_cg_members
+FROM (SELECT congregation_label, count(DISTINCT cg_key) AS cg_count, sum(cg_size)::BIGINT AS total_cg_members
+      FROM cgl WHERE status <> 'Archived' AND congregation_key IS NOT NULL GROUP BY 1) c
+CROSS JOIN (SELECT range AS year FROM range(2020, 2031)) y"""
+
+STAFF_DEMOGRAPHICS_SQL = f"""WITH {STAR_SQL}
+SELECT user_role, gender, age_group, congregation_label, count(*) AS staff_count
+FROM ml WHERE user_status = 'active' AND user_role IN ({", ".join(repr(r) for r in config.STAFF_ROLES)})
+GROUP BY ALL"""
+
+CG_LEADER_DEMOGRAPHICS_SQL = f"""WITH {STAR_SQL}
+SELECT gender, age_group, congregation_label, count(*) AS leader_count
+FROM ml WHERE user_status = 'active' AND user_role IN ('Cell Group Leader', 'Assistant Cell Group Leader')
+GROUP BY ALL"""
+
+PASTOR_DEMOGRAPHICS_SQL = f"""WITH {STAR_SQL}
+SELECT user_role, gender, age_group, congregation_label, count(*) AS pastor_count
+FROM ml WHERE user_status = 'active' AND contains(user_role, 'Pastor')
+GROUP BY ALL"""
+
+MEMBERSHIP_RATIO_SQL = f"""WITH {STAR_SQL}
+SELECT congregation_label, church_members, cell_members, visitors, total_people,
+       {pct_sql('church_members', 'total_people')} AS church_member_pct,
+       {pct_sql('cell_members', 'total_people')} AS cell_member_pct
+FROM (SELECT congregation_label,
+             count(*) FILTER (WHERE membership = 'Church Member') AS church_members,
+             count(*) FILTER (WHERE membership = 'Cell Member') AS cell_members,
+             count(*) FILTER (WHERE membership = 'Visitor') AS visitors,
+             count(*) AS total_people
+      FROM ml WHERE user_status = 'active' AND membership IN ('Church Member', 'Cell Member', 'Visitor')
+      GROUP BY 1)"""

@@ -12,7 +12,7 @@ from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
 from koinonia.plans.dimensions import cell_groups
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, pct_sql
 
 
 def lapsed_members(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
@@ -117,3 +117,51 @@ def approx_monthly_attendees(star: Star, lg_nom_entries: int = 12) -> DataFrame:
         "congregation_label", "year", "month",
         F.round(F.theta_sketch_estimate("_s")).cast("long").alias("approx_people"))
     return sort_nulls_last(out, "congregation_label", "year", "month")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above, at the default as_of.
+LAPSED_MEMBERS_SQL = f"""WITH {STAR_SQL},
+recent AS (SELECT DISTINCT member_key FROM att
+           WHERE attended = 1 AND event_date BETWEEN DATE '2026-01-15' AND DATE '2026-07-15'),
+people AS (SELECT * FROM ml WHERE user_status = 'active'
+           AND membership IN ('Church Member', 'Cell Member', 'Visitor')),
+l AS (SELECT congregation_label, count(*) FILTER (WHERE member_key NOT IN (SELECT member_key FROM recent))
+             AS lapsed_count
+      FROM people WHERE membership = 'Church Member' GROUP BY 1),
+t AS (SELECT congregation_label, count(*) AS total_people FROM people GROUP BY 1)
+SELECT l.congregation_label, l.lapsed_count, coalesce(t.total_people, 0) AS total_people,
+       {pct_sql('l.lapsed_count', 'coalesce(t.total_people, 0)')} AS lapsed_pct
+FROM l LEFT JOIN t ON l.congregation_label IS NOT DISTINCT FROM t.congregation_label"""
+
+ASSIMILATION_RATE_SQL = f"""WITH {STAR_SQL},
+n AS (SELECT DISTINCT ca_user_key AS person FROM checkins WHERE ca_kind = 'Guest' AND ca_user_key IS NOT NULL),
+f AS (SELECT n.person,
+             n.person IN (SELECT dc_user_key FROM course_enrolments WHERE dc_workflow_completion = 'Completed'
+                          AND dc_user_key IS NOT NULL) AS done,
+             n.person IN (SELECT member_user_key FROM group_members WHERE member_grp_key IN (SELECT grp_id FROM cg)
+                          AND member_user_key IS NOT NULL) AS joined
+      FROM n)
+SELECT count(*) AS newcomers, count(*) FILTER (WHERE done) AS completed, count(*) FILTER (WHERE joined) AS joined,
+       count(*) FILTER (WHERE done AND joined) AS assimilated,
+       {pct_sql('count(*) FILTER (WHERE done AND joined)', 'count(*)')} AS assimilation_pct
+FROM f"""
+
+PERSON_ACTIVITY_SUMMARY_SQL = f"""WITH {STAR_SQL},
+c AS (SELECT member_key,
+             count(*) FILTER (WHERE event_date BETWEEN DATE '2025-07-15' AND DATE '2026-07-15') AS cg_present_12m,
+             max(event_date) AS last_cg_date
+      FROM att WHERE attended = 1 GROUP BY 1),
+k AS (SELECT member_key, count(*) AS n FROM cel
+      WHERE event_date BETWEEN DATE '2025-07-15' AND DATE '2026-07-15' GROUP BY 1),
+s AS (SELECT member_key, count(*) AS n FROM srv
+      WHERE event_date BETWEEN DATE '2025-07-15' AND DATE '2026-07-15' GROUP BY 1),
+d AS (SELECT member_key, count(*) AS n FROM dec GROUP BY 1),
+e AS (SELECT dc_user_key AS member_key, dc_workflow_completion AS course_status FROM (
+        SELECT *, row_number() OVER (PARTITION BY dc_user_key ORDER BY dc_started_at DESC, dc_id DESC) AS rn
+        FROM course_enrolments WHERE dc_user_key IS NOT NULL) WHERE rn = 1)
+SELECT p.user_id AS member_key, coalesce(c.cg_present_12m, 0) AS cg_present_12m, c.last_cg_date,
+       coalesce(k.n, 0) AS checkins_12m, coalesce(s.n, 0) AS shifts_12m, coalesce(d.n, 0) AS decisions,
+       e.course_status
+FROM persons p LEFT JOIN c ON c.member_key = p.user_id LEFT JOIN k ON k.member_key = p.user_id
+LEFT JOIN s ON s.member_key = p.user_id LEFT JOIN d ON d.member_key = p.user_id
+LEFT JOIN e ON e.member_key = p.user_id"""

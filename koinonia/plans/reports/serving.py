@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star, pct_sql
 
 
 def _month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
@@ -97,3 +97,47 @@ def roster_serving_pct(star: Star) -> DataFrame:
         F.count_if(F.col("_on").isNotNull()).alias("on_team"), F.count(F.lit(1)).alias("active_people"),
     ).withColumn("roster_serving_pct", X.pct("on_team", "active_people"))
     return sort_nulls_last(out, "congregation_label")
+
+
+# Reference SQL (DuckDB, over the landing tables) for the reports above, at the default as_of.
+ACTIVELY_SERVING_SQL = f"""WITH {STAR_SQL},
+s AS (SELECT m.congregation_label, count(DISTINCT f.member_key) AS active_servers
+      FROM srv f JOIN ml m ON f.member_key = m.member_key
+      WHERE f.event_date >= DATE '2026-04-15' AND m.congregation_key IS NOT NULL GROUP BY 1),
+t AS (SELECT congregation_label, count(*) AS n FROM ml WHERE user_status = 'active' GROUP BY 1)
+SELECT s.congregation_label, s.active_servers, coalesce(t.n, 0) AS total_members,
+       {pct_sql('s.active_servers', 'coalesce(t.n, 0)')} AS actively_serving_pct
+FROM s LEFT JOIN t ON s.congregation_label = t.congregation_label"""
+
+SERVING_TIERS_SQL = """WITH
+m AS (SELECT sa_user_key AS person, count(*) AS n FROM shifts
+      WHERE sa_service_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-31' AND sa_user_key IS NOT NULL GROUP BY 1),
+p AS (SELECT DISTINCT stm_user_key AS person FROM team_members WHERE stm_user_key IS NOT NULL
+      UNION SELECT person FROM m)
+SELECT CASE WHEN coalesce(m.n, 0) >= 4 THEN 'High (4+/month) - burnout risk'
+            WHEN coalesce(m.n, 0) >= 1 THEN 'Moderate (1-3/month) - consistent'
+            ELSE 'Low (0/month) - capacity available' END AS frequency_tier,
+       count(*) AS member_count
+FROM p LEFT JOIN m ON p.person = m.person GROUP BY 1"""
+
+SERVING_BY_TEAM_SQL = f"""WITH {STAR_SQL}
+SELECT ministry, team_name, year(event_date)::INT AS year, month(event_date)::INT AS month,
+       count(*) AS total_serves, count(DISTINCT member_key) AS unique_volunteers
+FROM srv GROUP BY 1, 2, 3, 4"""
+
+IDLE_VOLUNTEERS_SQL = """
+SELECT stm_user_key AS member_key, count(DISTINCT stm_team_key) AS teams
+FROM team_members
+WHERE stm_user_key IS NOT NULL AND stm_user_key NOT IN (
+  SELECT sa_user_key FROM shifts
+  WHERE sa_service_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-31' AND sa_user_key IS NOT NULL)
+GROUP BY 1"""
+
+ROSTER_SERVING_PCT_SQL = f"""WITH {STAR_SQL}
+SELECT congregation_label,
+       count(*) FILTER (WHERE member_key IN (SELECT stm_user_key FROM team_members WHERE stm_user_key IS NOT NULL))
+         AS on_team,
+       count(*) AS active_people,
+       {pct_sql("count(*) FILTER (WHERE member_key IN (SELECT stm_user_key FROM team_members "
+                "WHERE stm_user_key IS NOT NULL))", "count(*)")} AS roster_serving_pct
+FROM ml WHERE user_status = 'active' GROUP BY 1"""
