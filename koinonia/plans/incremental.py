@@ -37,6 +37,11 @@ KEYED_FACTS = {
     "fact_serving": "serving_key",
 }
 
+# Keyed facts that carry a dimension attribute (the person's congregation). They
+# are rebuilt from all delivered rows each run, so the attribute follows the
+# rebuilt dimension exactly as a full build would; ids still appear once.
+RELABELLED_FACTS = {"fact_decisions"}
+
 # Landing tables whose rows are entities: a later delivery of the same id wins.
 LATEST_WINS = {
     "persons": "user_id", "small_groups": "grp_id", "group_members": "member_id", "meetings": "event_id",
@@ -103,6 +108,12 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
 
     for table, key in KEYED_FACTS.items():
         old = previous(table)
+        if table in RELABELLED_FACTS:
+            # Every id once, first delivery wins, labelled with today's dimensions.
+            out[table] = star[table]
+            added = star[table] if old is None else append_new(old, star[table], key)
+            stats[table] = (added.count(), 0)
+            continue
         new_rows = star[table] if old is None else append_new(old, star[table], key)
         added_path = storage.write_version(new_rows, f"{state_root}/_added", table, version)
         added = spark.read.parquet(added_path)
