@@ -13,6 +13,7 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from koinonia import config
 from koinonia.operators.relational import count_orphans
@@ -52,6 +53,15 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def cg_attendance_rows(star: Star) -> DataFrame:
+    """Landing attendance rows whose meeting belongs to a cell group (a semi join, no payload)."""
+    cg_ids = star.raw("small_groups").where(F.col("grp_type_key") == config.CELL_GROUP_TYPE).select("grp_id")
+    meetings = star.raw("meetings").select("event_id", "event_group_key").join(
+        cg_ids, F.col("event_group_key") == F.col("grp_id"), "left_semi").select("event_id")
+    att = star.raw("meeting_attendance").select("att_event_key")
+    return att.join(meetings, att.att_event_key == meetings.event_id, "left_semi")
+
+
 def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dict[str, DataFrame],
                       max_orphans: int = 0) -> list[str]:
     """Problems found in a written snapshot; empty when it may be published.
@@ -82,7 +92,7 @@ def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dic
         return total.select(F.lit(label).alias("check"), F.abs(F.col("src") - got).alias("excess"))
 
     checks += [
-        balance("reconciliation: attendance", star.att_checked, written["fact_cg_attendance"],
+        balance("reconciliation: attendance", cg_attendance_rows(star), written["fact_cg_attendance"],
                 quarantine["fact_cg_attendance"]),
         balance("layer: persons", raw("persons"), written["dim_member"]),
         balance("layer: cell groups", raw("small_groups").where(F.col("grp_type_key") == config.CELL_GROUP_TYPE),
@@ -109,10 +119,21 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
     spark = landing.spark
     star = Star(landing, as_of, zone)
     version = (storage.latest_version(spark, target_root) or 0) + 1
-    for name, df in star_frames(star).items():
-        storage.write_version(df, target_root, name, version)
-    for name, df in quarantine_frames(star).items():
-        storage.write_version(df, target_root, f"quarantine/{name}", version)
+    # Each checked frame feeds both its fact and its quarantine: compute it once.
+    checked = {name: star[attr].persist(StorageLevel.MEMORY_AND_DISK) for name, attr in QUARANTINED.items()}
+    try:
+        for name in STAR_TABLES:
+            if name in checked:
+                df = checked[name].where(F.col("reject_reason").isNull()).select(*star[name].columns)
+            else:
+                df = star[name]
+            storage.write_version(df, target_root, name, version)
+        for name, df in checked.items():
+            storage.write_version(df.where(F.col("reject_reason").isNotNull()), target_root,
+                                  f"quarantine/{name}", version)
+    finally:
+        for df in checked.values():
+            df.unpersist()
     written = {n: storage.read_version(spark, target_root, n, version) for n in STAR_TABLES}
     quarantine = {n: storage.read_version(spark, target_root, f"quarantine/{n}", version) for n in QUARANTINED}
     problems = validate_snapshot(star, written, quarantine, max_orphans)

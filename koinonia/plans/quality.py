@@ -107,6 +107,30 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
     return _union(rows).orderBy("table_name")
 
 
+def foreign_key_violations(landing) -> list[DataFrame]:
+    """Dangling references, one anti join per referenced table.
+
+    All references to one table (people are referenced from eight columns)
+    are stacked into one (table, column, value) frame and checked with a
+    single anti join against the referenced keys, so each key set is shuffled
+    once however many columns point at it.
+    """
+    by_target: dict[tuple[str, str], list[DataFrame]] = {}
+    for name in L.LANDING_TABLES:
+        for c, ref, ref_col in L.FOREIGN_KEYS.get(name, []):
+            refs = landing[name].where(F.col(c).isNotNull()).select(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
+            by_target.setdefault((ref, ref_col), []).append(refs)
+    out = []
+    for (ref, ref_col), frames in by_target.items():
+        keys = landing[ref].where(F.col(ref_col).isNotNull()).select(F.col(ref_col).alias("value")).distinct()
+        dangling = _union(frames).join(keys, "value", "left_anti")
+        out.append(dangling.groupBy("table_name", "column_name").agg(
+            F.count(F.lit(1)).alias("violations")).select(
+            "table_name", "column_name", F.lit("foreign_key").alias("rule"), "violations"))
+    return out
+
+
 def check_constraints(landing) -> DataFrame:
     """NULL, length, duplicate-key and foreign-key violations of the landing tables.
 
@@ -135,11 +159,7 @@ def check_constraints(landing) -> DataFrame:
                 F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
             parts.append(dup.select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
                                     F.lit("duplicate_key").alias("rule"), "violations"))
-        for c, ref, ref_col in L.FOREIGN_KEYS.get(name, []):
-            o = count_orphans(df, c, landing[ref], ref_col, nullable=True)
-            parts.append(o.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                  F.lit("foreign_key").alias("rule"),
-                                  F.col("orphan_count").cast("long").alias("violations")))
+    parts.extend(foreign_key_violations(landing))
     out = _union(parts).where(F.col("violations") > 0)
     return out.orderBy("table_name", "column_name", "rule")
 
