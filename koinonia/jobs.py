@@ -74,7 +74,10 @@ def attendance_since_mark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_dashboards(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.refresh_dashboards(star_of(spark, root), session.new_run_dir(spark, "dashboards"))
+    """Star refresh, then every dashboard report computed from the published star."""
+    session.tune(spark)
+    run = session.new_run_dir(spark, "dashboards")
+    return dashboards.refresh_after_build(Landing(spark, root), f"{run}/star", f"{run}/reports")
 
 
 # quality

@@ -68,6 +68,14 @@ DASHBOARD_REPORTS = {
 }
 
 
+def refresh_after_build(landing, star_root: str, out_root: str, as_of=None) -> DataFrame:
+    """Build and publish the star, then refresh every dashboard from the published snapshot."""
+    from koinonia.plans.build import build_star
+    from koinonia.plans.star import PublishedStar
+    build_star(landing, star_root, as_of)
+    return refresh_dashboards(PublishedStar(landing, star_root, as_of), out_root)
+
+
 def refresh_dashboards(star: Star, out_root: str) -> DataFrame:
     """Compute every dashboard report for ``star.as_of`` and publish each as a table.
 

@@ -346,3 +346,68 @@ FACT_CELEBRATION_ATTENDANCE_SQL = (f"WITH {STAR_SQL} SELECT checkin_key, member_
                                    f"congregation_key FROM cel")
 FACT_SERVING_SQL = (f"WITH {STAR_SQL} SELECT serving_key, member_key, {date_key_sql('event_date')} AS date_key, "
                     f"team_name, ministry, position FROM srv")
+
+
+class PublishedStar(Star):
+    """The reports' view of a published snapshot instead of the landing tables.
+
+    Dimensions and facts are read from the committed version under
+    ``star_root`` (see :mod:`koinonia.plans.build`); only what the star does
+    not hold (rosters, training attendance, service occurrences, team rosters)
+    still comes from the landing tables. Dashboards refreshed after a build
+    therefore scan the compact star, not the raw delivery.
+    """
+
+    def __init__(self, landing: Landing, star_root: str, as_of=None, zone: str = config.DEFAULT_ZONE):
+        super().__init__(landing, as_of, zone)
+        from koinonia.sources import storage
+        self.version = storage.latest_version(self.spark, star_root)
+        if self.version is None:
+            raise FileNotFoundError(f"no published star under {star_root}")
+        self._read = lambda name: storage.read_version(self.spark, star_root, name, self.version)
+
+    @cached_property
+    def dim_member(self) -> DataFrame:
+        return self._read("dim_member")
+
+    @cached_property
+    def dim_cell_group(self) -> DataFrame:
+        return self._read("dim_cell_group")
+
+    @cached_property
+    def person_congregation(self) -> DataFrame:
+        return self.dim_member.where(F.col("congregation_key").isNotNull()).select(
+            F.col("member_key").alias("person_key"), "congregation_key")
+
+    def _with_date(self, name: str, columns: list[str], key: str = "date_key") -> DataFrame:
+        return self._read(name).select(*columns, X.key_to_date(key).alias("event_date"))
+
+    @cached_property
+    def att(self) -> DataFrame:
+        return self._with_date("fact_cg_attendance", facts.ATTENDANCE_COLUMNS)
+
+    @cached_property
+    def sub(self) -> DataFrame:
+        return self._with_date("fact_cg_submission", facts.SUBMISSION_COLUMNS)
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return self._with_date("fact_decisions", facts.DECISION_COLUMNS)
+
+    @cached_property
+    def discipleship(self) -> DataFrame:
+        return self._with_date("fact_discipleship", facts.DISCIPLESHIP_COLUMNS, "started_date_key")
+
+    @cached_property
+    def celebration(self) -> DataFrame:
+        return self._with_date("fact_celebration_attendance", facts.CELEBRATION_COLUMNS)
+
+    @cached_property
+    def serving(self) -> DataFrame:
+        return self._with_date("fact_serving", facts.SERVING_COLUMNS)
+
+    @cached_property
+    def att_rollup(self) -> DataFrame:
+        """Published attendance counted per meeting and role (partial aggregation before the shuffle)."""
+        return self.att.groupBy("cg_key", "event_key", "event_date", "user_role").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("attended").cast("long").alias("attended"))

@@ -74,8 +74,14 @@ def version_path(root: str, table: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
-    """Write one table's data for ``version``; not visible until committed."""
+    """Write one table's data for ``version``; not visible until committed.
+
+    Tables with a ``date_key`` are sorted by it within each output file, so
+    Parquet row-group statistics let date-window reports skip most of a fact.
+    """
     path = version_path(root, table, version)
+    if "date_key" in df.columns:
+        df = df.sortWithinPartitions("date_key")
     df.write.mode("overwrite").parquet(path)
     return path
 
