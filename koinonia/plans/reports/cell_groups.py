@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from koinonia.functions import expressions as X
-from koinonia.operators.relational import sort_nulls_last
+from koinonia.operators.relational import sort_nulls_last, with_one_row
 from koinonia.plans.star import STAR_SQL, Star, mean_sql, pct_sql
 
 
@@ -194,7 +194,7 @@ def cg_scheduled_pct(star: Star, start: dt.date | str = dt.date(2026, 1, 1),
     days = star.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
     weeks = days.select(*X.year_week("d")).agg(
         F.count_distinct("year", "week_of_year").alias("weeks"))
-    one = meetings.crossJoin(n_groups).crossJoin(weeks)
+    one = with_one_row(with_one_row(meetings, n_groups), weeks)
     return one.select(
         "meetings", "groups", "weeks",
         X.pct("meetings", F.col("weeks") * F.col("groups")).alias("scheduled_pct"))

@@ -28,7 +28,7 @@ def cg_size_by_year(star: Star, first_year: int = 2020, last_year: int = 2030) -
         F.sum(F.col("cg_size").cast("long")).alias("total_cg_members"),
     )
     years = star.spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    out = years.crossJoin(per).select("year", "congregation_label", "cg_count", "total_cg_members")
+    out = per.crossJoin(F.broadcast(years)).select("year", "congregation_label", "cg_count", "total_cg_members")
     return sort_nulls_last(out, "year", "congregation_label")
 
 
