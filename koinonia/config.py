@@ -75,6 +75,20 @@ AGE_BANDS = [
     (None, "66 and above"),
 ]
 
+# The age bands as the source system's load wrote them: ages 51-65 fall in the
+# last band. Kept for parity checks against old dashboards.
+AGE_BANDS_AS_WRITTEN = [
+    (13, "12 and below"),
+    (18, "13 - 17"),
+    (24, "18 - 23"),
+    (36, "24 - 35"),
+    (51, "36 - 50"),
+    (None, "66 and above"),
+]
+
+# Baptized texts that mean "not baptized" (NULL always does).
+NOT_BAPTIZED_TEXTS = ("", " ")
+
 # Serving tiers by shifts in the month.
 TIER_HIGH = "High (4+/month) - burnout risk"
 TIER_MODERATE = "Moderate (1-3/month) - consistent"
@@ -82,6 +96,7 @@ TIER_LOW = "Low (0/month) - capacity available"
 
 # Group status text that archives a group, and the one that marks it new.
 ARCHIVED_STATUS = "ARCHIEVED"
+ARCHIVED_STATUSES = (ARCHIVED_STATUS,)
 NEW_STATUS = "NEW"
 
 # Calendar range of the date dimension.

@@ -103,11 +103,11 @@ def age_years(birth, as_of: dt.date) -> Column:
     return F.floor((F.lit(as_of_key) - date_key(birth)) / 10000).cast("int")
 
 
-def age_band(age) -> Column:
+def age_band(age, bands=config.AGE_BANDS) -> Column:
     """Label the completed age with its band; NULL stays NULL."""
     a = col(age)
     expr = None
-    for bound, label in config.AGE_BANDS:
+    for bound, label in bands:
         if bound is None:
             expr = expr.when(a.isNotNull(), F.lit(label))
         elif expr is None:
@@ -117,10 +117,10 @@ def age_band(age) -> Column:
     return expr
 
 
-def is_baptized(text) -> Column:
-    """False when the text is NULL, empty or exactly one space; else true."""
+def is_baptized(text, not_baptized=config.NOT_BAPTIZED_TEXTS) -> Column:
+    """False when the text is NULL or one of ``not_baptized`` (empty or one space); else true."""
     t = col(text)
-    return ~(t.isNull() | (t == "") | (t == " "))
+    return ~(t.isNull() | t.isin(*not_baptized)) if not_baptized else t.isNotNull()
 
 
 def tag_congregation(tag) -> Column:
@@ -184,10 +184,21 @@ def day_of_week(d) -> Column:
     return (F.dayofweek(col(d)) - 1).cast("int")
 
 
-def year_week(d) -> list[Column]:
-    """Calendar year and ISO week number of a date, paired as they are."""
+def year_week(d, iso_year: bool = False) -> list[Column]:
+    """Year and ISO week number of a date.
+
+    By default the calendar year is paired with the ISO week, as the
+    dashboards always did, so early-January days of week 52 or 53 land in the
+    new year's bucket. With ``iso_year`` the year is the ISO week-numbering
+    year instead, so every week is whole.
+    """
     d = col(d)
-    return [F.year(d).cast("int").alias("year"), F.weekofyear(d).cast("int").alias("week_of_year")]
+    if iso_year:
+        iso_weekday = (F.dayofweek(d) + 5) % 7 + 1
+        year = F.year(F.date_add(d, F.lit(4) - iso_weekday))
+    else:
+        year = F.year(d)
+    return [year.cast("int").alias("year"), F.weekofyear(d).cast("int").alias("week_of_year")]
 
 
 def year_month(d) -> list[Column]:

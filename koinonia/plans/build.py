@@ -109,12 +109,13 @@ def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dic
 
 
 def build_star(landing: Landing, target_root: str, as_of=None, zone: str = config.DEFAULT_ZONE,
-               max_orphans: int = 0) -> DataFrame:
+               max_orphans: int = 0, on_reject: str = "quarantine") -> DataFrame:
     """Rebuild the whole star from ``landing`` into a new version under ``target_root``.
 
     Returns one row per star table: table_name, row_count (rows written) and
     rejected_count (rows of its sources put in quarantine). Raises
-    :class:`StarValidationError` without publishing when a check fails.
+    :class:`StarValidationError` without publishing when a check fails, and
+    also when any row was rejected if ``on_reject`` is ``"fail"``.
     """
     spark = landing.spark
     star = Star(landing, as_of, zone)
@@ -137,6 +138,10 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
     written = {n: storage.read_version(spark, target_root, n, version) for n in STAR_TABLES}
     quarantine = {n: storage.read_version(spark, target_root, f"quarantine/{n}", version) for n in QUARANTINED}
     problems = validate_snapshot(star, written, quarantine, max_orphans)
+    if on_reject == "fail":
+        rejected = functools.reduce(lambda a, b: a.unionByName(b), [
+            _count(q).select(F.lit(n).alias("t"), "n") for n, q in quarantine.items()]).where(F.col("n") > 0)
+        problems += [f"rejected rows in {r['t']}: {r['n']}" for r in rejected.collect()]
     if problems:
         raise StarValidationError("snapshot v=%d not published: %s" % (version, "; ".join(problems)))
     storage.commit(spark, target_root, version, "build_star")

@@ -73,8 +73,13 @@ def person_congregation(group_members: DataFrame, small_groups: DataFrame) -> Da
 
 
 def dim_member(persons: DataFrame, group_members: DataFrame, small_groups: DataFrame,
-               as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
-    """One row per person with name, age band, baptized flag and congregation."""
+               as_of: dt.date = config.DEFAULT_AS_OF, age_bands=config.AGE_BANDS,
+               not_baptized=config.NOT_BAPTIZED_TEXTS) -> DataFrame:
+    """One row per person with name, age band, baptized flag and congregation.
+
+    ``age_bands`` may be :data:`config.AGE_BANDS_AS_WRITTEN` to reproduce old
+    dashboards; ``not_baptized`` lists the texts that mean not baptized.
+    """
     cong = person_congregation(group_members, small_groups)
     p = persons.select(
         "user_id", "user_first_name", "user_last_name", "user_gender", "user_birthdate",
@@ -89,10 +94,10 @@ def dim_member(persons: DataFrame, group_members: DataFrame, small_groups: DataF
         F.col("user_first_name").alias("first_name"),
         F.col("user_last_name").alias("last_name"),
         F.col("user_gender").alias("gender"),
-        X.age_band(age).alias("age_group"),
+        X.age_band(age, age_bands).alias("age_group"),
         F.col("user_membership").alias("membership"),
         F.col("user_role").alias("user_role"),
-        X.is_baptized("user_baptized").alias("is_baptized"),
+        X.is_baptized("user_baptized", not_baptized).alias("is_baptized"),
         F.col("congregation_key").cast("int").alias("congregation_key"),
         F.col("user_status").alias("user_status"),
         F.col("user_created_at").alias("created_at"),
@@ -111,8 +116,12 @@ def unparseable_birthdates(persons: DataFrame) -> DataFrame:
     )
 
 
-def dim_cell_group(small_groups: DataFrame) -> DataFrame:
-    """One row per cell group with renamed tags, normalised status and congregation."""
+def dim_cell_group(small_groups: DataFrame, archived_statuses=config.ARCHIVED_STATUSES) -> DataFrame:
+    """One row per cell group with renamed tags, normalised status and congregation.
+
+    Only the exact texts in ``archived_statuses`` archive a group (by default
+    the source's own spelling); NULL and any other text are Active.
+    """
     s = F.col("grp_status")
     return cell_groups(small_groups).select(
         F.col("grp_id").alias("cg_key"),
@@ -125,7 +134,7 @@ def dim_cell_group(small_groups: DataFrame) -> DataFrame:
         F.col("grp_tag_age_group").alias("age_group"),
         F.col("grp_tag_freq").alias("frequency"),
         F.col("grp_size").cast("int").alias("cg_size"),
-        F.when(s == config.ARCHIVED_STATUS, F.lit("Archived"))
+        F.when(s.isin(*archived_statuses), F.lit("Archived"))
         .when(s == config.NEW_STATUS, F.lit("New"))
         .otherwise(F.lit("Active")).alias("status"),
         X.tag_congregation("grp_tag_congregation").alias("congregation_key"),

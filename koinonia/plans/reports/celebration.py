@@ -11,12 +11,13 @@ from koinonia.operators.relational import sort_nulls_last
 from koinonia.plans.star import STAR_SQL, Star, label_sql, pct_sql
 
 
-def checkins_by_kind_from(fact: DataFrame) -> DataFrame:
+def checkins_by_kind_from(fact: DataFrame, iso_year: bool = False) -> DataFrame:
     """Weekly check-ins per congregation split by kind, from a celebration fact with dates."""
     regular, guest, volunteer = config.CHECKIN_KINDS
     k = F.col("kind")
     c = fact.where(F.col("congregation_key").isNotNull()).select(
-        X.congregation_label("congregation_key").alias("congregation_label"), *X.year_week("event_date"), "kind")
+        X.congregation_label("congregation_key").alias("congregation_label"), *X.year_week("event_date", iso_year),
+        "kind")
     return c.groupBy("congregation_label", "year", "week_of_year").agg(
         F.count_if(k == regular).alias("regular_count"),
         F.count_if(k == guest).alias("guest_count"),
@@ -27,7 +28,8 @@ def checkins_by_kind_from(fact: DataFrame) -> DataFrame:
 
 def checkins_by_kind(star: Star) -> DataFrame:
     """Weekly check-ins per congregation: regular, guest, volunteer and all kinds."""
-    return sort_nulls_last(checkins_by_kind_from(star.celebration), "congregation_label", "year", "week_of_year")
+    return sort_nulls_last(checkins_by_kind_from(star.celebration, star.iso_year), "congregation_label", "year",
+                           "week_of_year")
 
 
 def checkins_by_congregation(star: Star) -> DataFrame:
@@ -47,7 +49,7 @@ def week_over_week(star: Star) -> DataFrame:
     the highest week observed in the previous year. Both cases become one
     computed key, so the lookup is an equi-join of two small weekly tables.
     """
-    weekly = star.celebration.select(*X.year_week("event_date")).groupBy("year", "week_of_year").agg(
+    weekly = star.celebration.select(*star.year_week("event_date")).groupBy("year", "week_of_year").agg(
         F.count(F.lit(1)).alias("current_week"))
     last_week = weekly.groupBy("year").agg(F.max("week_of_year").alias("_last")).select(
         (F.col("year") + 1).alias("year"), "_last")
@@ -76,7 +78,7 @@ def youth_checkins(star: Star) -> DataFrame:
 def service_headcount(star: Star) -> DataFrame:
     """Reported headcount and guests per service and week, from service occurrences."""
     t = star.raw("service_times").select(
-        F.col("cet_ce_event_key").alias("service_id"), *X.year_week(F.to_date("cet_shows_at")),
+        F.col("cet_ce_event_key").alias("service_id"), *star.year_week(F.to_date("cet_shows_at")),
         "cet_total_count", "cet_guest_count")
     per = t.groupBy("service_id", "year", "week_of_year").agg(
         F.sum(F.col("cet_total_count").cast("long")).alias("total_count"),

@@ -23,7 +23,7 @@ def weekly_cg_attendance(star: Star) -> DataFrame:
 
     ``week_start`` is the earliest meeting date in the bucket, not a Monday.
     """
-    r = star.att_rollup.select("event_date", "records", "attended", *X.year_week("event_date"))
+    r = star.att_rollup.select("event_date", "records", "attended", *star.year_week("event_date"))
     out = r.groupBy("year", "week_of_year").agg(
         F.min("event_date").alias("week_start"),
         F.sum("attended").alias("total_attended"),
@@ -62,7 +62,7 @@ def cg_health(star: Star) -> DataFrame:
 def _zone_weeks(star: Star) -> DataFrame:
     """Sum of attended per zone and week over weeks with any attendance row."""
     r = _with_group(star.att_rollup, star, labelled=False).select(
-        "zone", *X.year_week("event_date"), "records", "attended")
+        "zone", *star.year_week("event_date"), "records", "attended")
     return r.groupBy("zone", "year", "week_of_year").agg(F.sum("attended").alias("weekly"))
 
 
@@ -74,17 +74,26 @@ def weekly_attendance_by_zone(star: Star) -> DataFrame:
     return sort_nulls_last(out, "zone", "year", "week_of_year")
 
 
-def avg_attendance_by_zone(star: Star) -> DataFrame:
-    """Per zone, the exact mean of its weekly present counts, to one decimal."""
-    out = _zone_weeks(star).groupBy("zone").agg(
-        X.exact_mean(F.sum("weekly"), F.count(F.lit(1))).alias("avg_weekly_attendance"))
+def avg_attendance_by_zone(star: Star, as_written: bool = False) -> DataFrame:
+    """Per zone, the exact mean of its weekly present counts, to one decimal.
+
+    ``as_written`` reproduces the old dashboard, which gave every zone the
+    mean over all zone-weeks instead of its own.
+    """
+    weeks = _zone_weeks(star)
+    if as_written:
+        overall = weeks.agg(X.exact_mean(F.sum("weekly"), F.count(F.lit(1))).alias("avg_weekly_attendance"))
+        out = with_one_row(weeks.select("zone").distinct(), overall)
+    else:
+        out = weeks.groupBy("zone").agg(
+            X.exact_mean(F.sum("weekly"), F.count(F.lit(1))).alias("avg_weekly_attendance"))
     return sort_nulls_last(out, "zone")
 
 
 def weekly_attendance_by_cg(star: Star) -> DataFrame:
     """Attendance rate per group name, zone and week; namesake groups merge."""
     r = _with_group(star.att_rollup, star, labelled=False).select(
-        "cg_name", "zone", *X.year_week("event_date"), "records", "attended")
+        "cg_name", "zone", *star.year_week("event_date"), "records", "attended")
     out = r.groupBy("cg_name", "zone", "year", "week_of_year").agg(
         F.sum("attended").alias("attended"), F.sum("records").alias("total_members"),
     ).withColumn("attendance_rate_pct", X.pct("attended", "total_members"))
@@ -95,7 +104,7 @@ def submission_rate(star: Star) -> DataFrame:
     """Share of held meetings whose attendance was submitted, per congregation and week."""
     s = star.sub.where(F.col("cancelled") == 0)
     s = _with_group(s, star, labelled=True).select(
-        "congregation_label", *X.year_week("event_date"), "submitted")
+        "congregation_label", *star.year_week("event_date"), "submitted")
     out = s.groupBy("congregation_label", "year", "week_of_year").agg(
         F.sum("submitted").cast("long").alias("submitted_count"),
         F.count(F.lit(1)).alias("total_events"),
@@ -116,7 +125,7 @@ def _role_visits(star: Star, meeting_role: str, person_role_part: str, measure:
                  with_role: bool) -> DataFrame:
     """Sum of attended per person, group and week for one meeting role and person role."""
     a = star.att.where(F.col("user_role") == meeting_role).select(
-        "member_key", "cg_key", *X.year_week("event_date"), "attended")
+        "member_key", "cg_key", *star.year_week("event_date"), "attended")
     per = a.groupBy("member_key", "cg_key", "year", "week_of_year").agg(F.sum("attended").alias("n"))
     people = star.member_labels.where(F.col("user_role").contains(person_role_part)).select(
         "member_key", "full_name", "user_role")
@@ -139,7 +148,7 @@ def zone_leader_visits(star: Star) -> DataFrame:
 
 def weekly_sessions(star: Star) -> DataFrame:
     """Held and cancelled cell-group meetings per week."""
-    s = star.sub.select(*X.year_week("event_date"), "cancelled")
+    s = star.sub.select(*star.year_week("event_date"), "cancelled")
     out = s.groupBy("year", "week_of_year").agg(
         F.count_if(F.col("cancelled") == 0).alias("active_sessions"),
         F.count_if(F.col("cancelled") == 1).alias("cancelled_sessions"),
@@ -149,7 +158,7 @@ def weekly_sessions(star: Star) -> DataFrame:
 
 def attendance_vs_roster(star: Star) -> DataFrame:
     """Weekly present count of each group over its declared size."""
-    r = star.att_rollup.select("cg_key", *X.year_week("event_date"), "attended")
+    r = star.att_rollup.select("cg_key", *star.year_week("event_date"), "attended")
     per = r.groupBy("cg_key", "year", "week_of_year").agg(F.sum("attended").alias("attended"))
     out = per.join(star.dim_cell_group.select("cg_key", "cg_size"), "cg_key", "inner").select(
         "cg_key", "year", "week_of_year", "attended", "cg_size", X.pct("attended", "cg_size").alias("roster_rate_pct"))
@@ -192,7 +201,7 @@ def cg_scheduled_pct(star: Star, start: dt.date | str = dt.date(2026, 1, 1),
     meetings = star.sub.where(F.col("event_date").between(F.lit(start), F.lit(end))).join(
         groups, "cg_key", "left_semi").agg(F.count(F.lit(1)).alias("meetings"))
     days = star.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
-    weeks = days.select(*X.year_week("d")).agg(
+    weeks = days.select(*star.year_week("d")).agg(
         F.count_distinct("year", "week_of_year").alias("weeks"))
     one = with_one_row(with_one_row(meetings, n_groups), weeks)
     return one.select(

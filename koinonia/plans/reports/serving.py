@@ -52,15 +52,25 @@ def shifts_in_month(star: Star, as_of: dt.date) -> DataFrame:
         F.col("sa_service_date").between(F.lit(first), F.lit(last)) & F.col("sa_user_key").isNotNull())
 
 
-def serving_tiers(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
-    """Team members and this month's volunteers banded by shifts in the month of ``as_of``."""
+def serving_tiers(star: Star, as_of: dt.date | str | None = None, as_written: bool = False) -> DataFrame:
+    """Team members and this month's volunteers banded by shifts in the month of ``as_of``.
+
+    ``as_written`` reproduces the old dashboard: only people with a shift in
+    the month are counted (so Low never appears) and all shifts without a
+    person count as one person.
+    """
     as_of = config.as_date(as_of or star.as_of)
-    counts = shifts_in_month(star, as_of).groupBy(F.col("sa_user_key").alias("person")).agg(
-        F.count(F.lit(1)).alias("n"))
-    roster = star.raw("team_members").where(F.col("stm_user_key").isNotNull()).select(
-        F.col("stm_user_key").alias("person")).distinct()
-    people = roster.join(counts, "person", "full_outer").select(
-        "person", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    if as_written:
+        first, last = _month_bounds(as_of)
+        month = star.raw("shifts").where(F.col("sa_service_date").between(F.lit(first), F.lit(last)))
+        people = month.groupBy(F.col("sa_user_key").alias("person")).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counts = shifts_in_month(star, as_of).groupBy(F.col("sa_user_key").alias("person")).agg(
+            F.count(F.lit(1)).alias("n"))
+        roster = star.raw("team_members").where(F.col("stm_user_key").isNotNull()).select(
+            F.col("stm_user_key").alias("person")).distinct()
+        people = roster.join(counts, "person", "full_outer").select(
+            "person", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
     n = F.col("n")
     tier = F.when(n >= 4, F.lit(config.TIER_HIGH)).when(n >= 1, F.lit(config.TIER_MODERATE)).otherwise(
         F.lit(config.TIER_LOW))

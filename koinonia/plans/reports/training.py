@@ -36,28 +36,51 @@ def _attendees_by_congregation(star: Star, rows: DataFrame, measure: str) -> Dat
         F.count_distinct(F.when(F.col("present"), F.col("att_user_key"))).alias(measure))
 
 
-def _share_of_cg_members(star: Star, per: DataFrame, measure: str, pct_name: str) -> DataFrame:
-    out = with_one_row(per, star.cg_member_count).select(
+def cg_members_per_congregation(star: Star) -> DataFrame:
+    """Distinct cell-group roster people per congregation label of the person."""
+    cg = star.dim_cell_group.select(F.col("cg_key").alias("member_grp_key"))
+    roster = star.raw("group_members").where(F.col("member_user_key").isNotNull()).join(
+        cg, "member_grp_key", "left_semi").select(F.col("member_user_key").alias("member_key")).distinct()
+    return roster.join(star.member_labels.select("member_key", "congregation_label"), "member_key", "left").groupBy(
+        "congregation_label").agg(F.count(F.lit(1)).alias("cg_member_count"))
+
+
+def _share_of_cg_members(star: Star, per: DataFrame, measure: str, pct_name: str,
+                         per_congregation: bool = False) -> DataFrame:
+    """Attach the cell-group membership denominator and the share.
+
+    By default the denominator is the whole organisation's cell-group
+    membership, as the dashboards always showed; ``per_congregation`` divides
+    by the members of the same congregation instead.
+    """
+    if per_congregation:
+        dens = cg_members_per_congregation(star)
+        joined = per.join(dens, per.congregation_label.eqNullSafe(dens.congregation_label), "left").select(
+            per.congregation_label, measure, F.coalesce("cg_member_count", F.lit(0)).alias("cg_member_count"))
+    else:
+        joined = with_one_row(per, star.cg_member_count)
+    out = joined.select(
         "congregation_label", measure, "cg_member_count", X.pct(measure, "cg_member_count").alias(pct_name))
     return sort_nulls_last(out, "congregation_label")
 
 
-def training_engagement(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
+def training_engagement(star: Star, as_of: dt.date | str | None = None,
+                        per_congregation: bool = False) -> DataFrame:
     """Distinct people present at training groups in the last year over all cell-group members."""
     as_of = config.as_date(as_of or star.as_of)
     since = F.to_timestamp_ntz(F.date_format(X.months_back(as_of, 12), "yyyy-MM-dd"))
     rows = star.participation(F.col("grp_type_key") == config.TRAINING_TYPE).where(F.col("start_at") >= since)
     per = _attendees_by_congregation(star, rows, "training_attendees")
-    return _share_of_cg_members(star, per, "training_attendees", "training_engagement_pct")
+    return _share_of_cg_members(star, per, "training_attendees", "training_engagement_pct", per_congregation)
 
 
-def course_completion(star: Star, code: str) -> DataFrame:
+def course_completion(star: Star, code: str, per_congregation: bool = False) -> DataFrame:
     """Distinct people present at any group whose name contains ``code`` (any case),
     over all cell-group members; no date limit."""
     measure = f"{code.lower()}_completed"
     rows = star.participation(F.lower(F.col("grp_name")).contains(code.lower()))
     per = _attendees_by_congregation(star, rows, measure)
-    return _share_of_cg_members(star, per, measure, f"{code.lower()}_completion_pct")
+    return _share_of_cg_members(star, per, measure, f"{code.lower()}_completion_pct", per_congregation)
 
 
 def mcpp1_completion(star: Star) -> DataFrame:

@@ -25,11 +25,20 @@ class Star:
     """
 
     def __init__(self, landing: Landing, as_of: dt.date | str | None = None,
-                 zone: str = config.DEFAULT_ZONE):
+                 zone: str = config.DEFAULT_ZONE, iso_year: bool = False, age_bands=config.AGE_BANDS,
+                 not_baptized=config.NOT_BAPTIZED_TEXTS, archived_statuses=config.ARCHIVED_STATUSES):
         self.landing = landing
         self.spark: SparkSession = landing.spark
         self.as_of = config.as_date(as_of)
         self.zone = zone
+        self.iso_year = iso_year
+        self.age_bands = age_bands
+        self.not_baptized = not_baptized
+        self.archived_statuses = archived_statuses
+
+    def year_week(self, d) -> list:
+        """Year and ISO week columns of a date, by this star's week-year rule."""
+        return X.year_week(d, self.iso_year)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, as_of=None,
@@ -59,11 +68,11 @@ class Star:
     @cached_property
     def dim_member(self) -> DataFrame:
         return dims.dim_member(self.raw("persons"), self.raw("group_members"), self.raw("small_groups"),
-                               self.as_of)
+                               self.as_of, self.age_bands, self.not_baptized)
 
     @cached_property
     def dim_cell_group(self) -> DataFrame:
-        return dims.dim_cell_group(self.raw("small_groups"))
+        return dims.dim_cell_group(self.raw("small_groups"), self.archived_statuses)
 
     # facts, with the contract columns
     @cached_property
@@ -358,8 +367,9 @@ class PublishedStar(Star):
     therefore scan the compact star, not the raw delivery.
     """
 
-    def __init__(self, landing: Landing, star_root: str, as_of=None, zone: str = config.DEFAULT_ZONE):
-        super().__init__(landing, as_of, zone)
+    def __init__(self, landing: Landing, star_root: str, as_of=None, zone: str = config.DEFAULT_ZONE,
+                 iso_year: bool = False):
+        super().__init__(landing, as_of, zone, iso_year)
         from koinonia.sources import storage
         self.version = storage.latest_version(self.spark, star_root)
         if self.version is None:

@@ -130,3 +130,34 @@ def test_library_paths_come_from_arguments():
             if f.endswith(".py"):
                 text = open(os.path.join(folder, f), encoding="utf-8").read()
                 assert "testdata" not in text, f
+
+
+def test_fail_on_reject_publishes_nothing(spark):
+    lan = landing(spark, persons=[person(1)], small_groups=[group(1)],
+                  meetings=[meeting(1, 1, "2024-01-01T20:00:00+08:00")],
+                  meeting_attendance=[attendance(1, 1), attendance(1, 1, "present")])
+    root = tempfile.mkdtemp(prefix="star-")
+    with pytest.raises(build.StarValidationError, match="rejected rows in fact_cg_attendance: 1"):
+        build.build_star(lan, root, on_reject="fail")
+    assert storage.latest_version(spark, root) is None
+    summary = {r.table_name: r.rejected_count for r in build.build_star(lan, root).collect()}
+    assert summary["fact_cg_attendance"] == 1
+
+
+def test_per_congregation_denominator(spark):
+    from koinonia.plans.reports import training
+    t = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    lan = landing(
+        spark,
+        persons=[person(i) for i in range(1, 6)],
+        small_groups=[group(10, grp_tag_congregation="EN"), group(11, grp_tag_congregation="CN"),
+                      group(20, 147987, grp_name="MCPP1 Intake")],
+        group_members=[member(1, 1, 10, t), member(2, 2, 10, t), member(3, 3, 10, t), member(4, 4, 11, t)],
+        meetings=[meeting(1, 20, "2024-01-01T20:00:00+08:00")],
+        meeting_attendance=[attendance(1, 1), attendance(1, 1), attendance(1, 4, "0")],
+    )
+    org = {r.congregation_label: tuple(r)[1:] for r in training.mcpp1_completion(Star(lan)).collect()}
+    assert org == {"EN - English": (1, 4, 25.0), "CN - Chinese": (0, 4, 0.0)}
+    own = {r.congregation_label: tuple(r)[1:]
+           for r in training.course_completion(Star(lan), "MCPP1", per_congregation=True).collect()}
+    assert own == {"EN - English": (1, 3, 33.3), "CN - Chinese": (0, 1, 0.0)}

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.plans import dimensions, facts
 from koinonia.plans.reports import cell_groups, celebration, membership, serving
@@ -189,3 +190,36 @@ def test_checkin_fact_drops_checkins_without_service(spark):
                             checkin(2, None, dt.datetime(2024, 1, 1, tzinfo=UTC)),
                             checkin(3, 7, dt.datetime(2024, 1, 1, tzinfo=UTC))])
     assert [r.checkin_key for r in facts.fact_celebration_attendance(lan["checkins"], lan["services"]).collect()] == [1]
+
+
+def test_options_reproduce_old_dashboards(spark):
+    def d(day):
+        return f"2024-01-{day:02d}T20:00:00+08:00"
+
+    lan = landing(
+        spark,
+        persons=[person(1, user_birthdate="1970-01-01", user_baptized="No")],
+        small_groups=[group(1, grp_tag_zone="A", grp_status="ARCHIVED"), group(2, grp_tag_zone="B")],
+        meetings=[meeting(1, 1, d(2)), meeting(2, 1, d(9)), meeting(3, 2, d(2))],
+        meeting_attendance=[attendance(1, u) for u in (1, 2)] + [attendance(2, u) for u in (1, 2, 3, 4)]
+        + [attendance(3, u) for u in range(1, 10)],
+        team_members=team_member_rows([1, 2, 3]),
+        shifts=[shift(i, 1, dt.date(2026, 7, 5)) for i in range(4)] + [shift(9, None, dt.date(2026, 7, 6))],
+    )
+    old = Star(lan, age_bands=config.AGE_BANDS_AS_WRITTEN, not_baptized=("", " ", "No"),
+               archived_statuses=("ARCHIEVED", "ARCHIVED"))
+    m = old.dim_member.first()
+    assert (m.age_group, m.is_baptized) == ("66 and above", False)
+    assert {r.cg_key: r.status for r in old.dim_cell_group.collect()} == {1: "Archived", 2: "Active"}
+    got = {r.zone: r.avg_weekly_attendance for r in cell_groups.avg_attendance_by_zone(old, as_written=True).collect()}
+    assert got == {"A": 5.0, "B": 5.0}
+    tiers = {r.frequency_tier: r.member_count for r in serving.serving_tiers(old, as_written=True).collect()}
+    assert tiers == {"High (4+/month) - burnout risk": 1, "Moderate (1-3/month) - consistent": 1}
+
+
+def test_iso_year_keeps_weeks_whole(spark):
+    df = spark.createDataFrame([(dt.date(2021, 1, 1),), (dt.date(2020, 12, 31),), (dt.date(2024, 12, 30),)], "d date")
+    calendar = [tuple(r) for r in df.select(*X.year_week("d")).collect()]
+    iso = [tuple(r) for r in df.select(*X.year_week("d", iso_year=True)).collect()]
+    assert calendar == [(2021, 53), (2020, 53), (2024, 1)]
+    assert iso == [(2020, 53), (2020, 53), (2025, 1)]
