@@ -206,6 +206,22 @@ def year_month(d) -> list[Column]:
     return [F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month")]
 
 
+def key_between(key, lo, hi) -> Column:
+    """``key`` (a YYYYMMDD date key) lies between the dates ``lo`` and ``hi``, inclusive.
+
+    Both bounds fold to integer literals, so on a stored fact the comparison
+    reaches the Parquet scan as a pushed filter on the key column.
+    """
+    k = col(key)
+    cond = None
+    if lo is not None:
+        cond = k >= date_key(lo if isinstance(lo, Column) else F.lit(lo))
+    if hi is not None:
+        upper = k <= date_key(hi if isinstance(hi, Column) else F.lit(hi))
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
 def months_back(as_of: dt.date, months: int) -> Column:
     """``as_of`` minus whole months, clamped to the month end."""
     return F.add_months(F.lit(as_of), -months)

@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from koinonia import config
 from koinonia.operators.relational import count_orphans
-from koinonia.plans.star import Star
+from koinonia.plans.star import STAR_SQL, Star
 from koinonia.sources import storage
 from koinonia.sources.landing import Landing
 
@@ -168,3 +168,21 @@ def read_star(spark, target_root: str) -> dict[str, DataFrame]:
     if version is None:
         raise FileNotFoundError(f"no published star under {target_root}")
     return {n: storage.read_version(spark, target_root, n, version) for n in STAR_TABLES}
+
+
+# Reference SQL (DuckDB, over the landing tables) for the summary a build returns.
+BUILD_STAR_SQL = f"""WITH {STAR_SQL}
+SELECT 'dim_date' AS table_name, 4018::BIGINT AS row_count, 0::BIGINT AS rejected_count
+UNION ALL SELECT 'dim_congregation', 8, 0
+UNION ALL SELECT 'dim_member', (SELECT count(*) FROM dm), 0
+UNION ALL SELECT 'dim_cell_group', (SELECT count(*) FROM dcg), 0
+UNION ALL SELECT 'fact_cg_attendance', (SELECT count(*) FROM att),
+  (SELECT count(*) FROM meeting_attendance WHERE att_event_key IN (SELECT event_id FROM meet))
+  - (SELECT count(*) FROM att)
+UNION ALL SELECT 'fact_cg_submission', (SELECT count(*) FROM sub), (SELECT count(*) FROM meet) - (SELECT count(*) FROM sub)
+UNION ALL SELECT 'fact_decisions', (SELECT count(*) FROM dec),
+  (SELECT count(*) FROM decision_forms) - (SELECT count(*) FROM dec)
+UNION ALL SELECT 'fact_discipleship', (SELECT count(*) FROM disc),
+  (SELECT count(*) FROM course_enrolments) - (SELECT count(*) FROM disc)
+UNION ALL SELECT 'fact_celebration_attendance', (SELECT count(*) FROM cel), 0
+UNION ALL SELECT 'fact_serving', (SELECT count(*) FROM srv), (SELECT count(*) FROM shifts) - (SELECT count(*) FROM srv)"""

@@ -266,3 +266,49 @@ ATTENDANCE_RECONCILIATION_SQL = f"""WITH {STAR_SQL}
 SELECT 'raw CG attendance records' AS source, count(*) AS row_count
 FROM meeting_attendance WHERE att_event_key IN (SELECT event_id FROM meet)
 UNION ALL SELECT 'sem.fact_cg_attendance', count(*) FROM att"""
+
+
+def _check_constraints_sql() -> str:
+    parts = []
+    for name in L.LANDING_TABLES:
+        for c in L.NOT_NULL[name]:
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {name}")
+        for c, n in L.MAX_LENGTH.get(name, {}).items():
+            parts.append(f"SELECT '{name}', '{c}', 'max_length', count(*) FILTER (WHERE length({c}) > {n}) "
+                         f"FROM {name}")
+        if name in L.KEYED_TABLES:
+            key = L.SCHEMAS[name].fields[0].name
+            parts.append(f"SELECT '{name}', '{key}', 'duplicate_key', coalesce(sum(n), 0)::BIGINT FROM "
+                         f"(SELECT count(*) AS n FROM {name} WHERE {key} IS NOT NULL GROUP BY {key} "
+                         f"HAVING count(*) > 1)")
+        for c, ref, ref_col in L.FOREIGN_KEYS.get(name, []):
+            parts.append(f"SELECT '{name}', '{c}', 'foreign_key', count(*) FROM {name} WHERE {c} IS NOT NULL "
+                         f"AND {c} NOT IN (SELECT {ref_col} FROM {ref} WHERE {ref_col} IS NOT NULL)")
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE violations > 0"
+
+
+def _land_raw_tables_sql() -> str:
+    def time_ok(c: str) -> str:
+        from koinonia.plans.star import START_TEXT_SQL_PATTERN
+        return (f"coalesce(regexp_full_match({c}, '{START_TEXT_SQL_PATTERN}') AND "
+                f"try_strptime(substr({c}, 1, 10), '%Y-%m-%d') IS NOT NULL, FALSE)")
+
+    parts = []
+    for name in L.LANDING_TABLES:
+        bad = [f"{c} IS NULL" for c in L.NOT_NULL[name]]
+        if name == "meetings":
+            bad += [f"NOT {time_ok('event_startdatetime')}", f"NOT {time_ok('event_enddatetime')}",
+                    "event_canceled NOT IN ('0', '1')"]
+        if name == "meeting_attendance":
+            bad += ["att_status NOT IN ('0', '1')", "att_user_key IS NULL"]
+        cond = " OR ".join(f"coalesce({b}, TRUE)" for b in bad)
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+                     f"count(*) FILTER (WHERE NOT ({cond})) AS rows_kept, "
+                     f"count(*) FILTER (WHERE {cond}) AS rows_rejected FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB, over the landing tables) for the landing checks above.
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+LAND_RAW_TABLES_SQL = _land_raw_tables_sql()

@@ -198,7 +198,7 @@ def cg_scheduled_pct(star: Star, start: dt.date | str = dt.date(2026, 1, 1),
     start, end = (dt.date.fromisoformat(str(v)) if not isinstance(v, dt.date) else v for v in (start, end))
     groups = star.dim_cell_group.where(F.col("status") != "Archived").select("cg_key")
     n_groups = groups.agg(F.count(F.lit(1)).alias("groups"))
-    meetings = star.sub.where(F.col("event_date").between(F.lit(start), F.lit(end))).join(
+    meetings = star.sub.where(X.key_between("date_key", start, end)).join(
         groups, "cg_key", "left_semi").agg(F.count(F.lit(1)).alias("meetings"))
     days = star.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
     weeks = days.select(*star.year_week("d")).agg(

@@ -24,7 +24,7 @@ def lapsed_members(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
     """
     as_of = config.as_date(as_of or star.as_of)
     recent = star.att.where(
-        (F.col("attended") == 1) & F.col("event_date").between(X.months_back(as_of, 6), F.lit(as_of))
+        (F.col("attended") == 1) & X.key_between("date_key", X.months_back(as_of, 6), as_of)
     ).select("member_key").distinct().withColumn("_recent", F.lit(1))
     people = star.member_labels.where(
         (F.col("user_status") == config.ACTIVE_STATUS) & F.col("membership").isin(config.MEMBERSHIP_CLASSES))
@@ -67,7 +67,7 @@ def person_activity_summary(star: Star, as_of: dt.date | str | None = None) -> D
     """
     as_of = config.as_date(as_of or star.as_of)
     lo, hi = X.months_back(as_of, 12), F.lit(as_of)
-    in_window = F.col("event_date").between(lo, hi)
+    in_window = X.key_between("date_key", lo, hi)
     present = star.att.where(F.col("attended") == 1)
     cg = present.groupBy("member_key").agg(
         F.count_if(in_window).alias("cg_present_12m"), F.max("event_date").alias("last_cg_date"))

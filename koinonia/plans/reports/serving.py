@@ -32,7 +32,7 @@ def actively_serving(star: Star, as_of: dt.date | str | None = None) -> DataFram
     includes inactive people, so the share can pass 100.
     """
     as_of = config.as_date(as_of or star.as_of)
-    servers = star.serving.where(F.col("event_date") >= X.months_back(as_of, 3)).where(
+    servers = star.serving.where(X.key_between("date_key", X.months_back(as_of, 3), None)).where(
         F.col("member_key").isNotNull()).select("member_key").distinct()
     labelled = servers.join(
         star.member_labels.where(F.col("congregation_key").isNotNull()).select("member_key", "congregation_label"),

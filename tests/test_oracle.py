@@ -3,7 +3,7 @@
 import pytest
 
 from koinonia import jobs
-from koinonia.plans import quality, star
+from koinonia.plans import build, quality, star
 from koinonia.plans.reports import cell_groups as cg
 from koinonia.plans.reports import celebration as ce
 from koinonia.plans.reports import evangelism as ev
@@ -23,6 +23,9 @@ CASES = [
     (jobs.fact_discipleship, star.FACT_DISCIPLESHIP_SQL),
     (jobs.fact_celebration_attendance, star.FACT_CELEBRATION_ATTENDANCE_SQL),
     (jobs.fact_serving, star.FACT_SERVING_SQL),
+    (jobs.build_star, build.BUILD_STAR_SQL),
+    (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    (jobs.land_raw_tables, quality.LAND_RAW_TABLES_SQL),
     (jobs.layer_row_counts, quality.LAYER_ROW_COUNTS_SQL),
     (jobs.orphan_counts, quality.ORPHAN_COUNTS_SQL),
     (jobs.congregation_distribution, quality.CONGREGATION_DISTRIBUTION_SQL),
