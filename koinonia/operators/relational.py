@@ -37,6 +37,36 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+def with_group_total(df: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
+    """Attach a per-key total from a pre-aggregated frame; keys without one get 0.
+
+    The totals are aggregated before the join, so the join carries one row
+    per key instead of the population.
+    """
+    t = totals.select(F.col(key).alias("_tk"), F.col(total).alias("_tv"))
+    j = df.join(t, df[key].eqNullSafe(t["_tk"]), "left")
+    return j.select(*[df[c] for c in df.columns], F.coalesce(F.col("_tv"), F.lit(0)).alias(total))
+
+
+def previous_period(counts: DataFrame, year: str, period: str, value: str, previous: str) -> DataFrame:
+    """Each (year, period) row with the value of its predecessor.
+
+    The predecessor of period p > 1 is p - 1 of the same year; of period 1 it
+    is the highest period observed in the previous year. Both cases become one
+    computed key, so the lookup is a single left equi-join; a missing
+    predecessor gives NULL (it never skips to an earlier period).
+    """
+    last = counts.groupBy(year).agg(F.max(period).alias("_last")).select(
+        (F.col(year) + 1).alias(year), "_last")
+    keyed = counts.join(last, year, "left").select(
+        *counts.columns,
+        F.when(F.col(period) > 1, F.col(year)).otherwise(F.col(year) - 1).alias("_py"),
+        F.when(F.col(period) > 1, F.col(period) - 1).otherwise(F.col("_last")).alias("_pp"),
+    )
+    prev = counts.select(F.col(year).alias("_py"), F.col(period).alias("_pp"), F.col(value).alias(previous))
+    return keyed.join(prev, ["_py", "_pp"], "left").select(*counts.columns, previous)
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values per key (ties: later columns decide).
 

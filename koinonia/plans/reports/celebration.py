@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from koinonia import config
 from koinonia.functions import expressions as X
-from koinonia.operators.relational import sort_nulls_last
+from koinonia.operators.relational import previous_period, sort_nulls_last
 from koinonia.plans.star import STAR_SQL, Star, label_sql, pct_sql
 
 
@@ -51,16 +51,7 @@ def week_over_week(star: Star) -> DataFrame:
     """
     weekly = star.celebration.select(*star.year_week("event_date")).groupBy("year", "week_of_year").agg(
         F.count(F.lit(1)).alias("current_week"))
-    last_week = weekly.groupBy("year").agg(F.max("week_of_year").alias("_last")).select(
-        (F.col("year") + 1).alias("year"), "_last")
-    keyed = weekly.join(last_week, "year", "left").select(
-        "year", "week_of_year", "current_week",
-        F.when(F.col("week_of_year") > 1, F.col("year")).otherwise(F.col("year") - 1).alias("_py"),
-        F.when(F.col("week_of_year") > 1, F.col("week_of_year") - 1).otherwise(F.col("_last")).alias("_pw"),
-    )
-    prev = weekly.select(F.col("year").alias("_py"), F.col("week_of_year").alias("_pw"),
-                         F.col("current_week").alias("previous_week"))
-    out = keyed.join(prev, ["_py", "_pw"], "left").select(
+    out = previous_period(weekly, "year", "week_of_year", "current_week", "previous_week").select(
         "year", "week_of_year", "current_week", "previous_week",
         X.pct(F.col("current_week") - F.col("previous_week"), "previous_week").alias("wow_change_pct"))
     return sort_nulls_last(out, "year", "week_of_year")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from koinonia import config
 from koinonia.functions import expressions as X
-from koinonia.operators.relational import sort_nulls_last
+from koinonia.operators.relational import sort_nulls_last, with_group_total
 from koinonia.plans.star import STAR_SQL, Star, pct_sql
 
 
@@ -38,11 +38,10 @@ def actively_serving(star: Star, as_of: dt.date | str | None = None) -> DataFram
         star.member_labels.where(F.col("congregation_key").isNotNull()).select("member_key", "congregation_label"),
         "member_key", "inner")
     per = labelled.groupBy("congregation_label").agg(F.count_distinct("member_key").alias("active_servers"))
-    active = active_per_congregation(star).where(F.col("congregation_label").isNotNull())
-    out = per.join(active, "congregation_label", "left").select(
-        "congregation_label", "active_servers",
-        F.coalesce(F.col("active_people"), F.lit(0)).alias("total_members"),
-    ).withColumn("actively_serving_pct", X.pct("active_servers", "total_members"))
+    active = active_per_congregation(star).where(F.col("congregation_label").isNotNull()).withColumnRenamed(
+        "active_people", "total_members")
+    out = with_group_total(per, active, "congregation_label", "total_members").withColumn(
+        "actively_serving_pct", X.pct("active_servers", "total_members"))
     return sort_nulls_last(out, "congregation_label")
 
 
