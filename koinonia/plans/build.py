@@ -123,15 +123,14 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
     # Each checked frame feeds both its fact and its quarantine: compute it once.
     checked = {name: star[attr].persist(StorageLevel.MEMORY_AND_DISK) for name, attr in QUARANTINED.items()}
     try:
+        outputs = {}
         for name in STAR_TABLES:
             if name in checked:
-                df = checked[name].where(F.col("reject_reason").isNull()).select(*star[name].columns)
+                outputs[name] = checked[name].where(F.col("reject_reason").isNull()).select(*star[name].columns)
+                outputs[f"quarantine/{name}"] = checked[name].where(F.col("reject_reason").isNotNull())
             else:
-                df = star[name]
-            storage.write_version(df, target_root, name, version)
-        for name, df in checked.items():
-            storage.write_version(df.where(F.col("reject_reason").isNotNull()), target_root,
-                                  f"quarantine/{name}", version)
+                outputs[name] = star[name]
+        storage.write_versions(outputs, target_root, version)
     finally:
         for df in checked.values():
             df.unpersist()

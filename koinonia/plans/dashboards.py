@@ -85,8 +85,7 @@ def refresh_dashboards(star: Star, out_root: str) -> DataFrame:
     """
     spark = star.spark
     version = (storage.latest_version(spark, out_root) or 0) + 1
-    for name, report in DASHBOARD_REPORTS.items():
-        storage.write_version(report(star), out_root, name, version)
+    storage.write_versions({name: report(star) for name, report in DASHBOARD_REPORTS.items()}, out_root, version)
     storage.commit(spark, out_root, version, f"as_of={star.as_of.isoformat()}")
     parts = [
         storage.read_version(spark, out_root, name, version).agg(F.count(F.lit(1)).alias("row_count")).select(

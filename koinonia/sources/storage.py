@@ -16,6 +16,8 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -86,6 +88,24 @@ def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
     return path
 
 
+def write_versions(frames: dict[str, DataFrame], root: str, version: int, parallel: int = 4) -> None:
+    """Write several tables of one version as concurrent Spark jobs.
+
+    Independent writes of a build are many small jobs; submitting them from a
+    few threads lets the scheduler overlap them instead of leaving executors
+    idle between jobs. Any failure is raised after the others finish, and
+    nothing is committed by this call.
+    """
+    if parallel <= 1 or len(frames) <= 1:
+        for table, df in frames.items():
+            write_version(df, root, table, version)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_version, df, root, table, version) for table, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 def commit(spark: SparkSession, root: str, version: int, note: str = "") -> None:
     """Make ``version`` the current snapshot of every table under ``root``."""
     write_marker(spark, f"{root}/_commits/{version}", note)
