@@ -2,7 +2,7 @@
 
 Each is a short composition of DataFrame operations: anti and semi joins,
 null-safe comparisons, unions by name, small one-row aggregates attached by a
-cross join. None collects data to the driver.
+cross join. None collects data to the Spark driver.
 """
 
 from __future__ import annotations

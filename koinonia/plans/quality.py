@@ -3,7 +3,7 @@
 Every check is a Spark aggregate: one scan per table computes all of its
 column counts at once, duplicate keys are a grouped count, and foreign keys
 are anti joins. Results are small tables of counts; no data row travels to
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

@@ -74,7 +74,7 @@ class Star:
     def dim_cell_group(self) -> DataFrame:
         return dims.dim_cell_group(self.raw("small_groups"), self.archived_statuses)
 
-    # facts, with the contract columns
+    # facts, with their published columns
     @cached_property
     def fact_cg_attendance(self) -> DataFrame:
         return self.att.select(*facts.ATTENDANCE_COLUMNS)
