@@ -92,8 +92,7 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     spark = batch.spark
     prev = storage.latest_version(spark, state_root)
     version = (prev or 0) + 1
-    for name in LANDING_TABLES:
-        storage.write_version(batch[name], f"{state_root}/landing", name, version)
+    storage.write_versions({name: batch[name] for name in LANDING_TABLES}, f"{state_root}/landing", version)
     landing = accumulated_landing(spark, state_root, version)
     star = Star(landing, as_of, zone)
 
@@ -140,10 +139,9 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
         replaced = 0 if replaced_keys is None else fresh.join(replaced_keys, "event_key", "left_semi").count()
         stats[table] = (fresh.count() - replaced, replaced)
 
-    for table in STAR_TABLES:
-        storage.write_version(out[table], state_root, table, version)
-    for name, df in quarantine_frames(star).items():
-        storage.write_version(df, state_root, f"quarantine/{name}", version)
+    outputs = {table: out[table] for table in STAR_TABLES}
+    outputs.update({f"quarantine/{name}": df for name, df in quarantine_frames(star).items()})
+    storage.write_versions(outputs, state_root, version)
 
     marks = high_water_marks(landing)
     storage.commit(spark, state_root, version, json.dumps({"version": version, "marks": marks}))

@@ -9,6 +9,7 @@ the Spark driver.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,18 +80,24 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
     values as JSON; the counts are then read back from what was written.
     """
     rows = []
-    for name in L.LANDING_TABLES:
-        checked = landing_checked(landing, name)
-        if out_root is not None:
+    if out_root is not None:
+        outputs = {}
+        for name in L.LANDING_TABLES:
+            checked = landing_checked(landing, name)
             base_cols = [f.name for f in L.SCHEMAS[name].fields]
-            kept = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-            rejected = checked.where(F.col("reject_reason").isNotNull()).select(
+            outputs[f"raw/{name}"] = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+            outputs[f"rejected/{name}"] = checked.where(F.col("reject_reason").isNotNull()).select(
                 F.lit(name).alias("table_name"),
                 F.split(F.col("reject_reason"), ": ").getItem(0).alias("column_name"),
                 F.col("reject_reason").alias("reason"),
                 F.to_json(F.struct(*base_cols)).alias("original_values"))
-            kept.write.mode("overwrite").parquet(f"{out_root}/raw/{name}")
-            rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/{name}")
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(df.write.mode("overwrite").parquet, f"{out_root}/{path}")
+                      for path, df in outputs.items()]:
+                f.result()
+    for name in L.LANDING_TABLES:
+        checked = landing_checked(landing, name)
+        if out_root is not None:
             spark = landing.spark
             kept_n = spark.read.parquet(f"{out_root}/raw/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
             rej_n = spark.read.parquet(f"{out_root}/rejected/{name}").agg(F.count(F.lit(1)).alias("rows_rejected"))
