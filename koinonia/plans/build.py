@@ -120,6 +120,7 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
     spark = landing.spark
     star = Star(landing, as_of, zone)
     version = (storage.latest_version(spark, target_root) or 0) + 1
+    attempt = storage.new_attempt()
     # Each checked frame feeds both its fact and its quarantine: compute it once.
     checked = {name: star[attr].persist(StorageLevel.MEMORY_AND_DISK) for name, attr in QUARANTINED.items()}
     try:
@@ -130,12 +131,12 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
                 outputs[f"quarantine/{name}"] = checked[name].where(F.col("reject_reason").isNotNull())
             else:
                 outputs[name] = star[name]
-        storage.write_versions(outputs, target_root, version)
+        paths = storage.write_versions(outputs, target_root, version, attempt)
     finally:
         for df in checked.values():
             df.unpersist()
-    written = {n: storage.read_version(spark, target_root, n, version) for n in STAR_TABLES}
-    quarantine = {n: storage.read_version(spark, target_root, f"quarantine/{n}", version) for n in QUARANTINED}
+    written = {n: storage.read_path(spark, paths[n]) for n in STAR_TABLES}
+    quarantine = {n: storage.read_path(spark, paths[f"quarantine/{n}"]) for n in QUARANTINED}
     problems = validate_snapshot(star, written, quarantine, max_orphans)
     if on_reject == "fail":
         rejected = functools.reduce(lambda a, b: a.unionByName(b), [
@@ -143,7 +144,7 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
         problems += [f"rejected rows in {r['t']}: {r['n']}" for r in rejected.collect()]
     if problems:
         raise StarValidationError("snapshot v=%d not published: %s" % (version, "; ".join(problems)))
-    storage.commit(spark, target_root, version, "build_star")
+    storage.commit(spark, target_root, version, attempt, job="build_star")
     return snapshot_summary(spark, target_root, version)
 
 

@@ -85,12 +85,14 @@ def refresh_dashboards(star: Star, out_root: str) -> DataFrame:
     """
     spark = star.spark
     version = (storage.latest_version(spark, out_root) or 0) + 1
-    storage.write_versions({name: report(star) for name, report in DASHBOARD_REPORTS.items()}, out_root, version)
-    storage.commit(spark, out_root, version, f"as_of={star.as_of.isoformat()}")
+    attempt = storage.new_attempt()
+    storage.write_versions({name: report(star) for name, report in DASHBOARD_REPORTS.items()}, out_root, version,
+                           attempt)
+    storage.commit(spark, out_root, version, attempt, as_of=star.as_of.isoformat())
     parts = [
         storage.read_version(spark, out_root, name, version).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count",
-            F.lit(storage.version_path(out_root, name, version)).alias("path"))
+            F.lit(storage.version_path(out_root, name, version, attempt)).alias("path"))
         for name in DASHBOARD_REPORTS
     ]
     return functools.reduce(lambda a, b: a.unionByName(b), parts)

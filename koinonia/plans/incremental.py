@@ -2,20 +2,20 @@
 
 State lives under one folder (see :mod:`koinonia.sources.storage`):
 
-    <state>/landing/<table>/v=<n>   rows delivered by run n
-    <state>/<star table>/v=<n>      star snapshot after run n
-    <state>/_commits/<n>            commit marker, holding the high-water marks
-
-A run writes everything for version n and commits last. A run that stops
-midway leaves no commit, so readers keep seeing version n-1 and the next run
-redoes version n from the start (its folders are overwritten).
+    <state>/landing/<table>/v=<n>-<attempt>   rows delivered by run n
+    <state>/<star table>/v=<n>-<attempt>      star snapshot after run n
+    <state>/_commits/<n>                      commit marker: the attempt and the high-water marks
+
+A run writes everything for version n under a new attempt id and commits
+last. A run that stops midway leaves no commit, so readers keep seeing
+version n-1, and the next run redoes version n under its own attempt id; the
+abandoned folders are never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +54,21 @@ FIRST_WINS = {
 }
 
 
-def accumulated_landing(spark: SparkSession, state_root: str, upto: int) -> Landing:
+def accumulated_landing(spark: SparkSession, state_root: str, upto: int, attempt: str) -> Landing:
     """All rows delivered by runs 1..upto, one frame per landing table.
 
-    Entity tables keep the latest delivery of each id; fact sources keep the
-    first; attendance keeps every row delivered, repeats included.
+    Runs before ``upto`` are read from their committed attempts, run ``upto``
+    from the current ``attempt``. Entity tables keep the latest delivery of
+    each id; fact sources keep the first; attendance keeps every row
+    delivered, repeats included.
     """
+    attempts = {v: storage.commit_info(spark, state_root, v)["attempt"] for v in range(1, upto)}
+    attempts[upto] = attempt
     frames = {}
     for name in LANDING_TABLES:
-        paths = [storage.version_path(f"{state_root}/landing", name, v) for v in range(1, upto + 1)]
+        paths = [storage.version_path(f"{state_root}/landing", name, v, attempts[v]) for v in range(1, upto + 1)]
         df = spark.read.schema(SCHEMAS[name]).parquet(*paths).withColumn(
-            "_run", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)/", 1).cast("int"))
+            "_run", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)-", 1).cast("int"))
         cols = [f.name for f in SCHEMAS[name].fields]
         if name in LATEST_WINS:
             df = latest_per_key(df, LATEST_WINS[name], ["_run"]).select(*cols)
@@ -92,8 +96,10 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     spark = batch.spark
     prev = storage.latest_version(spark, state_root)
     version = (prev or 0) + 1
-    storage.write_versions({name: batch[name] for name in LANDING_TABLES}, f"{state_root}/landing", version)
-    landing = accumulated_landing(spark, state_root, version)
+    attempt = storage.new_attempt()
+    storage.write_versions({name: batch[name] for name in LANDING_TABLES}, f"{state_root}/landing", version,
+                           attempt)
+    landing = accumulated_landing(spark, state_root, version, attempt)
     star = Star(landing, as_of, zone)
 
     def previous(table: str) -> DataFrame | None:
@@ -114,7 +120,7 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
             stats[table] = (added.count(), 0)
             continue
         new_rows = star[table] if old is None else append_new(old, star[table], key)
-        added_path = storage.write_version(new_rows, f"{state_root}/_added", table, version)
+        added_path = storage.write_version(new_rows, f"{state_root}/_added", table, version, attempt)
         added = spark.read.parquet(added_path)
         out[table] = added if old is None else old.unionByName(added)
         stats[table] = (added.count(), 0)
@@ -123,7 +129,7 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     touched = batch["meetings"].select(F.col("event_id").alias("event_key")).unionByName(
         batch["meeting_attendance"].select(F.col("att_event_key").alias("event_key"))).where(
         F.col("event_key").isNotNull()).distinct()
-    touched_path = storage.write_version(touched, f"{state_root}/_touched", "meetings", version)
+    touched_path = storage.write_version(touched, f"{state_root}/_touched", "meetings", version, attempt)
     touched = spark.read.parquet(touched_path)
     for table in ("fact_cg_submission", "fact_cg_attendance"):
         old = previous(table)
@@ -133,7 +139,7 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
         else:
             kept = old.join(touched, "event_key", "left_anti").select(*old.columns)
             replaced_keys = old.select("event_key").distinct().join(touched, "event_key", "left_semi")
-        fresh_path = storage.write_version(fresh, f"{state_root}/_added", table, version)
+        fresh_path = storage.write_version(fresh, f"{state_root}/_added", table, version, attempt)
         fresh = spark.read.parquet(fresh_path)
         out[table] = fresh if kept is None else kept.unionByName(fresh)
         replaced = 0 if replaced_keys is None else fresh.join(replaced_keys, "event_key", "left_semi").count()
@@ -141,14 +147,14 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
 
     outputs = {table: out[table] for table in STAR_TABLES}
     outputs.update({f"quarantine/{name}": df for name, df in quarantine_frames(star).items()})
-    storage.write_versions(outputs, state_root, version)
+    paths = storage.write_versions(outputs, state_root, version, attempt)
 
     marks = high_water_marks(landing)
-    storage.commit(spark, state_root, version, json.dumps({"version": version, "marks": marks}))
+    storage.commit(spark, state_root, version, attempt, marks=marks)
 
     rows = []
     for table in STAR_TABLES:
-        count = storage.read_version(spark, state_root, table, version).count()
+        count = storage.read_path(spark, paths[table]).count()
         added, replaced = stats[table]
         if added < 0:
             added = count
@@ -173,7 +179,7 @@ def committed_marks(spark: SparkSession, state_root: str) -> dict:
     v = storage.latest_version(spark, state_root)
     if v is None:
         return {}
-    return json.loads(storage.read_marker(spark, f"{state_root}/_commits/{v}") or "{}").get("marks", {})
+    return storage.commit_info(spark, state_root, v).get("marks", {})
 
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

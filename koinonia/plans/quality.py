@@ -92,7 +92,7 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
                 F.col("reject_reason").alias("reason"),
                 F.to_json(F.struct(*base_cols)).alias("original_values"))
         with ThreadPoolExecutor(max_workers=4) as pool:
-            for f in [pool.submit(df.write.mode("overwrite").parquet, f"{out_root}/{path}")
+            for f in [pool.submit(df.write.mode("errorifexists").parquet, f"{out_root}/{path}")
                       for path, df in outputs.items()]:
                 f.result()
     for name in L.LANDING_TABLES:

@@ -2,12 +2,14 @@
 
 Reads are split on the numeric id column so every executor pulls its own
 range in parallel; the bounds come from one MIN/MAX query that the database
-answers. Writes go to a staging table first and are swapped in by the caller's
-database tooling, so readers never see a half-written table.
+answers. Writes go to a new staging table and are swapped in by the database's own
+tooling, so readers never see a half-written table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ def read_database(spark: SparkSession, url: str, table: str, properties: dict |
 
 def publish(df: DataFrame, url: str, table: str, properties: dict | None = None,
             batch_size: int = 10000) -> str:
-    """Write ``df`` to ``<table>_staging`` (replacing it) and return the staging name."""
-    staging = f"{table}_staging"
+    """Write ``df`` to a new staging table ``<table>_staging_<id>`` and return its name.
+
+    The staging table is created by this call and never replaces an existing
+    one; swapping it in for ``table`` is left to the database's own tooling.
+    """
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
-              .option("batchsize", str(batch_size)).option("truncate", "true").mode("overwrite"))
+              .option("batchsize", str(batch_size)).mode("errorifexists"))
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()

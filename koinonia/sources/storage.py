@@ -1,21 +1,24 @@
 """Snapshot storage for star tables on plain Parquet.
 
-Parquet folders have no transactions, so every write goes to a new version
-folder and becomes visible only through a commit marker written after all
-data is in place:
-
-    <root>/<table>/v=<n>/...      data of version n (Spark writes _SUCCESS last)
-    <root>/_commits/<n>           marker: version n is complete and validated
-
-Readers take the highest committed version, so a stopped or failed run leaves
-the previous snapshot readable and its own partial folders are ignored (and
-overwritten by the next attempt with the same version number). File listing
-uses the Hadoop FileSystem of the path, so the same code works on a local
-disk, HDFS or an object store.
+Parquet folders have no transactions, so every write goes to a folder of its
+own and becomes visible only through a commit marker written after all data
+is in place:
+
+    <root>/<table>/v=<n>-<attempt>/...   data of version n, written by one attempt
+    <root>/_commits/<n>                  marker: version n is complete, held by <attempt>
+
+Readers take the highest committed version and the attempt its marker names.
+A stopped or failed run leaves the previous snapshot readable; its own folders
+are never read and never removed by later runs (each attempt writes new
+folders, nothing is overwritten). File access goes through the Hadoop
+FileSystem of the path, so the same code works on a local disk, HDFS or an
+object store.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +44,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file, replacing any previous one."""
+    """Create a small marker file; fails if it already exists."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -62,6 +65,11 @@ def read_marker(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
+def new_attempt() -> str:
+    """A fresh attempt id; every run writes its folders under its own id."""
+    return uuid.uuid4().hex[:12]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit())
 
@@ -71,25 +79,35 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def version_path(root: str, table: str, version: int) -> str:
-    return f"{root}/{table}/v={version}"
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return path_exists(spark, f"{root}/_commits/{version}")
+
+
+def commit_info(spark: SparkSession, root: str, version: int) -> dict:
+    """What the commit marker of ``version`` records: its attempt and notes."""
+    return json.loads(read_marker(spark, f"{root}/_commits/{version}"))
+
 
+def version_path(root: str, table: str, version: int, attempt: str) -> str:
+    return f"{root}/{table}/v={version}-{attempt}"
 
-def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
-    """Write one table's data for ``version``; not visible until committed.
+
+def write_version(df: DataFrame, root: str, table: str, version: int, attempt: str) -> str:
+    """Write one table's data for ``version`` in a new folder; not visible until committed.
 
     Tables with a ``date_key`` are sorted by it within each output file, so
-    Parquet row-group statistics let date-window reports skip most of a fact.
+    Parquet row-group statistics let date-window filters skip most of a fact.
     """
-    path = version_path(root, table, version)
+    path = version_path(root, table, version, attempt)
     if "date_key" in df.columns:
         df = df.sortWithinPartitions("date_key")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def write_versions(frames: dict[str, DataFrame], root: str, version: int, parallel: int = 4) -> None:
-    """Write several tables of one version as concurrent Spark jobs.
+def write_versions(frames: dict[str, DataFrame], root: str, version: int, attempt: str,
+                   parallel: int = 4) -> dict[str, str]:
+    """Write several tables of one version as concurrent Spark jobs; returns their paths.
 
     Independent writes of a build are many small jobs; submitting them from a
     few threads lets the scheduler overlap them instead of leaving executors
@@ -97,18 +115,28 @@ def write_versions(frames: dict[str, DataFrame], root: str, version: int, parall
     nothing is committed by this call.
     """
     if parallel <= 1 or len(frames) <= 1:
-        for table, df in frames.items():
-            write_version(df, root, table, version)
-        return
+        return {t: write_version(df, root, t, version, attempt) for t, df in frames.items()}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(write_version, df, root, table, version) for table, df in frames.items()]
-        for f in futures:
-            f.result()
+        futures = {t: pool.submit(write_version, df, root, t, version, attempt) for t, df in frames.items()}
+        return {t: f.result() for t, f in futures.items()}
+
+
+def commit(spark: SparkSession, root: str, version: int, attempt: str, **notes) -> None:
+    """Make ``version`` (as written by ``attempt``) the current snapshot under ``root``."""
+    write_marker(spark, f"{root}/_commits/{version}", json.dumps({"attempt": attempt, **notes}))
+
+
+def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
-def commit(spark: SparkSession, root: str, version: int, note: str = "") -> None:
-    """Make ``version`` the current snapshot of every table under ``root``."""
-    write_marker(spark, f"{root}/_commits/{version}", note)
+def read_version(spark: SparkSession, root: str, table: str, version: int, schema=None) -> DataFrame:
+    """One table of a committed version."""
+    attempt = commit_info(spark, root, version)["attempt"]
+    return read_path(spark, version_path(root, table, version, attempt), schema)
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:
@@ -117,10 +145,3 @@ def read_current(spark: SparkSession, root: str, table: str, schema=None) -> Dat
     if v is None:
         return None
     return read_version(spark, root, table, v, schema)
-
-
-def read_version(spark: SparkSession, root: str, table: str, version: int, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(version_path(root, table, version))

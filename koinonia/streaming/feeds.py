@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from koinonia import config
 from koinonia.functions import expressions as X
@@ -52,8 +51,11 @@ def start_checkin_weekly(spark: SparkSession, source_dir: str, services: DataFra
     counts = checkins_by_kind_from(dated.withColumnRenamed("ca_kind", "kind"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(batch, out_root, "checkins_weekly", batch_id)
-        storage.commit(spark, out_root, batch_id, "checkin_stream_weekly")
+        if storage.is_committed(spark, out_root, batch_id):
+            return
+        attempt = storage.new_attempt()
+        storage.write_version(batch, out_root, "checkins_weekly", batch_id, attempt)
+        storage.commit(spark, out_root, batch_id, attempt, job="checkin_stream_weekly")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         publish)
@@ -71,19 +73,25 @@ def start_attendance_load(spark: SparkSession, source_dir: str, meetings: DataFr
                           available_now: bool = True):
     """Start streaming synced attendance into the attendance fact; returns the StreamingQuery.
 
-    Each micro-batch first stores its raw rows under ``delivered/batch=<id>``,
-    then, for every meeting it touches, replaces that meeting's fact rows by
-    the fact rows built from all rows delivered so far for it. Rows that fail
-    the fact's checks go to the quarantine folder of the same version. The
-    new fact is written as version ``batch_id`` and committed last.
+    Each micro-batch first stores its raw rows as the ``delivered`` table of
+    its version, then, for every meeting it touches, replaces that meeting's
+    fact rows by the fact rows built from all rows delivered so far for it.
+    Rows that fail the fact's checks go to the quarantine table of the same
+    version. Everything is written under a new attempt id and committed as
+    version ``batch_id`` last; a batch that was already committed before a
+    stop is skipped when it is replayed.
     """
-    delivered_root = f"{state_root}/delivered"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{delivered_root}/batch={batch_id}")
-        delivered = spark.read.schema(StructType(SCHEMAS["meeting_attendance"].fields + [
-            StructField("batch", LongType())])).option(
-            "basePath", delivered_root).parquet(delivered_root).where(F.col("batch") <= batch_id).drop("batch")
+        if storage.is_committed(spark, state_root, batch_id):
+            return
+        attempt = storage.new_attempt()
+        here = storage.write_version(batch, state_root, "delivered", batch_id, attempt)
+        earlier = [v for v in storage.committed_versions(spark, state_root) if v < batch_id]
+        paths = [storage.version_path(state_root, "delivered", v, storage.commit_info(spark, state_root, v)["attempt"])
+                 for v in earlier] + [here]
+        delivered = spark.read.schema(SCHEMAS["meeting_attendance"]).parquet(*paths)
+        batch = storage.read_path(spark, here, SCHEMAS["meeting_attendance"])
         touched = batch.select(F.col("att_event_key").alias("event_key")).where(
             F.col("event_key").isNotNull()).distinct()
         rows = delivered.join(touched, delivered.att_event_key == touched.event_key, "left_semi")
@@ -97,9 +105,9 @@ def start_attendance_load(spark: SparkSession, source_dir: str, meetings: DataFr
             old_rejected = storage.read_version(spark, state_root, "quarantine/fact_cg_attendance", prev)
             rejected = old_rejected.join(touched, "event_key", "left_anti").select(*rejected.columns).unionByName(
                 rejected)
-        storage.write_version(fresh, state_root, "fact_cg_attendance", batch_id)
-        storage.write_version(rejected, state_root, "quarantine/fact_cg_attendance", batch_id)
-        storage.commit(spark, state_root, batch_id, "attendance_stream_load")
+        storage.write_versions({"fact_cg_attendance": fresh, "quarantine/fact_cg_attendance": rejected},
+                               state_root, batch_id, attempt)
+        storage.commit(spark, state_root, batch_id, attempt, job="attendance_stream_load")
 
     writer = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger).writeStream.option(
         "checkpointLocation", checkpoint_dir).foreachBatch(load)
