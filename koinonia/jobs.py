@@ -300,3 +300,11 @@ def person_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_attendees(spark: SparkSession, root: str) -> DataFrame:
     return pa.approx_monthly_attendees(star_of(spark, root))
+
+
+def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return pa.volunteer_retention(star_of(spark, root))
+
+
+def newcomer_followup(spark: SparkSession, root: str) -> DataFrame:
+    return pa.newcomer_followup(star_of(spark, root))

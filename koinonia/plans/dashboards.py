@@ -65,6 +65,8 @@ DASHBOARD_REPORTS = {
     "lapsed_members": pa.lapsed_members,
     "assimilation_rate": pa.assimilation_rate,
     "approx_monthly_attendees": pa.approx_monthly_attendees,
+    "volunteer_retention": pa.volunteer_retention,
+    "newcomer_followup": pa.newcomer_followup,
 }
 
 

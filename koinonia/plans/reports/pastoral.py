@@ -119,6 +119,55 @@ def approx_monthly_attendees(star: Star, lg_nom_entries: int = 12) -> DataFrame:
     return sort_nulls_last(out, "congregation_label", "year", "month")
 
 
+def volunteer_retention(star: Star) -> DataFrame:
+    """Per ministry and month: volunteers, and how many of them serve that ministry again next month.
+
+    People are reduced to distinct (ministry, person, month) first; the next
+    month's presence is then one equi-join on a computed month index, so no
+    pairs of shifts are ever formed.
+    """
+    m = star.serving.where(F.col("member_key").isNotNull()).select(
+        "ministry", "member_key", (F.year("event_date") * 12 + F.month("event_date") - 1).alias("_m")).distinct()
+    nxt = m.select("ministry", "member_key", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_again"))
+    j = m.join(nxt, ["ministry", "member_key", "_m"], "left")
+    out = j.groupBy("ministry", "_m").agg(
+        F.count(F.lit(1)).alias("volunteers"), F.count_if(F.col("_again").isNotNull()).alias("retained"))
+    out = out.select(
+        "ministry", F.floor(F.col("_m") / 12).cast("int").alias("year"), (F.col("_m") % 12 + 1).cast("int").alias("month"),
+        "volunteers", "retained", X.pct("retained", "volunteers").alias("retention_pct"))
+    return sort_nulls_last(out, "ministry", "year", "month")
+
+
+def newcomer_followup(star: Star, days: int = 90) -> DataFrame:
+    """Newcomers by month of their first guest check-in, with follow-up within ``days``.
+
+    A newcomer is a person with a check-in of kind 'Guest'; their first visit
+    is the earliest such date. attended_cg counts newcomers present at a
+    cell-group meeting, decided those who submitted a decision form, both
+    dated from the first visit to ``days`` days after it.
+    """
+    first = star.celebration.where((F.col("kind") == "Guest") & F.col("member_key").isNotNull()).groupBy(
+        "member_key").agg(F.min("event_date").alias("first_visit"))
+
+    def followed(dates: DataFrame, flag: str) -> DataFrame:
+        d = dates.select("member_key", F.col("event_date").alias("_d")).distinct()
+        j = d.join(first, "member_key", "inner").where(
+            F.col("_d").between(F.col("first_visit"), F.date_add(F.col("first_visit"), days)))
+        return j.select("member_key").distinct().withColumn(flag, F.lit(True))
+
+    cg = followed(star.att.where(F.col("attended") == 1), "_cg")
+    dec = followed(star.decisions.where(F.col("member_key").isNotNull()), "_dec")
+    j = first.join(cg, "member_key", "left").join(dec, "member_key", "left")
+    out = j.groupBy(*X.year_month("first_visit")).agg(
+        F.count(F.lit(1)).alias("newcomers"),
+        F.count_if(F.col("_cg").isNotNull()).alias("attended_cg"),
+        F.count_if(F.col("_dec").isNotNull()).alias("decided"))
+    out = out.select("year", "month", "newcomers", "attended_cg", "decided",
+                     X.pct("attended_cg", "newcomers").alias("attended_cg_pct"),
+                     X.pct("decided", "newcomers").alias("decided_pct"))
+    return sort_nulls_last(out, "year", "month")
+
+
 # Reference SQL (DuckDB, over the landing tables) for the reports above, at the default as_of.
 LAPSED_MEMBERS_SQL = f"""WITH {STAR_SQL},
 recent AS (SELECT DISTINCT member_key FROM att
@@ -165,3 +214,26 @@ SELECT p.user_id AS member_key, coalesce(c.cg_present_12m, 0) AS cg_present_12m,
 FROM persons p LEFT JOIN c ON c.member_key = p.user_id LEFT JOIN k ON k.member_key = p.user_id
 LEFT JOIN s ON s.member_key = p.user_id LEFT JOIN d ON d.member_key = p.user_id
 LEFT JOIN e ON e.member_key = p.user_id"""
+
+
+VOLUNTEER_RETENTION_SQL = f"""WITH {STAR_SQL},
+m AS (SELECT DISTINCT ministry, member_key, year(event_date) * 12 + month(event_date) - 1 AS mi
+      FROM srv WHERE member_key IS NOT NULL)
+SELECT a.ministry, (a.mi // 12)::INT AS year, (a.mi % 12 + 1)::INT AS month, count(*) AS volunteers,
+       count(b.member_key) AS retained, {pct_sql('count(b.member_key)', 'count(*)')} AS retention_pct
+FROM m a LEFT JOIN m b ON a.ministry = b.ministry AND a.member_key = b.member_key AND b.mi = a.mi + 1
+GROUP BY 1, 2, 3"""
+
+NEWCOMER_FOLLOWUP_SQL = f"""WITH {STAR_SQL},
+f AS (SELECT member_key, min(event_date) AS first_visit FROM cel
+      WHERE kind = 'Guest' AND member_key IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT f.member_key FROM f JOIN att a ON a.member_key = f.member_key
+      WHERE a.attended = 1 AND a.event_date BETWEEN f.first_visit AND f.first_visit + INTERVAL 90 DAY),
+d AS (SELECT DISTINCT f.member_key FROM f JOIN dec x ON x.member_key = f.member_key
+      WHERE x.event_date BETWEEN f.first_visit AND f.first_visit + INTERVAL 90 DAY)
+SELECT year(f.first_visit)::INT AS year, month(f.first_visit)::INT AS month, count(*) AS newcomers,
+       count(c.member_key) AS attended_cg, count(d.member_key) AS decided,
+       {pct_sql('count(c.member_key)', 'count(*)')} AS attended_cg_pct,
+       {pct_sql('count(d.member_key)', 'count(*)')} AS decided_pct
+FROM f LEFT JOIN c ON c.member_key = f.member_key LEFT JOIN d ON d.member_key = f.member_key
+GROUP BY 1, 2"""

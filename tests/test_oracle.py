@@ -76,6 +76,8 @@ CASES = [
     (jobs.lapsed_members, pa.LAPSED_MEMBERS_SQL),
     (jobs.assimilation_rate, pa.ASSIMILATION_RATE_SQL),
     (jobs.person_activity_summary, pa.PERSON_ACTIVITY_SUMMARY_SQL),
+    (jobs.volunteer_retention, pa.VOLUNTEER_RETENTION_SQL),
+    (jobs.newcomer_followup, pa.NEWCOMER_FOLLOWUP_SQL),
 ]
 
 
