@@ -24,23 +24,29 @@ from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import append_new, latest_per_key
 from koinonia.plans import facts
-from koinonia.plans.build import STAR_TABLES, quarantine_frames
+from koinonia.plans.build import STAR_TABLES
 from koinonia.plans.star import Star
 from koinonia.sources import storage
 from koinonia.sources.landing import LANDING_TABLES, SCHEMAS, Landing
 
-# Fact -> source-id column of the fact; an id already loaded is never added again.
-KEYED_FACTS = {
-    "fact_decisions": "decision_key",
-    "fact_discipleship": "discipleship_key",
-    "fact_celebration_attendance": "checkin_key",
-    "fact_serving": "serving_key",
+# Facts that only grow: fact -> (source table, source id). A run computes them
+# from the ids its batch delivers for the first time.
+APPENDED_FACTS = {
+    "fact_discipleship": ("course_enrolments", "dc_id"),
+    "fact_celebration_attendance": ("checkins", "ca_id"),
+    "fact_serving": ("shifts", "sa_id"),
 }
 
-# Keyed facts that carry a dimension attribute (the person's congregation). They
-# are rebuilt from all delivered rows each run, so the attribute follows the
-# rebuilt dimension exactly as a full build would; ids still appear once.
-RELABELLED_FACTS = {"fact_decisions"}
+# Checked form of each appended fact, from its new source rows.
+CHECKED_LOADS = {
+    "fact_discipleship": lambda rows, landing, zone: facts.fact_discipleship_checked(rows),
+    "fact_serving": lambda rows, landing, zone: facts.fact_serving_checked(rows),
+    "fact_celebration_attendance": lambda rows, landing, zone: facts.fact_celebration_attendance(
+        rows, landing["services"], zone, keep_date=True).withColumn("reject_reason", F.lit(None).cast("string")),
+}
+
+# Appended facts that have a quarantine table.
+QUARANTINED_APPENDS = {"fact_discipleship", "fact_serving"}
 
 # Landing tables whose rows are entities: a later delivery of the same id wins.
 LATEST_WINS = {
@@ -82,6 +88,13 @@ def accumulated_landing(spark: SparkSession, state_root: str, upto: int, attempt
     return Landing.from_frames(spark, frames)
 
 
+def delivered_ids(spark: SparkSession, state_root: str, table: str, key: str, before: int) -> DataFrame:
+    """Distinct source ids of ``table`` delivered by the committed runs before ``before``."""
+    attempts = {v: storage.commit_info(spark, state_root, v)["attempt"] for v in range(1, before)}
+    paths = [storage.version_path(f"{state_root}/landing", table, v, a) for v, a in attempts.items()]
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(key).where(F.col(key).isNotNull()).distinct()
+
+
 def refresh_incremental(batch: Landing, state_root: str, as_of=None,
                         zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Apply one delivered batch to the star kept under ``state_root``.
@@ -107,23 +120,44 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
 
     stats: dict[str, tuple[int, int]] = {}
     out: dict[str, DataFrame] = {}
+    quarantine: dict[str, DataFrame] = {}
     for table in ("dim_date", "dim_congregation", "dim_member", "dim_cell_group"):
         out[table] = star[table]
         stats[table] = (-1, 0)
 
-    for table, key in KEYED_FACTS.items():
-        old = previous(table)
-        if table in RELABELLED_FACTS:
-            # Every id once, first delivery wins, labelled with today's dimensions.
-            out[table] = star[table]
-            added = star[table] if old is None else append_new(old, star[table], key)
-            stats[table] = (added.count(), 0)
-            continue
-        new_rows = star[table] if old is None else append_new(old, star[table], key)
-        added_path = storage.write_version(new_rows, f"{state_root}/_added", table, version, attempt)
+    def keep(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.where(F.col("reject_reason").isNull()).select(*columns)
+
+    def rejects(df: DataFrame) -> DataFrame:
+        return df.where(F.col("reject_reason").isNotNull())
+
+    # Decisions carry the person's congregation: rebuilt from all deliveries
+    # (ids once, first delivery wins) so the label follows today's dimension.
+    old = previous("fact_decisions")
+    out["fact_decisions"] = star.fact_decisions
+    quarantine["fact_decisions"] = rejects(star.decisions_checked)
+    added = star.fact_decisions if old is None else append_new(old, star.fact_decisions, "decision_key")
+    stats["fact_decisions"] = (added.count(), 0)
+
+    # The other keyed facts only ever grow: compute them from the ids this
+    # batch delivers for the first time, never from the whole history.
+    for table, (source, key) in APPENDED_FACTS.items():
+        new_source = batch[source]
+        if prev is not None:
+            new_source = new_source.join(delivered_ids(spark, state_root, source, key, version), key, "left_anti")
+        checked = CHECKED_LOADS[table](new_source, landing, zone)
+        columns = {"fact_discipleship": facts.DISCIPLESHIP_COLUMNS, "fact_serving": facts.SERVING_COLUMNS,
+                   "fact_celebration_attendance": facts.CELEBRATION_COLUMNS}[table]
+        added_path = storage.write_version(keep(checked, columns), f"{state_root}/_added", table, version, attempt)
         added = spark.read.parquet(added_path)
+        old = previous(table)
         out[table] = added if old is None else old.unionByName(added)
         stats[table] = (added.count(), 0)
+        if table in QUARANTINED_APPENDS:
+            new_rejects = rejects(checked)
+            old_rejects = None if prev is None else storage.read_version(
+                spark, state_root, f"quarantine/{table}", prev)
+            quarantine[table] = new_rejects if old_rejects is None else old_rejects.unionByName(new_rejects)
 
     # Meetings touched by this batch: delivered again, or given attendance rows.
     touched = batch["meetings"].select(F.col("event_id").alias("event_key")).unionByName(
@@ -131,22 +165,36 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
         F.col("event_key").isNotNull()).distinct()
     touched_path = storage.write_version(touched, f"{state_root}/_touched", "meetings", version, attempt)
     touched = spark.read.parquet(touched_path)
-    for table in ("fact_cg_submission", "fact_cg_attendance"):
+    # Only the touched meetings and every row delivered so far for them are rebuilt.
+    touched_landing = landing.replace(
+        meetings=landing["meetings"].join(touched, F.col("event_id") == F.col("event_key"), "left_semi"),
+        meeting_attendance=landing["meeting_attendance"].join(
+            touched, F.col("att_event_key") == F.col("event_key"), "left_semi"))
+    touched_star = Star(touched_landing, as_of, zone)
+    for table, checked_name, columns in (("fact_cg_submission", "sub_checked", facts.SUBMISSION_COLUMNS),
+                                         ("fact_cg_attendance", "att_checked", facts.ATTENDANCE_COLUMNS)):
+        checked = touched_star[checked_name]
         old = previous(table)
-        fresh = star[table].join(touched, "event_key", "left_semi")
         if old is None:
             kept, replaced_keys = None, None
         else:
             kept = old.join(touched, "event_key", "left_anti").select(*old.columns)
             replaced_keys = old.select("event_key").distinct().join(touched, "event_key", "left_semi")
-        fresh_path = storage.write_version(fresh, f"{state_root}/_added", table, version, attempt)
+        fresh_path = storage.write_version(keep(checked, columns), f"{state_root}/_added", table, version, attempt)
         fresh = spark.read.parquet(fresh_path)
         out[table] = fresh if kept is None else kept.unionByName(fresh)
         replaced = 0 if replaced_keys is None else fresh.join(replaced_keys, "event_key", "left_semi").count()
         stats[table] = (fresh.count() - replaced, replaced)
+        new_rejects = rejects(checked)
+        if prev is None:
+            quarantine[table] = new_rejects
+        else:
+            old_rejects = storage.read_version(spark, state_root, f"quarantine/{table}", prev)
+            quarantine[table] = old_rejects.join(touched, "event_key", "left_anti").select(
+                *new_rejects.columns).unionByName(new_rejects)
 
     outputs = {table: out[table] for table in STAR_TABLES}
-    outputs.update({f"quarantine/{name}": df for name, df in quarantine_frames(star).items()})
+    outputs.update({f"quarantine/{name}": df for name, df in quarantine.items()})
     paths = storage.write_versions(outputs, state_root, version, attempt)
 
     marks = high_water_marks(landing)
