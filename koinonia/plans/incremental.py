@@ -269,3 +269,37 @@ def append_new_checkins(spark: SparkSession, fact_path: str, landing: Landing,
     new_rows = append_new(existing, candidates, "checkin_key").select(*facts.CELEBRATION_COLUMNS)
     new_rows.write.mode("append").parquet(fact_path)
     return spark.read.parquet(fact_path).select(*facts.CELEBRATION_COLUMNS)
+
+
+def load_attendance_since_mark(star: Star, state_root: str) -> DataFrame:
+    """Apply attendance synced after the stored mark to the attendance fact under ``state_root``.
+
+    Reads the mark of the last committed run (1970-01-01 before the first),
+    replaces every affected meeting's rows in the stored fact with its rows
+    now delivered, writes the result as a new version and commits it together
+    with the new mark, so a run that stops before the commit leaves both the
+    fact and the mark as they were. Returns the committed fact.
+    """
+    spark = star.spark
+    prev = storage.latest_version(spark, state_root)
+    mark = EPOCH if prev is None else dt.datetime.fromisoformat(
+        storage.commit_info(spark, state_root, prev)["mark"])
+    rows = attendance_since_mark(star, mark)
+    version, attempt = (prev or 0) + 1, storage.new_attempt()
+    rows_path = storage.write_version(rows, f"{state_root}/_since", "attendance", version, attempt)
+    rows = spark.read.parquet(rows_path)
+    found = rows.agg(F.max("new_mark").alias("m")).first()["m"]
+    if found is None:
+        return storage.read_current(spark, state_root, "fact_cg_attendance") if prev is not None else rows.select(
+            *facts.ATTENDANCE_COLUMNS)
+    fresh = rows.select(*facts.ATTENDANCE_COLUMNS)
+    affected = fresh.select("event_key").distinct()
+    fact = fresh
+    if prev is not None:
+        old = storage.read_version(spark, state_root, "fact_cg_attendance", prev)
+        fact = old.join(affected, "event_key", "left_anti").select(*facts.ATTENDANCE_COLUMNS).unionByName(fresh)
+    path = storage.write_version(fact, state_root, "fact_cg_attendance", version, attempt)
+    if found.tzinfo is None:
+        found = found.astimezone()
+    storage.commit(spark, state_root, version, attempt, mark=found.astimezone(dt.timezone.utc).isoformat())
+    return storage.read_path(spark, path)

@@ -161,3 +161,27 @@ def test_per_congregation_denominator(spark):
     own = {r.congregation_label: tuple(r)[1:]
            for r in training.course_completion(Star(lan), "MCPP1", per_congregation=True).collect()}
     assert own == {"EN - English": (1, 3, 33.3), "CN - Chinese": (0, 1, 0.0)}
+
+
+def test_load_since_mark_stores_the_mark_with_the_fact(spark):
+    from koinonia.plans import incremental
+
+    def at(day, job):
+        return attendance(1 if day < 5 else 2, day, att_job_date=job)
+
+    base = dict(persons=[person(i) for i in range(1, 10)], small_groups=[group(1)],
+                meetings=[meeting(1, 1, "2024-01-01T20:00:00+08:00"), meeting(2, 1, "2024-01-08T20:00:00+08:00")])
+    root = tempfile.mkdtemp(prefix="since-")
+    first = landing(spark, meeting_attendance=[at(1, "2024-01-02T00:00:00+08:00"), at(2, None)], **base)
+    got = incremental.load_attendance_since_mark(Star(first), root)
+    assert sorted(r.member_key for r in got.collect()) == [1, 2]
+    assert storage.commit_info(spark, root, 1)["mark"] == "2024-01-01T16:00:00+00:00"
+    # meeting 1 resent with one more row, meeting 2 first synced: both replaced or added
+    second = landing(spark, meeting_attendance=[at(1, "2024-01-02T00:00:00+08:00"), at(2, None),
+                                                at(3, "2024-01-03T00:00:00+08:00"),
+                                                at(6, "2024-01-09T00:00:00+08:00")], **base)
+    got = incremental.load_attendance_since_mark(Star(second), root)
+    assert sorted((r.event_key, r.member_key) for r in got.collect()) == [(1, 1), (1, 2), (1, 3), (2, 6)]
+    # nothing newer than the stored mark: the fact and the mark stay
+    again = incremental.load_attendance_since_mark(Star(second), root)
+    assert again.count() == 4 and storage.latest_version(spark, root) == 2
