@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from koinonia import config
 from koinonia.functions import expressions as X
@@ -56,11 +57,11 @@ def typed_columns(name: str) -> list[Column]:
         return [X.start_wall_clock("event_startdatetime").alias("start_at"),
                 X.start_wall_clock("event_enddatetime").alias("end_at"),
                 X.start_date("event_startdatetime").alias("event_date"),
-                c("event_canceled").cast("int").alias("canceled"),
+                F.when(c("event_canceled").isin("0", "1"), c("event_canceled").cast("int")).alias("canceled"),
                 F.when(F.lower(c("event_reminders_sent")).isin("true", "false"),
                        F.lower(c("event_reminders_sent")) == "true").alias("reminders_sent")]
     if name == "meeting_attendance":
-        return [c("att_status").cast("int").alias("present"),
+        return [F.when(c("att_status").isin("0", "1"), c("att_status").cast("int")).alias("present"),
                 X.instant_of_text("att_job_date").alias("job_at")]
     return []
 
@@ -81,9 +82,11 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
     """
     rows = []
     if out_root is not None:
-        outputs = {}
+        outputs, cached = {}, []
         for name in L.LANDING_TABLES:
-            checked = landing_checked(landing, name)
+            # Kept and rejected rows come from one checked pass over the table.
+            checked = landing_checked(landing, name).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(checked)
             base_cols = [f.name for f in L.SCHEMAS[name].fields]
             outputs[f"raw/{name}"] = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
             outputs[f"rejected/{name}"] = checked.where(F.col("reject_reason").isNotNull()).select(
@@ -91,10 +94,14 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
                 F.split(F.col("reject_reason"), ": ").getItem(0).alias("column_name"),
                 F.col("reject_reason").alias("reason"),
                 F.to_json(F.struct(*base_cols)).alias("original_values"))
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            for f in [pool.submit(df.write.mode("errorifexists").parquet, f"{out_root}/{path}")
-                      for path, df in outputs.items()]:
-                f.result()
+        try:
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for f in [pool.submit(df.write.mode("errorifexists").parquet, f"{out_root}/{path}")
+                          for path, df in outputs.items()]:
+                    f.result()
+        finally:
+            for df in cached:
+                df.unpersist()
     for name in L.LANDING_TABLES:
         checked = landing_checked(landing, name)
         if out_root is not None:
