@@ -68,3 +68,45 @@ def test_building_twice_gives_identical_tables(spark, sf0001):
     for table in build.STAR_TABLES:
         assert sa[table].exceptAll(sb[table]).count() == 0, table
         assert sb[table].exceptAll(sa[table]).count() == 0, table
+
+
+keys = st.one_of(st.none(), st.integers(0, 4))
+values = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(keys, values), max_size=8), st.lists(st.tuples(keys, values), max_size=8))
+def test_merge_sources_matches_python(spark, primary_rows, secondary_rows):
+    from koinonia.operators.relational import merge_sources
+    schema = "k int, v string"
+    got = merge_sources(spark.createDataFrame(primary_rows, schema), spark.createDataFrame(secondary_rows, schema),
+                        ["k"]).collect()
+    primary_keys = {k for k, _ in primary_rows}
+    want = [(k, v, "primary") for k, v in primary_rows] + [
+        (k, v, "secondary") for k, v in secondary_rows if k not in primary_keys]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+unique_rows = st.dictionaries(keys, st.tuples(values, values), max_size=5)
+
+
+@settings(max_examples=15, deadline=None)
+@given(unique_rows, unique_rows)
+def test_compare_versions_matches_python(spark, old, new):
+    from koinonia.operators.relational import compare_versions
+    schema = "k int, a string, b string"
+    old_df = spark.createDataFrame([(k, a, b) for k, (a, b) in old.items()], schema)
+    new_df = spark.createDataFrame([(k, a, b) for k, (a, b) in new.items()], schema)
+    got = {r.key_text: (r.side, list(r.diff_columns)) for r in compare_versions(old_df, new_df, ["k"]).collect()}
+    want = {}
+    for k in set(old) | set(new):
+        text = "" if k is None else str(k)
+        if k not in new:
+            want[text] = ("old_only", [])
+        elif k not in old:
+            want[text] = ("new_only", [])
+        else:
+            diff = [c for c, x, y in zip("ab", old[k], new[k]) if x != y]
+            if diff:
+                want[text] = ("both", diff)
+    assert got == want
