@@ -110,3 +110,34 @@ def test_compare_versions_matches_python(spark, old, new):
             if diff:
                 want[text] = ("both", diff)
     assert got == want
+
+
+words = st.sampled_from(["EN", "en", "BM", "CN", "NXG", "nxg", "English", "bahasa", "NextGen", "Tamil", "TM",
+                         "Service", "Sunday", "Youth", "Night", "FP", "fp", "Filipino", "MM", "NP", "Kids"])
+names = st.lists(words, min_size=0, max_size=5).map(" ".join)
+
+
+def python_service_key(name: str):
+    from koinonia import config
+    low = name.lower()
+    for key, word, code in config.SERVICE_RULES:
+        if word in low or code.lower() in low:
+            return key
+    return None
+
+
+def python_tag_key(tag: str):
+    from koinonia import config
+    for key, code in enumerate(config.TAG_CODES, start=1):
+        if tag.startswith(code):
+            return key
+    return None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(names, min_size=1, max_size=30))
+def test_congregation_rules_match_their_statement(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.s, r.g) for r in df.select(X.service_congregation("t").alias("s"),
+                                         X.tag_congregation("t").alias("g")).collect()]
+    assert got == [(python_service_key(t), python_tag_key(t)) for t in texts]
