@@ -1,10 +1,10 @@
 """Structured Streaming jobs: weekly check-in counts and the attendance fact.
 
-Both read a folder of Parquet files as a stream, keep their progress in a
-checkpoint folder, and publish results through versioned folders with commit
-markers (:mod:`koinonia.sources.storage`) from ``foreachBatch``. A batch that
-is re-run after a stop writes the same version again, so a restart neither
-loses nor double-counts rows.
+Both read a folder of Parquet files as a stream and keep their progress in a
+checkpoint folder, so a restart neither loses nor double-counts rows. The
+weekly counts are published as versions with commit markers
+(:mod:`koinonia.sources.storage`) from ``foreachBatch``; the attendance fact
+is appended through Spark's exactly-once Parquet file sink.
 """
 
 from __future__ import annotations
@@ -70,51 +70,37 @@ def read_checkin_weekly(spark: SparkSession, out_root: str) -> DataFrame:
 
 def start_attendance_load(spark: SparkSession, source_dir: str, meetings: DataFrame, small_groups: DataFrame,
                           state_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True):
-    """Start streaming synced attendance into the attendance fact; returns the StreamingQuery.
-
-    Each micro-batch first stores its raw rows as the ``delivered`` table of
-    its version, then, for every meeting it touches, replaces that meeting's
-    fact rows by the fact rows built from all rows delivered so far for it.
-    Rows that fail the fact's checks go to the quarantine table of the same
-    version. Everything is written under a new attempt id and committed as
-    version ``batch_id`` last; a batch that was already committed before a
-    stop is skipped when it is replayed.
+                          available_now: bool = True) -> list:
+    """Start streaming synced attendance into the attendance fact; returns the two StreamingQuery objects.
+
+    Each micro-batch joins its rows to the cell-group meetings (a
+    stream-static join), applies the fact's checks, and appends the kept rows
+    to ``<state_root>/fact_cg_attendance`` and the rejected rows, with their
+    reason, to ``<state_root>/quarantine/fact_cg_attendance``. Deliveries only
+    ever add rows and the meetings are fixed for the stream, so after every
+    batch a touched meeting holds exactly the fact rows of all rows delivered
+    so far for it: replacing its rows and appending the new ones are the same.
+    Both outputs are Spark's exactly-once Parquet file sink: files of a batch
+    become visible only when the batch is recorded in the sink's log, and a
+    restart from the checkpoint neither loses nor repeats a batch. No batch
+    re-reads earlier deliveries or rewrites the fact.
     """
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        if storage.is_committed(spark, state_root, batch_id):
-            return
-        attempt = storage.new_attempt()
-        here = storage.write_version(batch, state_root, "delivered", batch_id, attempt)
-        earlier = [v for v in storage.committed_versions(spark, state_root) if v < batch_id]
-        paths = [storage.version_path(state_root, "delivered", v, storage.commit_info(spark, state_root, v)["attempt"])
-                 for v in earlier] + [here]
-        delivered = spark.read.schema(SCHEMAS["meeting_attendance"]).parquet(*paths)
-        batch = storage.read_path(spark, here, SCHEMAS["meeting_attendance"])
-        touched = batch.select(F.col("att_event_key").alias("event_key")).where(
-            F.col("event_key").isNotNull()).distinct()
-        rows = delivered.join(touched, delivered.att_event_key == touched.event_key, "left_semi")
-        checked = facts.fact_cg_attendance_checked(rows, meetings, small_groups)
-        fresh = checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS)
-        rejected = checked.where(F.col("reject_reason").isNotNull())
-        prev = _previous_version(spark, state_root, batch_id)
-        if prev is not None:
-            old = storage.read_version(spark, state_root, "fact_cg_attendance", prev)
-            fresh = old.join(touched, "event_key", "left_anti").select(*facts.ATTENDANCE_COLUMNS).unionByName(fresh)
-            old_rejected = storage.read_version(spark, state_root, "quarantine/fact_cg_attendance", prev)
-            rejected = old_rejected.join(touched, "event_key", "left_anti").select(*rejected.columns).unionByName(
-                rejected)
-        storage.write_versions({"fact_cg_attendance": fresh, "quarantine/fact_cg_attendance": rejected},
-                               state_root, batch_id, attempt)
-        storage.commit(spark, state_root, batch_id, attempt, job="attendance_stream_load")
-
-    writer = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger).writeStream.option(
-        "checkpointLocation", checkpoint_dir).foreachBatch(load)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rows = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger)
+    checked = facts.fact_cg_attendance_checked(rows, meetings, small_groups)
+    outputs = {
+        "fact_cg_attendance": checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS),
+        "quarantine/fact_cg_attendance": checked.where(F.col("reject_reason").isNotNull()),
+    }
+    queries = []
+    for name, df in outputs.items():
+        writer = (df.writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{state_root}/{name}")
+                  .option("checkpointLocation", f"{checkpoint_dir}/{name.replace('/', '_')}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(writer.start())
+    return queries
 
 
 def read_attendance_fact(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest committed attendance fact written by the stream."""
-    return storage.read_current(spark, state_root, "fact_cg_attendance").select(*facts.ATTENDANCE_COLUMNS)
+    """The attendance fact written by the stream (committed batches only)."""
+    return spark.read.parquet(f"{state_root}/fact_cg_attendance").select(*facts.ATTENDANCE_COLUMNS)

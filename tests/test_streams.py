@@ -44,9 +44,14 @@ def test_attendance_stream_resumes_after_stop(spark, sf001):
     order = F.coalesce(F.col("att_job_date"), F.lit("9999"))
     cut = F.coalesce(F.col("att_job_date") < F.lit("2024-07-01"), F.lit(False))
     _deliver(att.where(cut), source, order, 3)
-    feeds.start_attendance_load(spark, source, landing["meetings"], landing["small_groups"], state, ckpt,
-                                max_files_per_trigger=1).awaitTermination()
+    for q in feeds.start_attendance_load(spark, source, landing["meetings"], landing["small_groups"], state, ckpt,
+                                         max_files_per_trigger=1):
+        q.awaitTermination()
     _deliver(att.where(~cut), source, order, 3)
-    feeds.start_attendance_load(spark, source, landing["meetings"], landing["small_groups"], state, ckpt,
-                                max_files_per_trigger=1).awaitTermination()
-    assert _rows(feeds.read_attendance_fact(spark, state)) == _rows(Star(landing).fact_cg_attendance)
+    for q in feeds.start_attendance_load(spark, source, landing["meetings"], landing["small_groups"], state, ckpt,
+                                         max_files_per_trigger=1):
+        q.awaitTermination()
+    star = Star(landing)
+    assert _rows(feeds.read_attendance_fact(spark, state)) == _rows(star.fact_cg_attendance)
+    quarantined = spark.read.parquet(f"{state}/quarantine/fact_cg_attendance")
+    assert quarantined.count() == star.att_checked.where(F.col("reject_reason").isNotNull()).count()
