@@ -27,11 +27,6 @@ def _stream(spark: SparkSession, table: str, source_dir: str, max_files_per_trig
     return reader.parquet(source_dir)
 
 
-def _previous_version(spark: SparkSession, root: str, before: int) -> int | None:
-    earlier = [v for v in storage.committed_versions(spark, root) if v < before]
-    return earlier[-1] if earlier else None
-
-
 def start_checkin_weekly(spark: SparkSession, source_dir: str, services: DataFrame, out_root: str,
                          checkpoint_dir: str, zone: str = config.DEFAULT_ZONE, lateness: str = "30 days",
                          max_files_per_trigger: int | None = None, available_now: bool = True):
