@@ -103,7 +103,6 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
             for df in cached:
                 df.unpersist()
     for name in L.LANDING_TABLES:
-        checked = landing_checked(landing, name)
         if out_root is not None:
             spark = landing.spark
             kept_n = spark.read.parquet(f"{out_root}/raw/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
@@ -112,7 +111,7 @@ def land_raw_tables(landing, out_root: str | None = None) -> DataFrame:
                 F.lit(name).alias("table_name"),
                 (F.col("rows_kept") + F.col("rows_rejected")).alias("rows_read"), "rows_kept", "rows_rejected")
         else:
-            one = checked.agg(
+            one = landing_checked(landing, name).agg(
                 F.count(F.lit(1)).alias("rows_read"),
                 F.count_if(F.col("reject_reason").isNull()).alias("rows_kept"),
                 F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
