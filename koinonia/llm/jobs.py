@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from koinonia.llm import byte_bpe, mixing, quality_rules
+from koinonia.llm import byte_bpe, jaccard_join, mixing, quality_rules
 from koinonia.llm.common import table, written
 
 
@@ -19,6 +19,12 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(measured).select("doc_id", "judgement.*")
 
 
+def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by shared four-word shingles, at 85 percent or more."""
+    found = jaccard_join.similar_classes(table(spark, folder, "documents"), length=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the bytes they decode to."""
     model = byte_bpe.load(spark)
