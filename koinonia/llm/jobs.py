@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from koinonia.llm import byte_bpe, jaccard_join, mixing, quality_rules
+from koinonia.llm import byte_bpe, jaccard_join, mixing, quality_rules, repeated_passages
 from koinonia.llm.common import table, written
 
 
@@ -25,6 +25,14 @@ def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def find_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share passages of fifty words or more with others, with the spans of words."""
+    found = repeated_passages.repeated_passages(table(spark, folder, "documents"))
+    length = lambda spans: F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["first"])
+    return found.select(F.col("id").alias("doc_id"), length(F.col("shared")).alias("n_shared_words"), length(F.col("later")).alias("n_later_words"),
+                        F.col("shared").alias("shared_spans"), F.col("later").alias("later_spans"))
+
+
 def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the bytes they decode to."""
     model = byte_bpe.load(spark)
