@@ -34,8 +34,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Each byte stands as the letter this far above it, clear of white space and controls.
 LETTERS_FROM = 0x100
 # Parts that a process remembers, and parts that are looked up together.
-REMEMBERED = 400_000
-TOGETHER = 200_000
+REMEMBERED = 150_000
+TOGETHER = 50_000
+# Texts held as Python strings at a time.
+ROWS = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -68,16 +70,14 @@ def serialise(vocabulary: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-class Codec:
-    """Encodes and decodes in one process; remembers the words it met lately."""
+class Encoder:
+    """Encodes in one process; remembers the words it met lately."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, vocabulary: list[bytes], model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(PATTERN).findall
         self.double_space = regex.compile(r"\s\s").search
-        pieces = self.model.id_to_piece(list(range(self.model.get_piece_size() - 1)))
-        self.bytes = pa.array([bytes(ord(c) - LETTERS_FROM for c in piece) for piece in pieces], pa.large_binary())
-        self.whole = {piece: i for i, piece in enumerate(self.bytes.to_pylist())}
+        self.whole = {piece: i for i, piece in enumerate(vocabulary)}
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
@@ -124,49 +124,64 @@ class Codec:
         edges = stops[np.concatenate([[0], np.cumsum([len(own) for own in parts], dtype=np.int64)])].tolist()
         self.known.update(zip(new, [packed[a:z] for a, z in zip(edges, edges[1:])]))
 
+
+class Codec:
+    """A vocabulary and its model; each process prepares only the direction that it works in."""
+
+    def __init__(self, vocabulary: list[bytes]):
+        self.vocabulary = vocabulary
+        self.model = serialise(vocabulary)
+
+    @functools.cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.vocabulary, self.model)
+
+    @functools.cached_property
+    def pieces(self) -> pa.Array:
+        return pa.array(self.vocabulary, pa.large_binary())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self.encoder.encode(texts)
+
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The bytes of many lists of ids; list i ends before position ``ends[i + 1]``."""
-        pieces = self.bytes.take(pa.array(ids))
+        """The bytes of many lists of ids; list i takes the ids from ``ends[i]`` to ``ends[i + 1]``."""
+        pieces = self.pieces.take(pa.array(ids))
         stops = np.frombuffer(pieces.buffers()[1], np.int64)[: len(ids) + 1]
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(stops[ends]), pieces.buffers()[2]])
 
 
-@functools.lru_cache(maxsize=2)
-def codec(model: bytes) -> Codec:
-    return Codec(model)
-
-
 def load(spark: SparkSession, folder: str | None = None, file: str = RANKS_FILE):
-    """Share the model, about a megabyte, with all executors.
+    """Share the codec, about two megabytes, with all executors.
 
     ``folder`` holds the rank file; by default the one named by TOKENIZER_DIR.
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
-    return spark.sparkContext.broadcast(serialise(read_ranks(path)))
+    return spark.sparkContext.broadcast(Codec(read_ranks(path)))
 
 
-def encode(text: Column, model) -> Column:
+def encode(text: Column, codec) -> Column:
     """Token ids of every text, as array<int>."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        own = codec(model.value)
-        rows = own.encode([text or "" for text in texts.to_pylist()])
+        rows = []
+        for start in range(0, len(texts), ROWS):
+            rows += codec.value.encode([text or "" for text in texts[start : start + ROWS].to_pylist()])
         ends = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return ids(text)
 
 
-def decode(ids: Column, model) -> Column:
+def decode(ids: Column, codec) -> Column:
     """The bytes that token ids stand for."""
 
     @F.arrow_udf(BinaryType())
     def data(lists: pa.Array) -> pa.Array:
-        own = codec(model.value)
+        own = codec.value
         ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)])
-        known = (ids >= 0) & (ids < len(own.bytes))
+        known = (ids >= 0) & (ids < len(own.pieces))
         if not known.all():
             ends, ids = np.concatenate([[0], np.cumsum(known)])[ends], ids[known]
         return own.decode(ids, ends).cast(pa.binary())
