@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from koinonia.llm import byte_bpe, jaccard_join, mixing, quality_rules, repeated_passages
+from koinonia.llm import byte_bpe, jaccard_join, labelled, mixing, passage_quality, quality_rules, repeated_passages, toxicity
 from koinonia.llm.common import table, written
 
 
@@ -19,6 +19,23 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(measured).select("doc_id", "judgement.*")
 
 
+def _classified(spark: SparkSession, folder: str, model, label: str, limit: float) -> DataFrame:
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    network = model.train(*labelled.sample(docs, table(spark, folder, "labels"), label))
+    scored = docs.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text"), network, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= limit).cast("int"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, by attention over its passages."""
+    return _classified(spark, folder, passage_quality, "quality", 0.7)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, by its most toxic window of words."""
+    return _classified(spark, folder, toxicity, "toxic", 0.3)
+
+
 def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by shared four-word shingles, at 85 percent or more."""
     found = jaccard_join.similar_classes(table(spark, folder, "documents"), length=4, percent=85)

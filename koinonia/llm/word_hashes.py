@@ -18,8 +18,10 @@ BLOCK = 1 << 18
 TOGETHER = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Bytes between words: white space, or also every other ASCII character but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_LETTERS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -65,7 +67,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: boo
     return out
 
 
-def words(texts: pa.Array, fold: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def words(texts: pa.Array, fold: bool = False, breaks: np.ndarray = SPACE, together: int = TOGETHER) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Words of every text, for some texts at a time.
 
     Gives the position of the first text, the words' hashes, their first and
@@ -79,10 +81,10 @@ def words(texts: pa.Array, fold: bool = False) -> Iterator[tuple[int, np.ndarray
     whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + TOGETHER, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + together, "right")) - 1)
         edges = offsets[row : stop + 1] - offsets[row]
         data = whole[offsets[row] : offsets[stop]]
-        inside = ~_SPACE[data]
+        inside = ~breaks[data]
         # Whether the byte before, or from, each place belongs to a word of the same text.
         before, after = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
         before[1:], after[:-1] = inside, inside
