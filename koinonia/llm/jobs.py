@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from koinonia.llm import byte_bpe, jaccard_join, labelled, mixing, passage_quality, quality_rules, repeated_passages, toxicity
+from koinonia.llm import byte_bpe, jaccard_join, labelled, mixing, passage_quality, quality_rules, repeated_passages, toxicity, vector_near_copies
 from koinonia.llm.common import table, written
 
 
@@ -42,6 +42,13 @@ def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copies among the embeddings of each label, at a cosine of 0.98 or more."""
+    found = vector_near_copies.near_copies(table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
 def find_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share passages of fifty words or more with others, with the spans of words."""
     found = repeated_passages.repeated_passages(table(spark, folder, "documents"))
