@@ -5,8 +5,9 @@ without comparing all pairs:
 
 1. Texts with equal shingle sets form one class, told by two 64-bit hashes.
 2. All sets are put in one order: shingles found in many documents last, else
-   by hash. Two similar sets then share a shingle within a known first part of
-   each, so only those shingles are dealt out, and sets that share one fall
+   by hash. Two similar sets then share a known number of shingles within the
+   first part of each, so only those parts are dealt out. Sets that share
+   enough of theirs with any others stay, and those that share a shingle fall
    into the same candidate group.
 3. Groups are cut into bands of set sizes, since similar sets have similar
    sizes, and large bands into tiles of two blocks each. In a tile, bit counts
@@ -40,6 +41,8 @@ from koinonia.llm.word_hashes import mixed, runs, words
 
 # A shingle found in this share of documents, or more, comes last in the order.
 FREQUENT = 1 / 1000
+# Percent of a set's shingles by which its first part is longer than needed to share one.
+SPARE = 5
 # Shingles in a block of a tile; a tile compares two blocks.
 BLOCK_SHINGLES = 1_000_000
 # Up to this many candidates their ids go to every task; beyond it Spark picks the join.
@@ -88,8 +91,8 @@ def _first_part(batches: Iterator[pa.RecordBatch], length: int, percent: int, fr
             if own in seen:
                 continue
             seen.add(own)
-            # Similar sets share at least ceil(percent of the size), so one of the others or the next is shared.
-            part = size - -(-percent * size // 100) + 1
+            # Similar sets share at least ceil(percent of the size); what is left, and n more, hold n shared ones.
+            part = size - -(-percent * size // 100) + max(1, SPARE * size // 100)
             if len(last):
                 at = np.minimum(np.searchsorted(last, s), len(last) - 1)
                 rare = last[at] != s
@@ -173,8 +176,13 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
 
     parts = texts.select("text").mapInArrow(functools.partial(_first_part, length=length, percent=percent, frequent=frequent), "shingle bigint, set bigint")
-    least_set = F.min("set").over(Window.partitionBy("shingle"))
-    shared = parts.select("shingle", "set", least_set.alias("other")).where(F.col("set") != F.col("other")).select("set", "other").distinct()
+    same = Window.partitionBy("shingle")
+    met = parts.select("shingle", "set", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
+    met = written(met.where("least != most").select("shingle", "set"), "shared-shingles")
+    # The other set may be smaller by the threshold, and its first part shorter.
+    needed = F.greatest(F.floor(F.col("size") * (SPARE * percent / 10_000) - 1), F.lit(1))
+    enough = met.groupBy("set").count().join(classes, "set").where(F.col("count") >= needed).select("set").distinct()
+    shared = met.join(enough, "set").select("set", F.min("set").over(same).alias("other")).where("set != other").distinct()
     groups = components(shared, "set", "other").select(F.col("node").alias("set"), F.col("component").alias("candidates"))
 
     # A little wider than the threshold, so that similar sizes are never two bands apart.
