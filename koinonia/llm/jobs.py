@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from koinonia.llm import byte_bpe, jaccard_join, labelled, mixing, passage_quality, quality_rules, repeated_passages, toxicity, vector_near_copies
+from koinonia.llm import (
+    byte_bpe,
+    jaccard_join,
+    labelled,
+    license_scan,
+    mixing,
+    passage_quality,
+    quality_rules,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    vector_near_copies,
+)
 from koinonia.llm.common import table, written
 
 
@@ -19,6 +31,18 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(measured).select("doc_id", "judgement.*")
 
 
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram tokens of every document, and the score of the best way to cut it."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", token_counts.count(F.col("text"), token_counts.load(spark)).alias("found")).select("doc_id", "found.*")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with the share of each notice that was found and its place."""
+    found = license_scan.scan(table(spark, folder, "documents"), license_scan.templates(spark))
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def _classified(spark: SparkSession, folder: str, model, label: str, limit: float) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     network = model.train(*labelled.sample(docs, table(spark, folder, "labels"), label))

@@ -161,7 +161,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     suffixes = written(texts.mapInArrow(_suffixes, "id bigint, place int, opening bigint"), "suffixes")
-    partners = suffixes.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written by itself, so that Spark can split a very common opening in the join.
+    partners = written(suffixes.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "partners")
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / TOGETHER))
     paired = suffixes.join(partners, "opening").select("id", F.struct("place", F.xxhash64("opening", part).alias("group")).alias("suffix"))
     by_text = paired.groupBy("id").agg(F.collect_list("suffix").alias("suffixes"))
