@@ -10,9 +10,10 @@ functions in :mod:`koinonia.plans` to pass others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from koinonia import session
-from koinonia.plans import build, dashboards, incremental, quality
+from koinonia.plans import build, dashboards, dimensions, incremental, quality
 from koinonia.plans.reports import cell_groups as cg
 from koinonia.plans.reports import celebration as ce
 from koinonia.plans.reports import evangelism as ev
@@ -69,8 +70,15 @@ def build_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_since_mark(spark: SparkSession, root: str) -> DataFrame:
-    """Attendance of meetings synced after the initial mark (1970-01-01)."""
-    return incremental.attendance_since_mark(star_of(spark, root))
+    """First load by mark: the fact and its new mark are stored together, then returned."""
+    state = session.new_run_dir(spark, "attendance-since-mark")
+    fact = incremental.load_attendance_since_mark(star_of(spark, root), state)
+    return fact.withColumn("new_mark", F.lit(incremental.stored_mark(spark, state)).cast("timestamp"))
+
+
+def unparseable_birth_dates(spark: SparkSession, root: str) -> DataFrame:
+    """People whose birth date cannot be read, with the text as typed."""
+    return dimensions.unparseable_birth_dates(Landing(spark, root)["persons"])
 
 
 def refresh_dashboards(spark: SparkSession, root: str) -> DataFrame:

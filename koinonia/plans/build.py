@@ -17,6 +17,8 @@ from pyspark.storagelevel import StorageLevel
 
 from koinonia import config
 from koinonia.operators.relational import count_orphans
+from koinonia.plans import facts
+from koinonia.plans.dimensions import unparseable_birth_dates
 from koinonia.plans.star import STAR_SQL, Star
 from koinonia.sources import storage
 from koinonia.sources.landing import Landing
@@ -37,16 +39,12 @@ QUARANTINED = {
 }
 
 
-class StarValidationError(RuntimeError):
-    """The written snapshot failed a check; it was not published."""
-
+# List written beside the star: people whose birth date cannot be read.
+BIRTH_DATES = "unparseable_birth_dates"
 
-def star_frames(star: Star) -> dict[str, DataFrame]:
-    return {name: star[name] for name in STAR_TABLES}
 
-
-def quarantine_frames(star: Star) -> dict[str, DataFrame]:
-    return {name: star[attr].where(F.col("reject_reason").isNotNull()) for name, attr in QUARANTINED.items()}
+class StarValidationError(RuntimeError):
+    """The written snapshot failed a check; it was not published."""
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -97,6 +95,10 @@ def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dic
         balance("layer: persons", raw("persons"), written["dim_member"]),
         balance("layer: cell groups", raw("small_groups").where(F.col("grp_type_key") == config.CELL_GROUP_TYPE),
                 written["dim_cell_group"]),
+        balance("layer: meetings", facts.cg_meetings(raw("meetings"), raw("small_groups")), written["fact_cg_submission"],
+                quarantine["fact_cg_submission"]),
+        balance("layer: check-ins", raw("checkins").join(raw("services"), F.col("ca_ce_key") == F.col("ce_id"), "left_semi"),
+                written["fact_celebration_attendance"]),
         balance("layer: decisions", raw("decision_forms"), written["fact_decisions"], quarantine["fact_decisions"]),
         balance("layer: enrolments", raw("course_enrolments"), written["fact_discipleship"],
                 quarantine["fact_discipleship"]),
@@ -119,7 +121,7 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
     """
     spark = landing.spark
     star = Star(landing, as_of, zone)
-    version = (storage.latest_version(spark, target_root) or 0) + 1
+    version = storage.next_version(spark, target_root)
     attempt = storage.new_attempt()
     # Each checked frame feeds both its fact and its quarantine: compute it once.
     checked = {name: star[attr].persist(StorageLevel.MEMORY_AND_DISK) for name, attr in QUARANTINED.items()}
@@ -131,6 +133,7 @@ def build_star(landing: Landing, target_root: str, as_of=None, zone: str = confi
                 outputs[f"quarantine/{name}"] = checked[name].where(F.col("reject_reason").isNotNull())
             else:
                 outputs[name] = star[name]
+        outputs[BIRTH_DATES] = unparseable_birth_dates(landing["persons"])
         paths = storage.write_versions(outputs, target_root, version, attempt)
     finally:
         for df in checked.values():

@@ -104,15 +104,17 @@ def dim_member(persons: DataFrame, group_members: DataFrame, small_groups: DataF
     )
 
 
-def unparseable_birthdates(persons: DataFrame) -> DataFrame:
+def unparseable_birth_dates(persons: DataFrame) -> DataFrame:
     """People whose birth text is set but is not a valid YYYY-MM-DD date.
 
-    Their age band is NULL in the member dimension; this list lets the data
-    owners fix the source.
+    Their age band is NULL in the member dimension; this list lets staff
+    correct the source.
     """
     b = F.col("user_birthdate")
     return persons.where(b.isNotNull() & X.iso_date(b).isNull()).select(
-        F.col("user_id").alias("member_key"), b.alias("user_birthdate")
+        F.col("user_id").alias("member_key"),
+        F.concat("user_first_name", F.lit(" "), "user_last_name").alias("full_name"),
+        b.alias("birth_text"),
     )
 
 

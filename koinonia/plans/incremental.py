@@ -24,7 +24,7 @@ from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import append_new, latest_per_key
 from koinonia.plans import facts
-from koinonia.plans.build import STAR_TABLES
+from koinonia.plans.build import STAR_TABLES, StarValidationError, validate_snapshot
 from koinonia.plans.star import Star
 from koinonia.sources import storage
 from koinonia.sources.landing import LANDING_TABLES, SCHEMAS, Landing
@@ -33,21 +33,15 @@ from koinonia.sources.landing import LANDING_TABLES, SCHEMAS, Landing
 # from the ids its batch delivers for the first time.
 APPENDED_FACTS = {
     "fact_discipleship": ("course_enrolments", "dc_id"),
-    "fact_celebration_attendance": ("checkins", "ca_id"),
     "fact_serving": ("shifts", "sa_id"),
 }
 
 # Checked form of each appended fact, from its new source rows.
 CHECKED_LOADS = {
-    "fact_discipleship": lambda rows, landing, zone: facts.fact_discipleship_checked(rows),
-    "fact_serving": lambda rows, landing, zone: facts.fact_serving_checked(rows),
-    "fact_celebration_attendance": lambda rows, landing, zone: facts.fact_celebration_attendance(
-        rows, landing["services"], zone, keep_date=True).withColumn("reject_reason", F.lit(None).cast("string")),
+    "fact_discipleship": facts.fact_discipleship_checked,
+    "fact_serving": facts.fact_serving_checked,
 }
 
-# Appended facts that have a quarantine table.
-QUARANTINED_APPENDS = {"fact_discipleship", "fact_serving"}
-
 # Landing tables whose rows are entities: a later delivery of the same id wins.
 LATEST_WINS = {
     "persons": "user_id", "small_groups": "grp_id", "group_members": "member_id", "meetings": "event_id",
@@ -68,11 +62,11 @@ def accumulated_landing(spark: SparkSession, state_root: str, upto: int, attempt
     each id; fact sources keep the first; attendance keeps every row
     delivered, repeats included.
     """
-    attempts = {v: storage.commit_info(spark, state_root, v)["attempt"] for v in range(1, upto)}
+    attempts = _attempts(spark, state_root)
     attempts[upto] = attempt
     frames = {}
     for name in LANDING_TABLES:
-        paths = [storage.version_path(f"{state_root}/landing", name, v, attempts[v]) for v in range(1, upto + 1)]
+        paths = [storage.version_path(f"{state_root}/landing", name, v, attempts[v]) for v in attempts]
         df = spark.read.schema(SCHEMAS[name]).parquet(*paths).withColumn(
             "_run", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)-", 1).cast("int"))
         cols = [f.name for f in SCHEMAS[name].fields]
@@ -88,27 +82,50 @@ def accumulated_landing(spark: SparkSession, state_root: str, upto: int, attempt
     return Landing.from_frames(spark, frames)
 
 
-def delivered_ids(spark: SparkSession, state_root: str, table: str, key: str, before: int) -> DataFrame:
-    """Distinct source ids of ``table`` delivered by the committed runs before ``before``."""
-    attempts = {v: storage.commit_info(spark, state_root, v)["attempt"] for v in range(1, before)}
-    paths = [storage.version_path(f"{state_root}/landing", table, v, a) for v, a in attempts.items()]
+def _attempts(spark: SparkSession, state_root: str) -> dict[int, str]:
+    """The attempt that holds each committed run."""
+    return {v: storage.commit_info(spark, state_root, v)["attempt"] for v in storage.committed_versions(spark, state_root)}
+
+
+def delivered_ids(spark: SparkSession, state_root: str, table: str, key: str) -> DataFrame:
+    """Distinct source ids of ``table`` delivered by the committed runs."""
+    paths = [storage.version_path(f"{state_root}/landing", table, v, a) for v, a in _attempts(spark, state_root).items()]
     return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def touched_meetings(batch: Landing, landing: Landing) -> DataFrame:
+    """Meetings to load anew: delivered again, given attendance rows, or of a group that was delivered."""
+    groups = batch["small_groups"].select("grp_id")
+    of_groups = landing["meetings"].join(groups, F.col("event_group_key") == F.col("grp_id"), "left_semi")
+    keys = [batch["meetings"].select("event_id"), batch["meeting_attendance"].select("att_event_key"), of_groups.select("event_id")]
+    touched = functools.reduce(lambda a, b: a.union(b), keys).toDF("event_key")
+    return touched.where(F.col("event_key").isNotNull()).distinct()
+
+
+def touched_checkins(batch: Landing, landing: Landing) -> DataFrame:
+    """Check-ins to load anew: those of the batch, and all of services that were delivered."""
+    services = batch["services"].select("ce_id")
+    of_services = landing["checkins"].join(services, F.col("ca_ce_key") == F.col("ce_id"), "left_semi").select("ca_id")
+    return batch["checkins"].select("ca_id").union(of_services).where(F.col("ca_id").isNotNull()).distinct()
+
+
 def refresh_incremental(batch: Landing, state_root: str, as_of=None,
                         zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Apply one delivered batch to the star kept under ``state_root``.
 
-    Dimensions are rebuilt in full from everything delivered so far. Facts
-    keyed by a source id get only ids not loaded before. A meeting delivered
-    again (or with new attendance rows) has its submission row and all its
-    attendance rows replaced by what has now been delivered for it. Returns
-    one row per star table: table_name, rows_added, rows_replaced and
-    row_count after the run.
+    A meeting may be delivered before its group, attendance before its
+    meeting, and a check-in before its service; people must come no later than
+    the rows that name them, or the run is refused. Dimensions are rebuilt in full from everything
+    delivered so far. Facts keyed by a source id get only ids not loaded
+    before. A meeting delivered again, given attendance rows, or whose group
+    was delivered has its submission row and all its attendance rows replaced
+    by what has now been delivered for it. The written snapshot passes the
+    checks of a full build before it is committed. Returns one row per star
+    table: table_name, rows_added, rows_replaced and row_count after the run.
     """
     spark = batch.spark
     prev = storage.latest_version(spark, state_root)
-    version = (prev or 0) + 1
+    version = storage.next_version(spark, state_root)
     attempt = storage.new_attempt()
     storage.write_versions({name: batch[name] for name in LANDING_TABLES}, f"{state_root}/landing", version,
                            attempt)
@@ -144,25 +161,31 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     for table, (source, key) in APPENDED_FACTS.items():
         new_source = batch[source]
         if prev is not None:
-            new_source = new_source.join(delivered_ids(spark, state_root, source, key, version), key, "left_anti")
-        checked = CHECKED_LOADS[table](new_source, landing, zone)
-        columns = {"fact_discipleship": facts.DISCIPLESHIP_COLUMNS, "fact_serving": facts.SERVING_COLUMNS,
-                   "fact_celebration_attendance": facts.CELEBRATION_COLUMNS}[table]
+            new_source = new_source.join(delivered_ids(spark, state_root, source, key), key, "left_anti")
+        checked = CHECKED_LOADS[table](new_source)
+        columns = {"fact_discipleship": facts.DISCIPLESHIP_COLUMNS, "fact_serving": facts.SERVING_COLUMNS}[table]
         added_path = storage.write_version(keep(checked, columns), f"{state_root}/_added", table, version, attempt)
         added = spark.read.parquet(added_path)
         old = previous(table)
         out[table] = added if old is None else old.unionByName(added)
         stats[table] = (added.count(), 0)
-        if table in QUARANTINED_APPENDS:
-            new_rejects = rejects(checked)
-            old_rejects = None if prev is None else storage.read_version(
-                spark, state_root, f"quarantine/{table}", prev)
-            quarantine[table] = new_rejects if old_rejects is None else old_rejects.unionByName(new_rejects)
-
-    # Meetings touched by this batch: delivered again, or given attendance rows.
-    touched = batch["meetings"].select(F.col("event_id").alias("event_key")).unionByName(
-        batch["meeting_attendance"].select(F.col("att_event_key").alias("event_key"))).where(
-        F.col("event_key").isNotNull()).distinct()
+        new_rejects = rejects(checked)
+        old_rejects = previous(f"quarantine/{table}")
+        quarantine[table] = new_rejects if old_rejects is None else old_rejects.unionByName(new_rejects)
+
+    # A check-in enters with its service, and takes a changed service's name.
+    old = previous("fact_celebration_attendance")
+    again = touched_checkins(batch, landing)
+    rows = landing["checkins"].join(again, "ca_id", "left_semi")
+    fresh_path = storage.write_version(facts.fact_celebration_attendance(rows, landing["services"], zone).select(*facts.CELEBRATION_COLUMNS),
+                                       f"{state_root}/_added", "fact_celebration_attendance", version, attempt)
+    fresh = spark.read.parquet(fresh_path)
+    added = fresh if old is None else append_new(old, fresh, "checkin_key")
+    stats["fact_celebration_attendance"] = (added.count(), 0)
+    out["fact_celebration_attendance"] = fresh if old is None else old.join(
+        fresh.select("checkin_key"), "checkin_key", "left_anti").select(*fresh.columns).unionByName(fresh)
+
+    touched = touched_meetings(batch, landing)
     touched_path = storage.write_version(touched, f"{state_root}/_touched", "meetings", version, attempt)
     touched = spark.read.parquet(touched_path)
     # Only the touched meetings and every row delivered so far for them are rebuilt.
@@ -175,15 +198,11 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
                                          ("fact_cg_attendance", "att_checked", facts.ATTENDANCE_COLUMNS)):
         checked = touched_star[checked_name]
         old = previous(table)
-        if old is None:
-            kept, replaced_keys = None, None
-        else:
-            kept = old.join(touched, "event_key", "left_anti").select(*old.columns)
-            replaced_keys = old.select("event_key").distinct().join(touched, "event_key", "left_semi")
+        kept = None if old is None else old.join(touched, "event_key", "left_anti").select(*old.columns)
         fresh_path = storage.write_version(keep(checked, columns), f"{state_root}/_added", table, version, attempt)
         fresh = spark.read.parquet(fresh_path)
         out[table] = fresh if kept is None else kept.unionByName(fresh)
-        replaced = 0 if replaced_keys is None else fresh.join(replaced_keys, "event_key", "left_semi").count()
+        replaced = 0 if old is None else rows_replaced(old.join(touched, "event_key", "left_semi"), fresh)
         stats[table] = (fresh.count() - replaced, replaced)
         new_rejects = rejects(checked)
         if prev is None:
@@ -196,8 +215,12 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     outputs = {table: out[table] for table in STAR_TABLES}
     outputs.update({f"quarantine/{name}": df for name, df in quarantine.items()})
     paths = storage.write_versions(outputs, state_root, version, attempt)
+    written = {table: storage.read_path(spark, path) for table, path in paths.items()}
+    problems = validate_snapshot(star, written, {t: written[f"quarantine/{t}"] for t in quarantine})
+    if problems:
+        raise StarValidationError("run %d not committed: %s" % (version, "; ".join(problems)))
 
-    marks = high_water_marks(landing)
+    marks = raised_marks(committed_marks(spark, state_root), high_water_marks(batch))
     storage.commit(spark, state_root, version, attempt, marks=marks)
 
     rows = []
@@ -211,12 +234,29 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
         rows, "table_name string, rows_added bigint, rows_replaced bigint, row_count bigint")
 
 
+def rows_replaced(old: DataFrame, fresh: DataFrame) -> int:
+    """Rows of replaced meetings that are back after their removal."""
+    before = old.groupBy("event_key").agg(F.count(F.lit(1)).alias("before"))
+    after = fresh.groupBy("event_key").agg(F.count(F.lit(1)).alias("after"))
+    return before.join(after, "event_key").agg(F.coalesce(F.sum(F.least("before", "after")), F.lit(0)).alias("n")).first()["n"]
+
+
+def raised_marks(stored: dict, seen: dict) -> dict:
+    """The stored marks, raised where a batch went beyond them."""
+    def higher(source: str, a: str | None, b: str | None) -> str | None:
+        if a is None or b is None:
+            return a or b
+        return max(a, b, key=str if source == "meeting_attendance" else int)
+
+    return {source: higher(source, stored.get(source), mark) for source, mark in seen.items()}
+
+
 def high_water_marks(landing: Landing) -> dict[str, str | None]:
     """Greatest source id per keyed source and greatest attendance sync instant."""
     parts = [landing[t].agg(F.max(F.col(k)).cast("string").alias("m")).select(F.lit(t).alias("source"), "m")
              for t, k in FIRST_WINS.items()]
     parts.append(landing["meeting_attendance"].agg(
-        F.max(X.instant_of_text("att_job_date")).cast("string").alias("m")).select(
+        F.date_format(F.to_utc_timestamp(F.max(X.instant_of_text("att_job_date")), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("m")).select(
         F.lit("meeting_attendance").alias("source"), "m"))
     rows = functools.reduce(lambda a, b: a.unionByName(b), parts).collect()
     return {r["source"]: r["m"] for r in rows}
@@ -271,6 +311,12 @@ def append_new_checkins(spark: SparkSession, fact_path: str, landing: Landing,
     return spark.read.parquet(fact_path).select(*facts.CELEBRATION_COLUMNS)
 
 
+def stored_mark(spark: SparkSession, state_root: str) -> dt.datetime | None:
+    """The mark committed with the attendance fact under ``state_root``."""
+    last = storage.latest_version(spark, state_root)
+    return None if last is None else dt.datetime.fromisoformat(storage.commit_info(spark, state_root, last)["mark"])
+
+
 def load_attendance_since_mark(star: Star, state_root: str) -> DataFrame:
     """Apply attendance synced after the stored mark to the attendance fact under ``state_root``.
 
@@ -282,10 +328,8 @@ def load_attendance_since_mark(star: Star, state_root: str) -> DataFrame:
     """
     spark = star.spark
     prev = storage.latest_version(spark, state_root)
-    mark = EPOCH if prev is None else dt.datetime.fromisoformat(
-        storage.commit_info(spark, state_root, prev)["mark"])
-    rows = attendance_since_mark(star, mark)
-    version, attempt = (prev or 0) + 1, storage.new_attempt()
+    rows = attendance_since_mark(star, stored_mark(spark, state_root) or EPOCH)
+    version, attempt = storage.next_version(spark, state_root), storage.new_attempt()
     rows_path = storage.write_version(rows, f"{state_root}/_since", "attendance", version, attempt)
     rows = spark.read.parquet(rows_path)
     found = rows.agg(F.max("new_mark").alias("m")).first()["m"]

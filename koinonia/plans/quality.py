@@ -18,6 +18,7 @@ from pyspark.storagelevel import StorageLevel
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import count_orphans
+from koinonia.plans.build import cg_attendance_rows
 from koinonia.plans.facts import first_failure
 from koinonia.plans.star import STAR_SQL, Star
 from koinonia.sources import landing as L
@@ -230,17 +231,13 @@ def congregation_distribution(star: Star) -> DataFrame:
 
 
 def attendance_reconciliation(star: Star) -> DataFrame:
-    """Landing cell-group attendance rows beside the attendance fact's rows.
+    """Landing cell-group attendance rows beside the rows of the attendance fact.
 
-    Both counts come from one pass over the checked attendance rows: every
-    row of a cell-group meeting, and those that were not quarantined.
+    The two are counted apart, so a fact that was published with rows missing
+    or left over shows.
     """
-    one = star.att_checked.agg(
-        F.count(F.lit(1)).alias("raw_n"), F.count_if(F.col("reject_reason").isNull()).alias("fact_n"))
-    return one.select(F.explode(F.array(
-        F.struct(F.lit("raw CG attendance records").alias("source"), F.col("raw_n").alias("row_count")),
-        F.struct(F.lit("sem.fact_cg_attendance").alias("source"), F.col("fact_n").alias("row_count")),
-    )).alias("r")).select("r.*")
+    return _union([_count(cg_attendance_rows(star), "raw CG attendance records"),
+                   _count(star.fact_cg_attendance, "sem.fact_cg_attendance")])
 
 
 # Reference SQL (DuckDB, over the landing tables) for the validation queries above.

@@ -156,8 +156,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landing table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Scan one landing table with its declared schema; a missing column is an error."""
+    path = table_path(root, name)
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Landing(Mapping):

@@ -44,11 +44,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file; fails if it already exists."""
+    """Create a small marker file, whole or not at all; fails if it already exists."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, draft = _fs(spark, f"{p.getParent()}/.{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -70,17 +75,33 @@ def new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def _info(spark: SparkSession, root: str, version: int) -> dict | None:
+    """What a marker says, or None if it was never completed."""
+    try:
+        return json.loads(read_marker(spark, f"{root}/_commits/{version}"))
+    except ValueError:
+        return None
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit())
+    """Versions with a complete marker, in order."""
+    named = sorted(int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit())
+    return [n for n in named if _info(spark, root, n) is not None]
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    """The current version: the highest one whose marker is complete."""
+    named = sorted((int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit()), reverse=True)
+    return next((n for n in named if _info(spark, root, n) is not None), None)
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above every marker, incomplete ones included."""
+    return max((int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit()), default=0) + 1
 
 
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return path_exists(spark, f"{root}/_commits/{version}")
+    return path_exists(spark, f"{root}/_commits/{version}") and _info(spark, root, version) is not None
 
 
 def commit_info(spark: SparkSession, root: str, version: int) -> dict:

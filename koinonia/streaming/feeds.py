@@ -1,14 +1,15 @@
 """Structured Streaming jobs: weekly check-in counts and the attendance fact.
 
-Both read a folder of Parquet files as a stream and keep their progress in a
-checkpoint folder, so a restart neither loses nor double-counts rows. The
-weekly counts are published as versions with commit markers
-(:mod:`koinonia.sources.storage`) from ``foreachBatch``; the attendance fact
-is appended through Spark's exactly-once Parquet file sink.
+Both read a folder of Parquet files as a stream and publish from
+``foreachBatch`` as versions with commit markers
+(:mod:`koinonia.sources.storage`). A marker names the checkpoint and the batch
+it came from, so a batch that Spark runs again after a stop is published once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def _stream(spark: SparkSession, table: str, source_dir: str, max_files_per_trig
     return reader.parquet(source_dir)
 
 
+def _published(batch: DataFrame, batch_id: int, out_root: str, checkpoint_dir: str) -> bool:
+    """Whether this batch was published before; if so its rows are read to the end, as Spark wants."""
+    spark = batch.sparkSession
+    last = storage.latest_version(spark, out_root)
+    notes = {} if last is None else storage.commit_info(spark, out_root, last)
+    done = notes.get("checkpoint") == checkpoint_dir and notes.get("batch", -1) >= batch_id
+    if done:
+        batch.write.format("noop").mode("overwrite").save()
+    return done
+
+
 def start_checkin_weekly(spark: SparkSession, source_dir: str, services: DataFrame, out_root: str,
                          checkpoint_dir: str, zone: str = config.DEFAULT_ZONE, lateness: str = "30 days",
                          max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -37,7 +49,7 @@ def start_checkin_weekly(spark: SparkSession, source_dir: str, services: DataFra
     a stateful aggregation. The watermark accepts rows up to ``lateness``
     behind the latest check-in seen; the state is one row per congregation
     and week, so keeping every week is cheap. Each micro-batch publishes the
-    complete counts as version ``batch_id`` under ``out_root``.
+    complete counts as a new version under ``out_root``.
     """
     svc = facts.classified_services(services).where(F.col("congregation_key").isNotNull())
     rows = _stream(spark, "checkins", source_dir, max_files_per_trigger).withWatermark("ca_created_at", lateness)
@@ -46,11 +58,11 @@ def start_checkin_weekly(spark: SparkSession, source_dir: str, services: DataFra
     counts = checkins_by_kind_from(dated.withColumnRenamed("ca_kind", "kind"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if storage.is_committed(spark, out_root, batch_id):
+        if _published(batch, batch_id, out_root, checkpoint_dir):
             return
-        attempt = storage.new_attempt()
-        storage.write_version(batch, out_root, "checkins_weekly", batch_id, attempt)
-        storage.commit(spark, out_root, batch_id, attempt, job="checkin_stream_weekly")
+        version, attempt = storage.next_version(spark, out_root), storage.new_attempt()
+        storage.write_version(batch, out_root, "checkins_weekly", version, attempt)
+        storage.commit(spark, out_root, version, attempt, checkpoint=checkpoint_dir, batch=batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         publish)
@@ -63,39 +75,45 @@ def read_checkin_weekly(spark: SparkSession, out_root: str) -> DataFrame:
     return storage.read_current(spark, out_root, "checkins_weekly")
 
 
-def start_attendance_load(spark: SparkSession, source_dir: str, meetings: DataFrame, small_groups: DataFrame,
+def start_attendance_load(spark: SparkSession, source_dir: str, tables: Callable[[], Mapping[str, DataFrame]],
                           state_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> list:
-    """Start streaming synced attendance into the attendance fact; returns the two StreamingQuery objects.
-
-    Each micro-batch joins its rows to the cell-group meetings (a
-    stream-static join), applies the fact's checks, and appends the kept rows
-    to ``<state_root>/fact_cg_attendance`` and the rejected rows, with their
-    reason, to ``<state_root>/quarantine/fact_cg_attendance``. Deliveries only
-    ever add rows and the meetings are fixed for the stream, so after every
-    batch a touched meeting holds exactly the fact rows of all rows delivered
-    so far for it: replacing its rows and appending the new ones are the same.
-    Both outputs are Spark's exactly-once Parquet file sink: files of a batch
-    become visible only when the batch is recorded in the sink's log, and a
-    restart from the checkpoint neither loses nor repeats a batch. No batch
-    re-reads earlier deliveries or rewrites the fact.
+                          available_now: bool = True):
+    """Start streaming synced attendance into the attendance fact; returns the StreamingQuery.
+
+    ``tables`` is called for every micro-batch and gives the present
+    ``meetings`` and ``small_groups``. Rows of cell-group meetings are added
+    to the fact, or with their reason to its quarantine. Rows whose meeting,
+    or whose meeting's group, has not been delivered yet wait and are tried
+    again with every later batch. Deliveries only add rows, so a touched
+    meeting always holds the fact rows of everything delivered for it, and no
+    batch reads earlier deliveries or rewrites the fact.
     """
-    rows = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger)
-    checked = facts.fact_cg_attendance_checked(rows, meetings, small_groups)
-    outputs = {
-        "fact_cg_attendance": checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS),
-        "quarantine/fact_cg_attendance": checked.where(F.col("reject_reason").isNotNull()),
-    }
-    queries = []
-    for name, df in outputs.items():
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{state_root}/{name}")
-                  .option("checkpointLocation", f"{checkpoint_dir}/{name.replace('/', '_')}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
-
-
-def read_attendance_fact(spark: SparkSession, state_root: str) -> DataFrame:
-    """The attendance fact written by the stream (committed batches only)."""
-    return spark.read.parquet(f"{state_root}/fact_cg_attendance").select(*facts.ATTENDANCE_COLUMNS)
+    stream = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if _published(batch, batch_id, state_root, checkpoint_dir):
+            return
+        last, now = storage.latest_version(spark, state_root), tables()
+        rows = batch if last is None else batch.unionByName(storage.read_version(spark, state_root, "waiting", last, batch.schema))
+        groups = now["small_groups"].select("grp_id")
+        known = now["meetings"].join(groups, F.col("event_group_key") == F.col("grp_id"), "left").where(
+            F.col("grp_id").isNotNull() | F.col("event_group_key").isNull()).select("event_id")
+        checked = facts.fact_cg_attendance_checked(rows, now["meetings"], now["small_groups"])
+        version, attempt = storage.next_version(spark, state_root), storage.new_attempt()
+        storage.write_versions({
+            "fact_cg_attendance": checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS),
+            "quarantine/fact_cg_attendance": checked.where(F.col("reject_reason").isNotNull()),
+            "waiting": rows.join(known, F.col("att_event_key") == F.col("event_id"), "left_anti"),
+        }, state_root, version, attempt, parallel=1)
+        storage.commit(spark, state_root, version, attempt, checkpoint=checkpoint_dir, batch=batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(load)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_attendance_fact(spark: SparkSession, state_root: str, table: str = "fact_cg_attendance") -> DataFrame:
+    """The attendance fact, or its quarantine, from all batches that were published."""
+    paths = [storage.version_path(state_root, table, v, storage.commit_info(spark, state_root, v)["attempt"])
+             for v in storage.committed_versions(spark, state_root)]
+    return spark.read.parquet(*paths)

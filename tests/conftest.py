@@ -1,14 +1,9 @@
-import datetime as dt
-import decimal
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from koinonia.sources.landing import LANDING_TABLES
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
@@ -45,36 +40,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in LANDING_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    return value
-
-
-def as_bag(rows) -> list:
-    out = [tuple(normalise(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
-
-
-def assert_same_rows(spark_df, duck_rows, columns=None):
-    got = as_bag(spark_df.collect())
-    want = as_bag(duck_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -12,7 +12,7 @@ from koinonia.plans.reports import pastoral as pa
 from koinonia.plans.reports import serving as sv
 from koinonia.plans.reports import training as tr
 
-from conftest import assert_same_rows, duck_for
+from helpers import assert_same_rows, duck_for
 
 CASES = [
     (jobs.dim_member, star.DIM_MEMBER_SQL),

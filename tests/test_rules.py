@@ -44,8 +44,8 @@ def test_age_band(spark, birth, as_of, band):
 def test_unparseable_birthdates_are_listed(spark):
     lan = landing(spark, persons=[person(1, user_birthdate=""), person(2, user_birthdate="1990-01-01"),
                                   person(3, user_birthdate="1990"), person(4)])
-    keys = sorted(r.member_key for r in dimensions.unparseable_birthdates(lan["persons"]).collect())
-    assert keys == [1, 3]
+    found = dimensions.unparseable_birth_dates(lan["persons"]).collect()
+    assert sorted(tuple(r) for r in found) == [(1, "F1 L1", ""), (3, "F3 L3", "1990")]
 
 
 def test_baptized_flag(spark):
