@@ -4,19 +4,17 @@ The join links every two different sets whose similarity reaches a threshold,
 without comparing all pairs:
 
 1. Texts with equal shingle sets form one class, told by two 64-bit hashes.
-2. All sets are put in one order: shingles found in many documents last, else
-   by hash. Two similar sets then share a known number of shingles within the
-   first part of each, so only those parts are dealt out. Sets that share
-   enough of theirs with any others stay, and those that share a shingle fall
-   into the same candidate group.
+2. Similar sets differ in few shingles. The range of hashes is cut into more
+   parts than that number, so at least one part holds exactly the same
+   shingles in both sets. Every set deals out one hash for each of its parts,
+   and sets that share one fall into the same candidate group.
 3. Groups are cut into bands of set sizes, since similar sets have similar
    sizes, and large bands into tiles of two blocks each. In a tile, bit counts
    of hashed bitmaps bound every overlap from above; pairs that may still
    reach the threshold are intersected exactly as sorted arrays.
 
 Pairs already connected within a tile are not compared again, so groups of
-copies cost about as much as their size. The order in step 2 may be any order,
-so the list of frequent shingles affects only speed.
+copies cost about as much as their size.
 
 Defined cases: a null or blank text has an empty set and links with nothing;
 fewer words than a shingle make one shingle of the whole sequence; repeated
@@ -39,10 +37,6 @@ from koinonia.llm.common import written
 from koinonia.llm.components import components
 from koinonia.llm.word_hashes import mixed, runs, words
 
-# A shingle found in this share of documents, or more, comes last in the order.
-FREQUENT = 1 / 1000
-# Percent of a set's shingles by which its first part is longer than needed to share one.
-SPARE = 5
 # Shingles in a block of a tile; a tile compares two blocks.
 BLOCK_SHINGLES = 1_000_000
 # Up to this many candidates their ids go to every task; beyond it Spark picks the join.
@@ -71,36 +65,49 @@ def _sized(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                               ["id", "size", "set", "check"])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], length: int, share: float) -> Iterator[pa.RecordBatch]:
-    """Shingles found in the wanted share of a batch: one that is frequent overall is so in some batch."""
-    for batch in batches:
-        rows = list(shingle_sets(batch.column(0), length))
-        found, counts = np.unique(np.concatenate(rows), return_counts=True) if rows else (np.zeros(0, np.uint64),) * 2
-        often = counts >= max(3, share * len(rows))
-        yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "n"])
+def band_width(percent: int) -> float:
+    """Logarithmic width of a size band: similar sets are at most one band apart."""
+    return math.log(100 / percent) * 1.000001
+
 
+@functools.cache
+def _parts(band: int, percent: int) -> tuple[int, int]:
+    """Parts in which sets of a band and the next one are cut, and how many of them may be empty.
 
-def _first_part(batches: Iterator[pa.RecordBatch], length: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
-    """The shingles by which a set can be found; each set once for a task."""
-    last, seen = frequent.value, set()
+    Two similar sets then have at least one part in common that is not empty,
+    or each has more empty ones than that.
+    """
+    largest = sum(math.floor(math.exp(band_width(percent) * (band + i))) + 1 for i in (1, 2))
+    differ = (100 - percent) * largest // (100 + percent)
+    spare = 1 + differ // 50 if differ else 0
+    return differ + 1 + spare, spare
+
+
+def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A hash for every part of a set, as one of its own size band and as one of the band above."""
+    band, keys = math.floor(math.log(len(shingles)) / band_width(percent)), []
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(0x5BD1E995)))])
+    for first in (band - 1, band):
+        parts, spare = _parts(first, percent)
+        edges = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
+        edges = np.concatenate([[0], edges, [len(shingles)]])
+        own = mixed((sums[edges[1:]] - sums[edges[:-1]]) ^ (np.arange(parts, dtype=np.uint64) + np.uint64((first + 2) << 32)))
+        full = edges[1:] > edges[:-1]
+        keys.append(own[full] if parts - full.sum() <= spare else own)
+    return np.concatenate(keys)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The part hashes of every set; each set once for a task."""
+    seen: set[int] = set()
     for batch in batches:
         rows = [s for s in shingle_sets(batch.column(0), length) if len(s)]
-        sizes, hashes = _summary(rows)
-        keys, sets = [], []
-        for s, size, own in zip(rows, sizes, hashes[:, 0].tolist()):
-            if own in seen:
-                continue
-            seen.add(own)
-            # Similar sets share at least ceil(percent of the size); what is left, and n more, hold n shared ones.
-            part = size - -(-percent * size // 100) + max(1, SPARE * size // 100)
-            if len(last):
-                at = np.minimum(np.searchsorted(last, s), len(last) - 1)
-                rare = last[at] != s
-                s = np.concatenate([s[rare][:part], s[~rare][: max(0, part - int(rare.sum()))]])
-            keys.append(s[:part])
-            sets.append(np.full(min(part, len(s)), own, np.int64))
-        if keys:
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sets))], ["shingle", "set"])
+        new = {own: s for own, s in zip(_summary(rows)[1][:, 0].tolist(), rows) if own not in seen}
+        seen.update(new)
+        if new:
+            keys = [part_hashes(s, percent) for s in new.values()]
+            sets = np.repeat(np.fromiter(new, np.int64), [len(k) for k in keys])
+            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(sets)], ["part", "set"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -169,24 +176,12 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     sizes = written(texts.mapInArrow(functools.partial(_sized, length=length), "id bigint, size bigint, set bigint, check bigint"), "shingle-sets")
     classes = sizes.where("size > 0").groupBy("set", "check", "size").agg(F.min("id").alias("first"))
 
-    # A set has few shingles on average, so at most that number over the share can be frequent.
-    counts = texts.select("text").mapInArrow(functools.partial(_counted, length=length, share=FREQUENT), "shingle bigint, n bigint")
-    least = max(3, int(FREQUENT * sizes.count()))
-    often = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").toPandas()
-    frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
-
-    parts = texts.select("text").mapInArrow(functools.partial(_first_part, length=length, percent=percent, frequent=frequent), "shingle bigint, set bigint")
-    same = Window.partitionBy("shingle")
-    met = parts.select("shingle", "set", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
-    met = written(met.where("least != most").select("shingle", "set"), "shared-shingles")
-    # The other set may be smaller by the threshold, and its first part shorter.
-    needed = F.greatest(F.floor(F.col("size") * (SPARE * percent / 10_000) - 1), F.lit(1))
-    enough = met.groupBy("set").count().join(classes, "set").where(F.col("count") >= needed).select("set").distinct()
-    shared = met.join(enough, "set").select("set", F.min("set").over(same).alias("other")).where("set != other").distinct()
+    dealt = texts.select("text").mapInArrow(functools.partial(_dealt, length=length, percent=percent), "part bigint, set bigint")
+    least = F.min("set").over(Window.partitionBy("part"))
+    shared = dealt.select("set", least.alias("other")).where("set != other").distinct()
     groups = components(shared, "set", "other").select(F.col("node").alias("set"), F.col("component").alias("candidates"))
 
-    # A little wider than the threshold, so that similar sizes are never two bands apart.
-    band = F.floor(F.log("size") / (math.log(100 / percent) * 1.000001)).cast("int")
+    band = F.floor(F.log("size") / band_width(percent)).cast("int")
     members = written(classes.join(groups, "set").select(F.col("first").alias("id"), "size", "candidates"), "candidates")
     # Sets of a band meet their own band and the one below.
     cells = members.select("candidates", "size", F.explode(F.array(band, band + 1)).alias("band"))
