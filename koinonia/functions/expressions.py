@@ -94,7 +94,10 @@ def instant_of_text(text) -> Column:
 
 def local_date(ts, zone: str = config.DEFAULT_ZONE) -> Column:
     """Calendar date of an instant seen in ``zone``, independent of the session zone."""
-    return F.to_date(F.convert_timezone(None, F.lit(zone), col(ts)))
+    # Counted from the epoch, since the session's own clock may show an hour twice.
+    seconds = (F.unix_micros(col(ts)) / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
 def age_years(birth, as_of: dt.date) -> Column:

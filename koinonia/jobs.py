@@ -17,6 +17,7 @@ from koinonia.plans import build, dashboards, dimensions, incremental, quality
 from koinonia.plans.reports import cell_groups as cg
 from koinonia.plans.reports import celebration as ce
 from koinonia.plans.reports import evangelism as ev
+from koinonia.plans.reports import journeys
 from koinonia.plans.reports import membership as mb
 from koinonia.plans.reports import pastoral as pa
 from koinonia.plans.reports import serving as sv
@@ -316,3 +317,25 @@ def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def newcomer_followup(spark: SparkSession, root: str) -> DataFrame:
     return pa.newcomer_followup(star_of(spark, root))
+
+
+# people over time
+def visitor_to_member_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.visitor_to_member_funnel(star_of(spark, root))
+
+
+def absence_followup(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.absence_followup(star_of(spark, root))
+
+
+def congregation_history(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.congregation_history(star_of(spark, root))
+
+
+def group_multiplication(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.group_multiplication(star_of(spark, root))
+
+
+def lapse_risk(spark: SparkSession, root: str) -> DataFrame:
+    session.tune(spark)
+    return journeys.lapse_risk(Star.from_folder(spark, root, as_of=journeys.LAPSE_AS_OF))

@@ -90,6 +90,12 @@ SCHEMAS: dict[str, StructType] = {
 
 LANDING_TABLES = list(SCHEMAS)
 
+# Tables that only the reports on group history read; the star is built without them.
+HISTORY_SCHEMAS: dict[str, StructType] = {
+    "group_openings": _schema(("go_grp_key", L), ("go_created_on", D)),
+    "roster_joins": _schema(("rj_id", L), ("rj_user_key", L), ("rj_grp_key", L), ("rj_joined_on", D)),
+}
+
 # Tables whose first column is the source id and must be unique.
 KEYED_TABLES = [t for t in LANDING_TABLES if t != "meeting_attendance"]
 
@@ -157,11 +163,11 @@ def table_path(root: str, name: str) -> str:
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landing table with its declared schema; a missing column is an error."""
-    path = table_path(root, name)
-    missing = [f.name for f in SCHEMAS[name].fields if f.name not in spark.read.parquet(path).columns]
+    path, schema = table_path(root, name), {**SCHEMAS, **HISTORY_SCHEMAS}[name]
+    missing = [f.name for f in schema.fields if f.name not in spark.read.parquet(path).columns]
     if missing:
         raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Landing(Mapping):
@@ -184,7 +190,7 @@ class Landing(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None or name not in SCHEMAS:
+            if self.root is None or name not in {**SCHEMAS, **HISTORY_SCHEMAS}:
                 raise KeyError(name)
             self._frames[name] = read_landing(self.spark, self.root, name)
         return self._frames[name]
