@@ -124,7 +124,8 @@ def volunteer_retention(star: Star) -> DataFrame:
 
     People are reduced to distinct (ministry, person, month) first; the next
     month's presence is then one equi-join on a computed month index, so no
-    pairs of shifts are ever formed.
+    pairs of shifts are ever formed. retained and retention_pct are NULL while
+    the next month is not over at ``as_of``.
     """
     m = star.serving.where(F.col("member_key").isNotNull()).select(
         "ministry", "member_key", (F.year("event_date") * 12 + F.month("event_date") - 1).alias("_m")).distinct()
@@ -132,6 +133,8 @@ def volunteer_retention(star: Star) -> DataFrame:
     j = m.join(nxt, ["ministry", "member_key", "_m"], "left")
     out = j.groupBy("ministry", "_m").agg(
         F.count(F.lit(1)).alias("volunteers"), F.count_if(F.col("_again").isNotNull()).alias("retained"))
+    over = star.as_of.year * 12 + star.as_of.month - 1
+    out = out.withColumn("retained", F.when(F.col("_m") + 1 < over, F.col("retained")))
     out = out.select(
         "ministry", F.floor(F.col("_m") / 12).cast("int").alias("year"), (F.col("_m") % 12 + 1).cast("int").alias("month"),
         "volunteers", "retained", X.pct("retained", "volunteers").alias("retention_pct"))
@@ -144,10 +147,12 @@ def newcomer_followup(star: Star, days: int = 90) -> DataFrame:
     A newcomer is a person with a check-in of kind 'Guest'; their first visit
     is the earliest such date. attended_cg counts newcomers present at a
     cell-group meeting, decided those who submitted a decision form, both
-    dated from the first visit to ``days`` days after it.
+    dated from the first visit to ``days`` days after it. Months in which some
+    newcomers' time is not over at ``as_of`` are left out.
     """
     first = star.celebration.where((F.col("kind") == "Guest") & F.col("member_key").isNotNull()).groupBy(
-        "member_key").agg(F.min("event_date").alias("first_visit"))
+        "member_key").agg(F.min("event_date").alias("first_visit")).where(
+        F.date_add(F.last_day("first_visit"), days) <= F.lit(star.as_of))
 
     def followed(dates: DataFrame, flag: str) -> DataFrame:
         d = dates.select("member_key", F.col("event_date").alias("_d")).distinct()
@@ -220,13 +225,15 @@ VOLUNTEER_RETENTION_SQL = f"""WITH {STAR_SQL},
 m AS (SELECT DISTINCT ministry, member_key, year(event_date) * 12 + month(event_date) - 1 AS mi
       FROM srv WHERE member_key IS NOT NULL)
 SELECT a.ministry, (a.mi // 12)::INT AS year, (a.mi % 12 + 1)::INT AS month, count(*) AS volunteers,
-       count(b.member_key) AS retained, {pct_sql('count(b.member_key)', 'count(*)')} AS retention_pct
+       CASE WHEN a.mi + 1 < 2026 * 12 + 6 THEN count(b.member_key) END AS retained,
+       CASE WHEN a.mi + 1 < 2026 * 12 + 6 THEN {pct_sql('count(b.member_key)', 'count(*)')} END AS retention_pct
 FROM m a LEFT JOIN m b ON a.ministry = b.ministry AND a.member_key = b.member_key AND b.mi = a.mi + 1
-GROUP BY 1, 2, 3"""
+GROUP BY a.ministry, a.mi"""
 
 NEWCOMER_FOLLOWUP_SQL = f"""WITH {STAR_SQL},
 f AS (SELECT member_key, min(event_date) AS first_visit FROM cel
-      WHERE kind = 'Guest' AND member_key IS NOT NULL GROUP BY 1),
+      WHERE kind = 'Guest' AND member_key IS NOT NULL GROUP BY 1
+      HAVING last_day(min(event_date)) + 90 <= DATE '2026-07-15'),
 c AS (SELECT DISTINCT f.member_key FROM f JOIN att a ON a.member_key = f.member_key
       WHERE a.attended = 1 AND a.event_date BETWEEN f.first_visit AND f.first_visit + INTERVAL 90 DAY),
 d AS (SELECT DISTINCT f.member_key FROM f JOIN dec x ON x.member_key = f.member_key
