@@ -125,9 +125,9 @@ def foreign_key_violations(landing) -> list[DataFrame]:
     """Dangling references, one anti join per referenced table.
 
     All references to one table (people are referenced from eight columns)
-    are stacked into one (table, column, value) frame and checked with a
-    single anti join against the referenced keys, so each key set is shuffled
-    once however many columns point at it.
+    are stacked into one frame, counted per value and checked with a single
+    anti join against the referenced keys, so a value that many rows hold
+    reaches the join once.
     """
     by_target: dict[tuple[str, str], list[DataFrame]] = {}
     for name in L.LANDING_TABLES:
@@ -138,9 +138,9 @@ def foreign_key_violations(landing) -> list[DataFrame]:
     out = []
     for (ref, ref_col), frames in by_target.items():
         keys = landing[ref].where(F.col(ref_col).isNotNull()).select(F.col(ref_col).alias("value")).distinct()
-        dangling = _union(frames).join(keys, "value", "left_anti")
-        out.append(dangling.groupBy("table_name", "column_name").agg(
-            F.count(F.lit(1)).alias("violations")).select(
+        counted = _union(frames).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        out.append(counted.join(keys, "value", "left_anti").groupBy("table_name", "column_name").agg(
+            F.sum("n").alias("violations")).select(
             "table_name", "column_name", F.lit("foreign_key").alias("rule"), "violations"))
     return out
 

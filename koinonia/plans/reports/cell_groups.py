@@ -210,17 +210,19 @@ def cg_scheduled_pct(star: Star, start: dt.date | str = dt.date(2026, 1, 1),
 
 
 def visitor_visits(star: Star) -> DataFrame:
-    """Per group, attendance rows by visitors whose membership class is Visitor."""
-    visitors = star.member_labels.where(F.col("membership") == "Visitor").select(
-        "member_key", F.lit(True).alias("_is_visitor"))
-    a = star.att.select("cg_key", "member_key", "user_role", "attended")
-    j = a.join(visitors, "member_key", "left")
-    hit = (F.col("user_role") == "visitor") & F.col("_is_visitor").isNotNull()
-    per = j.groupBy("cg_key").agg(
-        F.count_if(hit).alias("visitor_rows"),
-        F.count_if(hit & (F.col("attended") == 1)).alias("visitor_present"),
-        F.count_distinct(F.when(hit, F.col("member_key"))).alias("distinct_visitors"),
-    )
+    """Per group, attendance rows by visitors whose membership class is Visitor.
+
+    Only rows of visitors meet the people; the list of groups comes from the
+    counts per meeting.
+    """
+    visitors = star.member_labels.where(F.col("membership") == "Visitor").select("member_key")
+    rows = star.att.where(F.col("user_role") == "visitor").join(visitors, "member_key", "left_semi").groupBy("cg_key").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("attended") == 1).alias("present"),
+        F.count_distinct("member_key").alias("people"))
+    none = F.lit(0).cast("long")
+    per = star.att_rollup.select("cg_key").distinct().join(rows, "cg_key", "left").select(
+        "cg_key", F.coalesce("rows", none).alias("visitor_rows"), F.coalesce("present", none).alias("visitor_present"),
+        F.coalesce("people", none).alias("distinct_visitors"))
     out = per.join(star.dim_cell_group.select("cg_key", "cg_name"), "cg_key", "inner").select(
         "cg_key", "cg_name", "visitor_rows", "visitor_present", "distinct_visitors")
     return sort_nulls_last(out, "cg_key")
