@@ -64,14 +64,14 @@ def _cells(batches, distance: float):
     width = CUT_REACH * distance
     for batch in batches:
         sizes, cuts = batch.column("size").to_numpy(), batch.column("cuts").to_numpy()
-        vectors, ids, found = batch.column("vector"), batch.column("id").to_numpy(), []
+        vectors, found = batch.column("vector"), []
         for size, cut in set(zip(sizes.tolist(), cuts.tolist())):
             rows = np.flatnonzero((sizes == size) & (cuts == cut))
             x = unit(vectors.take(pa.array(rows)), size)
             places = x @ lines(size, LINES, cut) / (STRETCH * width)
             own = np.floor(places).astype(np.int64)
             near = places - own < 1 / STRETCH
-            kept, cell, guest = rows, np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int64)
+            cell, guest = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int64)
             at = np.arange(len(rows))
             for line in range(cut):
                 below = near[at, line]
@@ -79,7 +79,7 @@ def _cells(batches, distance: float):
                 cell = np.concatenate([_chained(cell, step), _chained(cell[below], step[below] - 1)])
                 guest = np.concatenate([guest, guest[below] | (1 << line)])
                 at = np.concatenate([at, at[below]])
-            found.append((kept[at], cell, guest))
+            found.append((rows[at], cell, guest))
         if found:
             rows, cell, guest = (np.concatenate(c) for c in zip(*found))
             rows = pa.array(rows)
