@@ -4,13 +4,14 @@ A sparse suffix array: of all places where a suffix could start, only those
 are kept whose next ``GRAM`` words hash lowest within a stretch of text. The
 choice depends on the words alone, so two copies of a passage of ``LENGTH``
 words keep a suffix at the same place. Suffixes with equal first words are
-brought together, and around each of them the words to the left and right are
-sorted and compared with their neighbours, at every shift that makes up
-``LENGTH`` words. Matches of neighbouring suffixes join into whole passages.
+brought together with the hashes of all passages of ``LENGTH`` words around
+them, and equal ones are found by sorting. Matches of neighbouring suffixes
+join into whole passages.
 
-Only suffixes that have a partner carry their surroundings. An opening found
-very often is split over several groups; each group is compared by itself, so
-of such a passage one copy may stay for every ``TOGETHER`` occurrences.
+Only suffixes with a partner in another document carry passages. An opening
+found very often is split over several groups. Each group then gives the least
+and the greatest document of every passage, these are merged over all groups,
+and the groups are judged by the merged values, so the split changes no result.
 
 Defined cases: null and short texts have no passages; rows that share an id
 count as one document, so repeats within it are left alone; the document with
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -62,46 +64,28 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["id", "place", "opening"])
 
 
+def passages(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of the ``SIDE`` + 1 passages around the opening at each place; 0 where the text is too short for one."""
+    grams = runs(hashes, GRAM)
+    count = max(0, len(grams) - SIDE)
+    # Three openings cover a passage.
+    whole = mixed(mixed(mixed(grams[:count]) + grams[GRAM : GRAM + count]) + grams[SIDE : SIDE + count])
+    at = places[:, None] + np.arange(-SIDE, 1)
+    return np.append(whole, np.uint64(0))[np.where((at >= 0) & (at < count), at, count)]
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every suffix with a partner, ``SIDE`` word hashes before and after its opening."""
-    reach = np.concatenate([np.arange(-SIDE, 0), np.arange(GRAM, GRAM + SIDE)])
+    """For every suffix with a partner, the passages around its opening."""
     for batch in batches:
         ids, lists = batch.column("id").to_numpy(), batch.column("suffixes")
         for row, hashes, _, _, edges in words(batch.column("text")):
             for i, (a, z) in enumerate(zip(edges, edges[1:]), row):
                 own = lists[i].values
-                places = own.field("place").to_numpy().astype(np.int64)
-                at = places[:, None] + reach
-                inside = (at >= 0) & (at < z - a)
-                around = hashes[a:z][np.where(inside, at, 0)]
-                # Beyond the text nothing may match.
-                around[~inside] = mixed((at[~inside] + (int(ids[i]) << 24)).astype(np.uint64))
-                data = (around >> np.uint64(32)).astype(np.uint32)
-                ends = np.arange(len(places) + 1, dtype=np.int32) * (8 * SIDE)
-                binary = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
-                yield pa.record_batch([pa.array(np.full(len(places), ids[i])), own.field("place"), own.field("group"), binary],
-                                      ["id", "place", "group", "around"])
-
-
-def matches(groups: np.ndarray, ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per suffix, bit sets of the shifts at which its passage is in another document, and in an earlier one."""
-    powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * SIDE, 0x9E3779B97F4A7C15, np.uint64)]))
-    # Passages at shift s take the words s to s + SIDE of the surroundings, and the opening.
-    keys = np.empty((len(ids), SIDE + 1), np.uint64)
-    wide = around.astype(np.uint64)
-    for shift in range(SIDE + 1):
-        keys[:, shift] = mixed((wide[:, shift : shift + SIDE] * powers[1 : SIDE + 1]).sum(1, dtype=np.uint64) + groups.view(np.uint64) * np.uint64(2 * shift + 1))
-    flat = keys.ravel()
-    order = np.argsort(flat, kind="stable")
-    owners = np.repeat(ids, SIDE + 1)[order]
-    first = np.flatnonzero(np.concatenate([[True], flat[order][1:] != flat[order][:-1]]))
-    sizes = np.diff(np.append(first, len(flat)))
-    least, most = np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
-    shared, later = np.zeros(len(flat), bool), np.zeros(len(flat), bool)
-    shared[order] = np.repeat(least != most, sizes)
-    later[order] = owners != np.repeat(least, sizes)
-    bits = np.int64(1) << np.arange(SIDE + 1)
-    return (shared.reshape(keys.shape) * bits).sum(1), (later.reshape(keys.shape) * bits).sum(1)
+                data = passages(hashes[a:z], own.field("place").to_numpy().astype(np.int64))
+                ends = np.arange(len(own) + 1, dtype=np.int32) * (8 * (SIDE + 1))
+                binary = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+                yield pa.record_batch([pa.array(np.full(len(own), ids[i])), own.field("place"), own.field("group"), own.field("common"), binary],
+                                      ["id", "place", "group", "common", "passages"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -121,13 +105,73 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
+def bounds(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passage once, in order, with the least and the greatest document that has it."""
+    flat = keys.ravel()
+    order = np.argsort(flat, kind="stable")
+    order = order[np.searchsorted(flat[order], np.uint64(1)) :]
+    flat, owners = flat[order], np.repeat(ids, SIDE + 1)[order]
+    if not len(flat):
+        return flat, owners, owners
+    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
+    return flat[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
+
+
+def matches(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per suffix, bit sets of the passages that are in another document, and in an earlier one.
+
+    ``shared`` holds the passages of several documents in order, ``least`` the first document of each.
+    """
+    if not len(shared):
+        return np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    at = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
+    found = shared[at] == keys
+    bits = np.int64(1) << np.arange(SIDE + 1)
+    return (found * bits).sum(1), ((found & (least[at] != ids[:, None])) * bits).sum(1)
+
+
+_HANDED_ON = ["id", "place", "shared", "later", "group", "passages"]
+
+
+def _keys(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("passages").to_pylist()), np.uint64).reshape(-1, SIDE + 1)
+
+
+def _found(table: pa.Table, keys: np.ndarray, shared: np.ndarray, least: np.ndarray) -> pa.Table:
+    ids, places = table.column("id").to_numpy(), table.column("place").to_numpy()
+    elsewhere, later = matches(keys, ids, shared, least)
+    found = elsewhere != 0
+    return pa.table([pa.array(c[found]) for c in (ids, places, elsewhere, later)], ["id", "place", "shared", "later"])
+
+
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches):
-        around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint32).reshape(-1, 2 * SIDE)
-        ids, places = table.column("id").to_numpy(), table.column("place").to_numpy()
-        shared, later = matches(table.column("group").to_numpy(), ids, around)
-        found = shared != 0
-        yield pa.record_batch([pa.array(c[found]) for c in (ids, places, shared, later)], ["id", "place", "shared", "later"])
+    """Matches within whole groups; suffixes with a common opening are handed on with their passages."""
+    for whole in _whole_groups(batches):
+        if (common := whole.filter(whole.column("common"))).num_rows:
+            none = pa.array(np.zeros(common.num_rows, np.int64))
+            yield from pa.table([common.column("id"), common.column("place"), none, none, common.column("group"), common.column("passages")], _HANDED_ON).to_batches()
+        table = whole.filter(pc.invert(whole.column("common")))
+        keys = _keys(table)
+        passage, least, most = bounds(keys, table.column("id").to_numpy())
+        found = _found(table, keys, passage[least != most], least[least != most])
+        yield from pa.table([*found.columns, pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.binary())], _HANDED_ON).to_batches()
+
+
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage of each group with the least and the greatest document; a group may come in several pieces."""
+    for batch in batches:
+        groups, ids, keys = batch.column("group").to_numpy(), batch.column("id").to_numpy(), _keys(batch)
+        for group in np.unique(groups):
+            own = groups == group
+            passage, least, most = bounds(keys[own], ids[own])
+            yield pa.record_batch([pa.array(np.full(len(passage), group)), pa.array(passage.view(np.int64)), pa.array(least), pa.array(most)],
+                                  ["group", "passage", "least", "most"])
+
+
+def _judged(suffixes: pa.Table, known: pa.Table) -> pa.Table:
+    passage = known.column("passage").to_numpy().view(np.uint64)
+    order = np.argsort(passage)
+    return _found(suffixes, _keys(suffixes), passage[order], known.column("least").to_numpy()[order])
 
 
 def _spans(places: np.ndarray, shifts: np.ndarray) -> list[dict[str, int]]:
@@ -153,6 +197,19 @@ def _joined(found: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("shared", kind), ("later", kind)]))
 
 
+_FOUND = "id bigint, place int, shared bigint, later bigint"
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Judge the suffixes that were handed on by the passages of all groups."""
+    around = found.where("passages is not null").select("id", "place", "group", "passages")
+    bounded = around.mapInArrow(_bounded, "group bigint, passage bigint, least bigint, most bigint")
+    merged = bounded.groupBy("passage").agg(F.min("least").alias("least"), F.max("most").alias("most"), F.collect_set("group").alias("groups"))
+    known = merged.where("least != most").select("passage", "least", F.explode("groups").alias("group"))
+    judged = around.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(_judged, _FOUND)
+    return found.where("passages is null").select(judged.columns).unionByName(judged)
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, shared, later) of every document that shares a passage with another one.
 
@@ -162,12 +219,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     suffixes = written(texts.mapInArrow(_suffixes, "id bigint, place int, opening bigint"), "suffixes")
     # Written by itself, so that Spark can split a very common opening in the join.
-    partners = written(suffixes.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "partners")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / TOGETHER))
-    paired = suffixes.join(partners, "opening").select("id", F.struct("place", F.xxhash64("opening", part).alias("group")).alias("suffix"))
+    counted = suffixes.groupBy("opening").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.max("id").alias("most"))
+    partners = written(counted.where("least != most").select("opening", "n"), "partners")
+    common = F.col("n") > TOGETHER
+    part = F.pmod(F.xxhash64("id", "place"), F.ceil(F.col("n") / TOGETHER))
+    group = F.when(common, F.xxhash64("opening", part)).otherwise(F.col("opening"))
+    paired = suffixes.join(partners, "opening").select("id", F.struct("place", group.alias("group"), common.alias("common")).alias("suffix"))
     by_text = paired.groupBy("id").agg(F.collect_list("suffix").alias("suffixes"))
-    around = texts.join(by_text, "id").mapInArrow(_surroundings, "id bigint, place int, group bigint, around binary")
-    found = around.repartition("group").sortWithinPartitions("group").mapInArrow(_matched, "id bigint, place int, shared bigint, later bigint")
+    around = texts.join(by_text, "id").mapInArrow(_surroundings, "id bigint, place int, group bigint, common boolean, passages binary")
+    found = around.repartition("group").sortWithinPartitions("group").mapInArrow(_matched, f"{_FOUND}, group bigint, passages binary")
+    if not partners.where(common).isEmpty():
+        found = _merged(written(found, "passages"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("place", "shared", "later")).alias("found")).select("id", _joined("found").alias("spans"))
     return spans.select("id", "spans.shared", "spans.later")
 

@@ -50,6 +50,13 @@ def test_equals_brute_force(spark, documents):
     assert got == brute_force(rows)
 
 
+def test_common_openings_are_compared_with_all_documents(spark, documents, monkeypatch):
+    monkeypatch.setattr(rp, "TOGETHER", 5)
+    rows = made_up(2)
+    got = {r["id"]: (covered(r["shared"]), covered(r["later"])) for r in rp.repeated_passages(documents(rows)).collect()}
+    assert got == brute_force(rows)
+
+
 def test_cut_repeats_leaves_each_passage_once(spark, documents):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, f"A start.\n{passage}\nan end é"), (2, f"other  words {passage} here"), (3, passage), (4, None), (5, "short"), (6, "")]
@@ -58,5 +65,11 @@ def test_cut_repeats_leaves_each_passage_once(spark, documents):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 2: "other  words here", 4: None, 5: "short", 6: ""}
 
 
+def test_rows_that_share_an_id(spark, documents):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, passage), (2, f"{'x ' * 40}{passage}"), (2, "short"), (2, None)]
+    assert {r["id"] for r in rp.repeated_passages(documents(rows)).collect()} == {1, 2}
+
+
 def test_empty_table(spark, documents):
     assert rp.repeated_passages(documents([(1, "x")]).limit(0)).count() == 0
