@@ -36,6 +36,16 @@ def test_finds_every_notice_and_nothing_else(spark, documents):
     assert all(0.8 <= r["found"] <= 1 and r["first_word"] >= 0 for r in got)
 
 
+def test_standard_texts_and_headers_are_found_as_themselves(spark, documents):
+    texts = [*license_scan.full_texts().items(), *license_scan.WORDINGS]
+    texts.append(("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."""))
+    rows = [(i, f"Some words before. {text}\nAnd some after.") for i, (_, text) in enumerate(texts)]
+    found = license_scan.scan(documents(rows), license_scan.templates(spark)).collect()
+    got = {i: {r["license"] for r in found if r["id"] == i} for i in range(len(texts))}
+    assert {i: names for i, names in got.items() if names != {texts[i][0]}} == {}
+
+
 def test_changed_notice_and_many_templates(spark, documents, monkeypatch):
     monkeypatch.setattr(license_scan, "TOGETHER", 30)
     words = [f"term{i}" for i in range(40)]
