@@ -1,6 +1,6 @@
 """Find and remove long passages that occur in several documents.
 
-A sparse suffix array: of all places where a suffix could start, only those
+Fingerprints of word windows: of all places where a suffix could start, only those
 are kept whose next ``GRAM`` words hash lowest within a stretch of text. The
 choice depends on the words alone, so two copies of a passage of ``LENGTH``
 words keep a suffix at the same place. Suffixes with equal first words are
