@@ -123,15 +123,26 @@ NOT_NULL: dict[str, list[str]] = {
                "sa_position", "sa_service_date"],
 }
 
-# Declared text length limits, in characters.
+# Declared text length limits, in characters; every other text column may hold DEFAULT_LENGTH.
+DEFAULT_LENGTH = 100
+LONGER_OR_SHORTER: dict[int, list[str]] = {
+    7: ["user_gender"],
+    10: ["user_baptized"],
+    20: ["user_baptism_date", "grp_status", "grp_location_type_preference", "member_role", "event_canceled", "event_reminders_sent",
+         "event_reminders_sent_at", "event_location_type_preference", "att_user_role", "att_status"],
+    30: ["event_startdatetime", "event_att_committed_at"],
+    50: ["user_given_name", "user_name", "user_nickname", "user_created_at", "user_role", "user_industry", "att_job_date",
+         "ce_frequency", "ca_kind", "dc_workflow_completion"],
+    200: ["user_link", "grp_zone_leader", "event_name", "ce_archived_at", "ca_first_name", "ca_last_name"],
+    255: ["nd_user_name", "nd_form_title", "dc_user_name", "stm_user_name", "sa_user_name", "sa_team_name", "sa_service_type", "sa_position"],
+    500: ["user_work_title", "grp_link", "member_user_link", "member_grp_link"],
+    1000: ["user_medical_notes", "ce_name", "nd_reason"],
+    4000: ["event_description"],
+}
+_LENGTHS = {column: length for length, columns in LONGER_OR_SHORTER.items() for column in columns}
 MAX_LENGTH: dict[str, dict[str, int]] = {
-    "persons": {"user_first_name": 100, "user_last_name": 100, "user_status": 100,
-                "user_medical_notes": 1000},
-    "small_groups": {"grp_name": 100},
-    "meetings": {"event_name": 200, "event_description": 4000},
-    "services": {"ce_name": 1000},
-    "decision_forms": {"nd_reason": 1000},
-    "shifts": {"sa_team_name": 255},
+    table: {f.name: _LENGTHS.get(f.name, DEFAULT_LENGTH) for f in schema.fields if f.dataType == S}
+    for table, schema in SCHEMAS.items()
 }
 
 # Foreign keys: (column, referenced table, referenced column).
@@ -164,7 +175,8 @@ def table_path(root: str, name: str) -> str:
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landing table with its declared schema; a missing column is an error."""
     path, schema = table_path(root, name), {**SCHEMAS, **HISTORY_SCHEMAS}[name]
-    missing = [f.name for f in schema.fields if f.name not in spark.read.parquet(path).columns]
+    found = set(spark.read.parquet(path).columns)
+    missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)

@@ -64,6 +64,17 @@ def test_check_constraints_finds_each_rule(spark):
     }
 
 
+@pytest.mark.parametrize("length,maker,table,column", [
+    (7, person, "persons", "user_gender"), (10, person, "persons", "user_baptized"), (20, group, "small_groups", "grp_status"),
+    (50, person, "persons", "user_role"), (100, group, "small_groups", "grp_tag_zone"), (200, person, "persons", "user_link"),
+    (500, group, "small_groups", "grp_link"), (1000, person, "persons", "user_medical_notes"),
+])
+def test_declared_lengths(spark, length, maker, table, column):
+    lan = landing(spark, **{table: [maker(1, **{column: "x" * length}), maker(2, **{column: "x" * (length + 1)})]})
+    found = [tuple(r) for r in quality.check_constraints(lan).collect()]
+    assert found == [(table, column, "max_length", 1)]
+
+
 def test_land_raw_tables_accounts_for_every_row(spark, odd):
     out = tempfile.mkdtemp(prefix="landing-")
     lan = Landing(spark, odd)

@@ -10,7 +10,7 @@ from koinonia import jobs
 # Jobs that attach a one-row aggregate or a fixed list of years with a broadcast nested-loop join.
 BOUNDED_NESTED_LOOP = {
     "cg_size_by_year", "cg_scheduled_pct", "cg_size_history", "training_engagement", "mcpp1_completion",
-    "mcpp2_completion", "attendance_since_mark",
+    "mcpp2_completion", "attendance_since_mark", "visitor_to_member_funnel",
 }
 
 # Jobs that write as a side effect are planned in their own tests.
