@@ -1,6 +1,7 @@
-"""One job per corpus operator over a folder of tables.
+"""One job per corpus operator.
 
-Every job takes (spark, folder), reads whole tables and returns a DataFrame.
+Jobs on documents and vectors take (spark, folder), read whole tables and
+return a DataFrame; those on conversations take the conversations.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from koinonia.llm import (
     byte_bpe,
+    chat_format,
+    hard_negatives,
     jaccard_join,
     labelled,
     license_scan,
     mixing,
     passage_quality,
+    prefix_trie,
     quality_rules,
     repeated_passages,
     token_counts,
@@ -96,3 +100,24 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in shuffled order."""
     return mixing.mix(table(spark, folder, "documents"), key=["doc_id"])
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training, with digests of what can be read back from the result."""
+    formatted = chat_format.format_conversations(turns)
+    read = formatted.select("conv_id", "text", chat_format.read_back("text", "spans").alias("read"))
+    whole = F.array_join(F.transform("read.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("read.turns").cast("bigint").alias("n_turns"), F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("read.learned").cast("bigint").alias("loss_chars"), F.sha2(F.col("read.learned").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("text").cast("bigint").alias("formatted_chars"))
+
+
+def count_shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, with its members and the text that they need not repeat."""
+    return prefix_trie.prefix_trie(conversations).withColumnsRenamed({"saved": "saved_tokens", "ends": "ends_sha256"})
+
+
+def mine_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector."""
+    return hard_negatives.mine(vectors)
