@@ -27,6 +27,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, wish: str) -> str:
+    """A column name like the wished one that the frame does not use."""
+    taken = {c.lower() for c in df.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def let(value: Column, body) -> Column:
     """Evaluate an array expression once and use it several times in ``body``."""
     return F.transform(F.array(value), body)[0]

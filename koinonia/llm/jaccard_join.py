@@ -39,8 +39,10 @@ from koinonia.llm.word_hashes import mixed, runs, words
 
 # Shingles in a block of a tile; a tile compares two blocks.
 BLOCK_SHINGLES = 1_000_000
+# Standard deviations between the expected number of empty parts and the largest allowed one.
+MARGIN = 5
 # Up to this many candidates their ids go to every task; beyond it Spark picks the join.
-FEW_CANDIDATES = 2_000_000
+FEW_CANDIDATES = 500_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -75,12 +77,21 @@ def _parts(band: int, percent: int) -> tuple[int, int]:
     """Parts in which sets of a band and the next one are cut, and how many of them may be empty.
 
     Two similar sets then have at least one part in common that is not empty,
-    or each has more empty ones than that.
+    or each has more empty ones than that. Hashes fall into parts at random,
+    so the number of empty parts of the smallest set has a known mean and
+    variance; there are so many parts that it stays ``MARGIN`` deviations below the limit.
     """
+    smallest = max(1, math.ceil(math.exp(band_width(percent) * band)))
     largest = sum(math.floor(math.exp(band_width(percent) * (band + i))) + 1 for i in (1, 2))
     differ = (100 - percent) * largest // (100 + percent)
-    spare = 1 + differ // 50 if differ else 0
-    return differ + 1 + spare, spare
+    parts = differ + 1
+    while differ:
+        load = smallest / parts
+        empty = math.exp(-load)
+        if parts * empty + MARGIN * math.sqrt(parts * empty * (1 - (1 + load) * empty)) <= parts - differ - 1 or parts > 1000 * smallest:
+            break
+        parts += 1 + parts // 100
+    return parts, parts - differ - 1
 
 
 def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:

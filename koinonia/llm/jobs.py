@@ -99,7 +99,7 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in shuffled order."""
-    return mixing.mix(table(spark, folder, "documents"), key=["doc_id"])
+    return mixing.mix(table(spark, folder, "documents"), key=["doc_id"], copy="copy")
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ All work is DataFrame expressions; no row is sampled and no source is
 gathered in one task. Defined cases: a null source is a source of its own; a
 null or empty text counts as one character; repeated rows are
 drawn alike; a source without a target weight is neither repeated nor thinned
-on average (rate 1); an empty table gives an empty result. Column names that
-begin with ``mixed_`` are reserved.
+on average (rate 1); an empty table gives an empty result; a document repeated
+at a high rate gets the sum of several draws with smaller means.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from koinonia.llm.common import written
+from koinonia.llm.common import free_name, written
 
 # Up to this many sources their rates go to every task; beyond it Spark picks the join.
 FEW_SOURCES = 10_000
+# The largest mean of one draw.
+MEAN_OF_A_DRAW = 64
 
 
 def uniform(*keys: Column, seed: int) -> Column:
@@ -66,15 +68,23 @@ def rates(docs: DataFrame, source: str = "source", text: str = "text", weights:
 
 
 def mix(docs: DataFrame, key: list[str], source: str = "source", text: str = "text", weights: dict[str, float] | None = None,
-        smoothing: float = 0.7, seed: int = 17, copy: str = "copy") -> DataFrame:
-    """Repeat every document by its Poisson count, number the copies from 1 and shuffle them all."""
-    steps = written(rates(docs, source, text, weights, smoothing).select("mixed_source", poisson_steps(F.col("rate")).alias("mixed_steps")), "mixing-rates")
-    if steps.count() <= FEW_SOURCES:
-        steps = F.broadcast(steps)
-    draw = uniform(*[F.col(k) for k in key], seed=seed)
-    times = F.size(F.filter("mixed_steps", lambda step: step < draw))
-    drawn = docs.join(steps, F.col(source).eqNullSafe(F.col("mixed_source")), "left").withColumn("mixed_times", times)
-    copies = drawn.where("mixed_times > 0").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("mixed_times"))))
-    place = F.xxhash64(F.lit(seed + 1), *[F.col(k) for k in key], F.col(copy))
-    spread = copies.withColumn("mixed_place", place).repartition("mixed_place").sortWithinPartitions("mixed_place")
-    return spread.drop("mixed_source", "mixed_steps", "mixed_times", "mixed_place")
+        smoothing: float = 0.7, seed: int = 17, copy: str | None = None) -> DataFrame:
+    """Repeat every document by its Poisson count and shuffle all copies.
+
+    ``copy`` names a further column for the number of each copy, from 1.
+    """
+    if copy in docs.columns:
+        raise ValueError(f"the documents have a column {copy} already")
+    draws = F.greatest(F.ceil(F.col("rate") / MEAN_OF_A_DRAW), F.lit(1)).cast("int")
+    plan = F.struct(F.col("mixed_source").alias("source"), draws.alias("draws"), poisson_steps(F.col("rate") / draws).alias("steps"))
+    name, number, place = (free_name(docs, wish) for wish in ("mixed_plan", "mixed_copy", "mixed_place"))
+    plans = written(rates(docs, source, text, weights, smoothing).select(plan.alias(name)), "mixing-rates")
+    if plans.count() <= FEW_SOURCES:
+        plans = F.broadcast(plans)
+    keys = [F.col(k) for k in key]
+    drawn = lambda i: F.size(F.filter(F.col(name)["steps"], lambda step: step < uniform(*keys, i, seed=seed)))
+    times = F.aggregate(F.sequence(F.lit(1), F.col(name)["draws"]), F.lit(0), lambda total, i: total + drawn(i))
+    planned = docs.join(plans, F.col(source).eqNullSafe(F.col(name)["source"]), "left").withColumn(number, times).where(F.col(number) > 0)
+    copies = planned.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(number))))
+    spread = copies.withColumn(place, F.xxhash64(F.lit(seed + 1), *keys, F.col(number))).repartition(place).sortWithinPartitions(place)
+    return spread.select(*docs.columns, *([F.col(number).alias(copy)] if copy else []))

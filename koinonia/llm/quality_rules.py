@@ -11,7 +11,7 @@ driver are the counts of vote patterns, at most 2 to the number of rules.
 
 Defined cases: a null or blank text has no words and fails the base rule;
 repeated rows are judged alike; columns of the input are kept, and measures
-are held in one struct column so that names cannot clash; an empty table
+are held in one struct column under a name that is free; an empty table
 gives an empty result.
 """
 
@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from koinonia.llm.common import let, words
+from koinonia.llm.common import free_name, let, words, written
 
 # Words in a window, a power of two.
 WINDOW = 8
@@ -118,8 +118,8 @@ def base_failed(m: dict[str, Column]) -> Column:
 def votes(m: dict[str, Column]) -> dict[str, Column]:
     """For each rule, whether it votes."""
     n, chars = m["n_words"], m["word_chars"]
-    # Long texts use a word more often, so only shorter ones can be told by it.
-    monotone = (n < 1000) & (3 * m["n_distinct_words"] <= n)
+    # Different words grow faster than the square root of a text's length, unless they come from a short list.
+    monotone = (3 * m["n_distinct_words"] <= n) & (m["n_distinct_words"] * m["n_distinct_words"] <= 16 * n)
     return {
         "symbols": 20 * m["n_symbols"] > chars,
         "marks": 10 * m["n_marks"] > chars,
@@ -172,8 +172,8 @@ def measured(docs: DataFrame, text: str = "text", into: str = "measures") -> Dat
     return docs.withColumn(into, measures(F.col(text)))
 
 
-def judged(frame: DataFrame, column: str = "measures") -> DataFrame:
-    """Replace the measures by ``judgement``: every measure, base_failed, probability and kept.
+def judged(frame: DataFrame, column: str = "measures", into: str = "judgement") -> DataFrame:
+    """Replace the measures by a struct ``into``: every measure, base_failed, probability and kept.
 
     The rules' accuracies are learned from all rows of the frame.
     """
@@ -182,9 +182,12 @@ def judged(frame: DataFrame, column: str = "measures") -> DataFrame:
     chance = probability(fit(frame.select(*[v.alias(n) for n, v in cast.items()])), cast)
     fields = [*[c.alias(n) for n, c in m.items()], base_failed(m).alias("base_failed"), chance.alias("probability"),
               (~base_failed(m) & (chance >= KEEP_FROM)).alias("kept")]
-    return frame.withColumn(column, F.struct(*fields)).withColumnRenamed(column, "judgement")
+    return frame.withColumn(column, F.struct(*fields)).withColumnRenamed(column, into)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents judged good, with their own columns only."""
-    return judged(measured(docs, text)).where(F.col("judgement.kept")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    name = free_name(docs, "judgement")
+    # Measured once, both to learn the rules' accuracies and to judge.
+    frame = written(measured(docs, text, name), "quality-measures")
+    return judged(frame, name, name).where(F.col(name)["kept"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from koinonia.llm.common import SPACES, written
+from koinonia.llm.common import SPACES, free_name, written
 from koinonia.llm.word_hashes import mixed, runs, words
 
 # Words in the shortest passage that counts, and words by which suffixes are found.
@@ -251,8 +251,9 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without passages that an earlier document has too; texts left empty go."""
-    later = repeated_passages(docs, key, text).where(F.size("later") > 0).select(F.col("id").alias("cut_id"), F.col("later").alias("cut_spans"))
-    joined = docs.join(later, F.col(key) == F.col("cut_id"), "left")
-    whole = joined.where("cut_id is null").select(*docs.columns)
-    cut = joined.where("cut_id is not null").withColumn(text, _without(F.col(text), F.col("cut_spans"))).where(F.btrim(F.col(text), F.lit(SPACES)) != "")
+    name = free_name(docs, "cut")
+    later = repeated_passages(docs, key, text).where(F.size("later") > 0).select(F.struct("id", "later").alias(name))
+    joined = docs.join(later, F.col(key) == F.col(name)["id"], "left")
+    whole = joined.where(F.col(name).isNull()).select(*docs.columns)
+    cut = joined.where(F.col(name).isNotNull()).withColumn(text, _without(F.col(text), F.col(name)["later"])).where(F.btrim(F.col(text), F.lit(SPACES)) != "")
     return whole.unionByName(cut.select(*docs.columns))

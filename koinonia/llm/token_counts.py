@@ -4,8 +4,9 @@ An Aho-Corasick automaton finds every vocabulary piece in a word, and dynamic
 programming keeps, for each place, the best score so far and the number of
 pieces on the way there. Ties and unknown characters follow the tokenizer:
 of equal scores the way whose last piece starts first wins, a character
-without a piece of its own costs ten more than the worst piece, and unknown
-characters in a row are one token.
+without a piece of its own costs ten more than the worst piece. Unknown
+characters in a row are one token, or as many as their UTF-8 bytes if the
+vocabulary has a piece for every byte.
 
 Spaces are part of the pieces, which start with them, so a text falls into
 words that can be counted by themselves, and a process counts a word once.
@@ -33,33 +34,34 @@ UNKNOWN_PENALTY = 10.0
 REMEMBERED = 300_000
 
 
-def read_pieces(path: str) -> dict[str, float]:
-    """Pieces of a SentencePiece file with unigram scores.
+def read_pieces(path: str) -> tuple[dict[str, float], bool]:
+    """Pieces of a SentencePiece file with unigram scores, and whether it falls back to bytes.
 
     The file ranks its pieces. Zipf's law turns ranks into log probabilities,
     in sixteenths so that sums are exact.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return {model.id_to_piece(i): -round(16 * math.log(rank + 2)) / 16 for rank, i in enumerate(plain)}
+    pieces = {model.id_to_piece(i): -round(16 * math.log(rank + 2)) / 16 for rank, i in enumerate(plain)}
+    return pieces, any(model.is_byte(i) for i in range(model.get_piece_size()))
 
 
 class Counter:
     """Counts tokens in one process."""
 
-    def __init__(self, pieces: dict[str, float]):
+    def __init__(self, pieces: dict[str, float], bytewise: bool = False):
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces may have spaces only at their start")
-        self.pieces = pieces
+        self.pieces, self.bytewise = pieces, bytewise
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self.known: dict[str, tuple[int, float]] = {}
         self.automaton = None
 
-    def __getstate__(self) -> dict[str, float]:
-        return self.pieces
+    def __getstate__(self) -> tuple[dict[str, float], bool]:
+        return self.pieces, self.bytewise
 
-    def __setstate__(self, pieces: dict[str, float]) -> None:
-        self.__init__(pieces)
+    def __setstate__(self, state: tuple[dict[str, float], bool]) -> None:
+        self.__init__(*state)
 
     def word(self, word: str) -> tuple[int, float]:
         """Number of tokens and score of the best way through a word."""
@@ -82,7 +84,8 @@ class Counter:
                     best, count, odd = score, counts[place + 1 - size] + 1, False
                 end, found = next(matches, (len(word), None))
             if not single and scores[place] + self.unknown > best:
-                best, count, odd = scores[place] + self.unknown, counts[place] + (not strange[place]), True
+                tokens = len(word[place].encode()) if self.bytewise else not strange[place]
+                best, count, odd = scores[place] + self.unknown, counts[place] + tokens, True
             scores.append(best)
             counts.append(count)
             strange.append(odd)
@@ -104,7 +107,7 @@ class Counter:
 
 def load(spark: SparkSession, folder: str | None = None, file: str = PIECES_FILE):
     """Share the vocabulary, about a megabyte, with all executors; TOKENIZER_DIR names its folder by default."""
-    return spark.sparkContext.broadcast(Counter(read_pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))))
+    return spark.sparkContext.broadcast(Counter(*read_pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))))
 
 
 def count(text: Column, counter) -> Column:

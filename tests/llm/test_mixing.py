@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from koinonia.llm import mixing
@@ -29,6 +30,12 @@ def test_sources_reach_their_weights(spark):
     assert mixed.exceptAll(again).count() == again.exceptAll(mixed).count() == 0
 
 
+def test_a_tiny_source_with_a_large_weight(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x" * 20).alias("text"), F.when(F.col("id") < 4, "tiny").otherwise("large").alias("source"))
+    counts = [r["count"] for r in mixing.mix(docs, ["doc_id"], weights={"tiny": 1, "large": 1}).where("source = 'tiny'").groupBy("doc_id").count().collect()]
+    assert len(counts) == 4 and all(abs(count - 500) < 6 * math.sqrt(500) for count in counts)
+
+
 def test_copies_are_spread(spark, documents):
     docs = documents([(i, "text", "small") for i in range(50)] + [(i, "text" * 50, "large") for i in range(100, 1100)])
     ids = [r["doc_id"] for r in mixing.mix(docs, ["doc_id"], smoothing=0.0).collect()]
@@ -39,8 +46,13 @@ def test_copies_are_spread(spark, documents):
 
 def test_odd_rows(spark, documents):
     docs = documents([(1, None, None), (2, "", "s"), (3, "abc", "s"), (3, "abc", "s"), (None, "x", "t")]).withColumn("rate", F.lit("mine"))
-    mixed = mixing.mix(docs, ["doc_id"], weights={"s": 1.0})
-    assert mixed.columns == [*docs.columns, "copy"]
+    mixed = mixing.mix(docs.withColumn("mixed_copy", F.lit("mine")), ["doc_id"], weights={"s": 1.0}, copy="copy")
+    assert mixed.columns == [*docs.columns, "mixed_copy", "copy"]
+    assert mixed.where("mixed_copy != 'mine'").count() == 0
+    own = docs.withColumn("copy", F.lit("mine"))
+    assert mixing.mix(own, ["doc_id"], weights={"s": 1.0}).where("copy = 'mine'").count() == mixed.count()
+    with pytest.raises(ValueError):
+        mixing.mix(own, ["doc_id"], copy="copy")
     counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts.get(3, 0) % 2 == 0
     assert mixing.mix(docs.limit(0), ["doc_id"]).count() == 0

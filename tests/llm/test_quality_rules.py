@@ -64,7 +64,17 @@ def test_rules_that_agree_are_trusted_more(spark):
     assert accuracy["symbols"] > 0.95 > accuracy["lines"]
 
 
+def test_words_from_a_short_list_are_bad_at_every_length(spark, documents):
+    r = random.Random(3)
+    some = [prose(r, 1)[:-1] + str(i) for i in range(40)]
+    soup = [(n, " ".join(r.choice(some) for _ in range(n))) for n in (200, 999, 1000, 1001, 20_000)]
+    good = [(100_000 + i, prose(r, 80 + 40 * i)) for i in range(100)]
+    assert {row["doc_id"] for row in quality_rules.keep_good(documents(soup + good)).collect()} == {i for i, _ in good}
+
+
 def test_empty_table_and_clashing_names(spark, documents):
-    docs = documents([(1, prose(random.Random(1)))]).withColumn("n_words", F.lit("mine"))
-    assert quality_rules.keep_good(docs).first()["n_words"] == "mine"
+    docs = documents([(1, prose(random.Random(1)))])
+    for name in ("n_words", "measures", "judgement"):
+        docs = docs.withColumn(name, F.lit("mine"))
+    assert quality_rules.keep_good(docs).first()[-3:] == ("mine", "mine", "mine")
     assert quality_rules.keep_good(docs.limit(0)).count() == 0

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from koinonia.llm import repeated_passages as rp
 
 
@@ -60,8 +62,8 @@ def test_common_openings_are_compared_with_all_documents(spark, documents, monke
 def test_cut_repeats_leaves_each_passage_once(spark, documents):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, f"A start.\n{passage}\nan end é"), (2, f"other  words {passage} here"), (3, passage), (4, None), (5, "short"), (6, "")]
-    kept = rp.cut_repeats(documents(rows))
-    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    kept = rp.cut_repeats(documents(rows).withColumn("cut", F.lit("mine")))
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars", "cut"]
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 2: "other  words here", 4: None, 5: "short", 6: ""}
 
 
