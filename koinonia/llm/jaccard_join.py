@@ -7,7 +7,9 @@ without comparing all pairs:
 2. Similar sets differ in few shingles. The range of hashes is cut into more
    parts than that number, so at least one part holds exactly the same
    shingles in both sets. Every set deals out one hash for each of its parts,
-   and sets that share one fall into the same candidate group.
+   and sets that share one fall into the same candidate group. Shingles that
+   very many documents have are left out of the parts, as they would chain
+   unrelated documents together.
 3. Groups are cut into bands of set sizes, since similar sets have similar
    sizes, and large bands into tiles of two blocks each. In a tile, bit counts
    of hashed bitmaps bound every overlap from above; pairs that may still
@@ -41,6 +43,12 @@ from koinonia.llm.word_hashes import mixed, runs, words
 BLOCK_SHINGLES = 1_000_000
 # Standard deviations between the expected number of empty parts and the largest allowed one.
 MARGIN = 5
+# Documents drawn to learn which shingles are common: those in ``OFTEN`` or more of them, at most ``MOST_COMMON``.
+DRAWN = 20_000
+OFTEN = 4
+MOST_COMMON = 500_000
+# The share of its shingles that a set can lose as common ones without being dealt out whole.
+LOST = 0.4
 # Up to this many candidates their ids go to every task; beyond it Spark picks the join.
 FEW_CANDIDATES = 500_000
 
@@ -81,7 +89,7 @@ def _parts(band: int, percent: int) -> tuple[int, int]:
     so the number of empty parts of the smallest set has a known mean and
     variance; there are so many parts that it stays ``MARGIN`` deviations below the limit.
     """
-    smallest = max(1, math.ceil(math.exp(band_width(percent) * band)))
+    smallest = max(1, math.ceil(math.exp(band_width(percent) * band))) * (1 - LOST)
     largest = sum(math.floor(math.exp(band_width(percent) * (band + i))) + 1 for i in (1, 2))
     differ = (100 - percent) * largest // (100 + percent)
     parts = differ + 1
@@ -94,21 +102,44 @@ def _parts(band: int, percent: int) -> tuple[int, int]:
     return parts, parts - differ - 1
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash for every part of a set, as one of its own size band and as one of the band above."""
+def part_hashes(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """A hash for every part of a set, as one of its own size band and as one of the band above.
+
+    Parts are made of the shingles that are not common. Only a set with too
+    little else also deals out parts of all its shingles.
+    """
     band, keys = math.floor(math.log(len(shingles)) / band_width(percent)), []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(0x5BD1E995)))])
+    at = np.searchsorted(common, shingles)
+    rare = shingles[common[np.minimum(at, len(common) - 1)] != shingles] if len(common) else shingles
     for first in (band - 1, band):
         parts, spare = _parts(first, percent)
-        edges = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
-        edges = np.concatenate([[0], edges, [len(shingles)]])
-        own = mixed((sums[edges[1:]] - sums[edges[:-1]]) ^ (np.arange(parts, dtype=np.uint64) + np.uint64((first + 2) << 32)))
-        full = edges[1:] > edges[:-1]
-        keys.append(own[full] if parts - full.sum() <= spare else own)
+        for kind, some in enumerate([rare, shingles] if len(common) else [shingles], 1 - min(len(common), 1)):
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(some ^ np.uint64(0x5BD1E995)))])
+            edges = np.searchsorted(some, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
+            edges = np.concatenate([[0], edges, [len(some)]])
+            own = mixed((sums[edges[1:]] - sums[edges[:-1]]) ^ (np.arange(parts, dtype=np.uint64) + np.uint64((2 * first + 4 + kind) << 32)))
+            full = edges[1:] > edges[:-1]
+            enough = parts - full.sum() <= spare
+            keys.append(own[full] if enough or not kind else own)
+            if enough:
+                break
     return np.concatenate(keys)
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
+def common_shingles(texts: DataFrame, count: int, length: int) -> np.ndarray:
+    """Shingles that many documents have, learned from about ``DRAWN`` of them; they only steer where sets meet."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in shingle_sets(batch.column(0), length):
+                yield pa.record_batch([pa.array(own.view(np.int64))], ["shingle"])
+
+    drawn = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // DRAWN))) == 0).select("text").mapInArrow(single, "shingle bigint")
+    often = drawn.groupBy("shingle").count().where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
+    return np.sort(often.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common) -> Iterator[pa.RecordBatch]:
     """The part hashes of every set; each set once for a task."""
     seen: set[int] = set()
     for batch in batches:
@@ -116,7 +147,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iter
         new = {own: s for own, s in zip(_summary(rows)[1][:, 0].tolist(), rows) if own not in seen}
         seen.update(new)
         if new:
-            keys = [part_hashes(s, percent) for s in new.values()]
+            keys = [part_hashes(s, percent, common.value) for s in new.values()]
             sets = np.repeat(np.fromiter(new, np.int64), [len(k) for k in keys])
             yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(sets)], ["part", "set"])
 
@@ -187,7 +218,8 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     sizes = written(texts.mapInArrow(functools.partial(_sized, length=length), "id bigint, size bigint, set bigint, check bigint"), "shingle-sets")
     classes = sizes.where("size > 0").groupBy("set", "check", "size").agg(F.min("id").alias("first"))
 
-    dealt = texts.select("text").mapInArrow(functools.partial(_dealt, length=length, percent=percent), "part bigint, set bigint")
+    common = spark.sparkContext.broadcast(common_shingles(texts, sizes.count(), length))
+    dealt = texts.select("text").mapInArrow(functools.partial(_dealt, length=length, percent=percent, common=common), "part bigint, set bigint")
     least = F.min("set").over(Window.partitionBy("part"))
     shared = dealt.select("set", least.alias("other")).where("set != other").distinct()
     groups = components(shared, "set", "other").select(F.col("node").alias("set"), F.col("component").alias("candidates"))
