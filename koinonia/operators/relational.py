@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,19 +52,16 @@ def previous_period(counts: DataFrame, year: str, period: str, value: str, previ
     """Each (year, period) row with the value of its predecessor.
 
     The predecessor of period p > 1 is p - 1 of the same year; of period 1 it
-    is the highest period observed in the previous year. Both cases become one
-    computed key, so the lookup is a single left equi-join; a missing
-    predecessor gives NULL (it never skips to an earlier period).
+    is the highest period observed in the previous year. In the order of
+    periods both are the row before, if it is the right one; a missing
+    predecessor gives NULL (it never skips to an earlier period). ``counts``
+    holds one row for each period of the calendar, so one window over all of
+    it stays small, and its source is read once.
     """
-    last = counts.groupBy(year).agg(F.max(period).alias("_last")).select(
-        (F.col(year) + 1).alias(year), "_last")
-    keyed = counts.join(last, year, "left").select(
-        *counts.columns,
-        F.when(F.col(period) > 1, F.col(year)).otherwise(F.col(year) - 1).alias("_py"),
-        F.when(F.col(period) > 1, F.col(period) - 1).otherwise(F.col("_last")).alias("_pp"),
-    )
-    prev = counts.select(F.col(year).alias("_py"), F.col(period).alias("_pp"), F.col(value).alias(previous))
-    return keyed.join(prev, ["_py", "_pp"], "left").select(*counts.columns, previous)
+    order = Window.orderBy(year, period)
+    last_year, last_period = F.lag(year).over(order), F.lag(period).over(order)
+    follows = ((last_year == F.col(year)) & (last_period == F.col(period) - 1)) | ((last_year == F.col(year) - 1) & (F.col(period) == 1))
+    return counts.withColumn(previous, F.when(follows, F.lag(value).over(order)))
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:

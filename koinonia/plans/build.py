@@ -61,13 +61,18 @@ def cg_attendance_rows(star: Star) -> DataFrame:
 
 
 def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dict[str, DataFrame],
-                      max_orphans: int = 0) -> list[str]:
+                      max_orphans: int = 0, waiting: dict[str, DataFrame] | None = None) -> list[str]:
     """Problems found in a written snapshot; empty when it may be published.
 
+    ``waiting`` holds rows of facts that are kept back until their person is known.
     All checks run as one small Spark job each and return a single number.
     """
     raw = star.raw
     problems = []
+
+    def held(table: str) -> list[DataFrame]:
+        return [waiting[table]] if waiting and table in waiting else []
+
     orphans = [
         ("attendance date_key", written["fact_cg_attendance"], "date_key", written["dim_date"], "date_key", False),
         ("attendance member_key", written["fact_cg_attendance"], "member_key", written["dim_member"], "member_key",
@@ -91,18 +96,18 @@ def validate_snapshot(star: Star, written: dict[str, DataFrame], quarantine: dic
 
     checks += [
         balance("reconciliation: attendance", cg_attendance_rows(star), written["fact_cg_attendance"],
-                quarantine["fact_cg_attendance"]),
+                quarantine["fact_cg_attendance"], *held("fact_cg_attendance")),
         balance("layer: persons", raw("persons"), written["dim_member"]),
         balance("layer: cell groups", raw("small_groups").where(F.col("grp_type_key") == config.CELL_GROUP_TYPE),
                 written["dim_cell_group"]),
         balance("layer: meetings", facts.cg_meetings(raw("meetings"), raw("small_groups")), written["fact_cg_submission"],
                 quarantine["fact_cg_submission"]),
         balance("layer: check-ins", raw("checkins").join(raw("services"), F.col("ca_ce_key") == F.col("ce_id"), "left_semi"),
-                written["fact_celebration_attendance"]),
-        balance("layer: decisions", raw("decision_forms"), written["fact_decisions"], quarantine["fact_decisions"]),
+                written["fact_celebration_attendance"], *held("fact_celebration_attendance")),
+        balance("layer: decisions", raw("decision_forms"), written["fact_decisions"], quarantine["fact_decisions"], *held("fact_decisions")),
         balance("layer: enrolments", raw("course_enrolments"), written["fact_discipleship"],
-                quarantine["fact_discipleship"]),
-        balance("layer: shifts", raw("shifts"), written["fact_serving"], quarantine["fact_serving"]),
+                quarantine["fact_discipleship"], *held("fact_discipleship")),
+        balance("layer: shifts", raw("shifts"), written["fact_serving"], quarantine["fact_serving"], *held("fact_serving")),
     ]
     result = functools.reduce(lambda a, b: a.unionByName(b), checks).where(F.col("excess") > 0)
     for row in result.collect():

@@ -7,6 +7,10 @@ is in place:
     <root>/<table>/v=<n>-<attempt>/...   data of version n, written by one attempt
     <root>/_commits/<n>                  marker: version n is complete, held by <attempt>
 
+A fact may instead be kept by month. Its marker then lists the folders of each
+month, and a version refers to the folders of earlier ones wherever nothing
+changed, so that a small change writes little.
+
 Readers take the highest committed version and the attempt its marker names.
 A stopped or failed run leaves the previous snapshot readable; its own folders
 are never read and never removed by later runs (each attempt writes new
@@ -22,6 +26,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -156,8 +162,27 @@ def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_version(spark: SparkSession, root: str, table: str, version: int, schema=None) -> DataFrame:
     """One table of a committed version."""
-    attempt = commit_info(spark, root, version)["attempt"]
-    return read_path(spark, version_path(root, table, version, attempt), schema)
+    info = commit_info(spark, root, version)
+    if table in info.get("months", {}):
+        return read_months(spark, root, info["months"][table])
+    return read_path(spark, version_path(root, table, version, info["attempt"]), schema)
+
+
+def write_months(df: DataFrame, root: str, table: str, version: int, attempt: str, day: str = "date_key") -> dict[str, list[str]]:
+    """Write rows in one folder for each month of their date key; returns the folders, relative to ``root``."""
+    path = version_path(root, table, version, attempt)
+    # Spark splits a month that holds too much for one task.
+    spread = df.withColumn("month", (F.col(day) / 100).cast("int")).hint("rebalance", F.col("month")).sortWithinPartitions("month", day)
+    spread.write.mode("errorifexists").partitionBy("month").parquet(path)
+    folders = [name for name in list_names(df.sparkSession, path) if name.startswith("month=")]
+    return {name.partition("=")[2]: [f"{path[len(root) + 1:]}/{name}"] for name in folders}
+
+
+def read_months(spark: SparkSession, root: str, kept: dict, months=None) -> DataFrame:
+    """The rows of a fact kept by month, given as its schema and folders; of all months or some."""
+    schema = StructType.fromJson(kept["schema"])
+    paths = [f"{root}/{path}" for month, folders in kept["folders"].items() if months is None or month in months for path in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:

@@ -186,7 +186,7 @@ def test_load_since_mark_stores_the_mark_with_the_fact(spark):
     first = landing(spark, meeting_attendance=[at(1, "2024-01-02T00:00:00+08:00"), at(2, None)], **base)
     got = incremental.load_attendance_since_mark(Star(first), root)
     assert sorted(r.member_key for r in got.collect()) == [1, 2]
-    assert storage.commit_info(spark, root, 1)["mark"] == "2024-01-01T16:00:00+00:00"
+    assert storage.commit_info(spark, root, 1)["mark"] == "2024-01-01T16:00:00.000000+00:00"
     # meeting 1 resent with one more row, meeting 2 first synced: both replaced or added
     second = landing(spark, meeting_attendance=[at(1, "2024-01-02T00:00:00+08:00"), at(2, None),
                                                 at(3, "2024-01-03T00:00:00+08:00"),
@@ -196,3 +196,9 @@ def test_load_since_mark_stores_the_mark_with_the_fact(spark):
     # nothing newer than the stored mark: the fact and the mark stay
     again = incremental.load_attendance_since_mark(Star(second), root)
     assert again.count() == 4 and storage.latest_version(spark, root) == 2
+    # every row of meeting 1 resent as invalid: the meeting leaves the fact, and the mark rises
+    bad = [attendance(1, i, status="?", att_job_date="2024-02-01T00:00:00Z") for i in (1, 2, 3)]
+    third = landing(spark, meeting_attendance=[*bad, at(6, "2024-01-09T00:00:00+08:00")], **base)
+    got = incremental.load_attendance_since_mark(Star(third), root)
+    assert [(r.event_key, r.member_key) for r in got.collect()] == [(2, 6)]
+    assert storage.commit_info(spark, root, 3)["mark"] == "2024-02-01T00:00:00.000000+00:00"
