@@ -254,6 +254,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     name = free_name(docs, "cut")
     later = repeated_passages(docs, key, text).where(F.size("later") > 0).select(F.struct("id", "later").alias(name))
     joined = docs.join(later, F.col(key) == F.col(name)["id"], "left")
-    whole = joined.where(F.col(name).isNull()).select(*docs.columns)
-    cut = joined.where(F.col(name).isNotNull()).withColumn(text, _without(F.col(text), F.col(name)["later"])).where(F.btrim(F.col(text), F.lit(SPACES)) != "")
-    return whole.unionByName(cut.select(*docs.columns))
+    # Only texts with spans to cut travel to Python.
+    has = F.col(name).isNotNull()
+    cut = joined.withColumn(text, F.when(has, _without(F.when(has, F.col(text)), F.col(name)["later"])).otherwise(F.col(text)))
+    return cut.where(~has | (F.btrim(F.col(text), F.lit(SPACES)) != "")).select(*docs.columns)
