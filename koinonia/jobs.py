@@ -17,7 +17,7 @@ from koinonia.plans import build, dashboards, dimensions, incremental, quality
 from koinonia.plans.reports import cell_groups as cg
 from koinonia.plans.reports import celebration as ce
 from koinonia.plans.reports import evangelism as ev
-from koinonia.plans.reports import journeys
+from koinonia.plans.reports import journeys, outlook
 from koinonia.plans.reports import membership as mb
 from koinonia.plans.reports import pastoral as pa
 from koinonia.plans.reports import serving as sv
@@ -339,3 +339,18 @@ def group_multiplication(spark: SparkSession, root: str) -> DataFrame:
 def lapse_risk(spark: SparkSession, root: str) -> DataFrame:
     session.tune(spark)
     return journeys.lapse_risk(Star.from_folder(spark, root, as_of=journeys.LAPSE_AS_OF))
+
+
+def activity_by_past_congregation(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.activity_by_past_congregation(star_of(spark, root))
+
+
+def people_reached(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the daily summaries, then answers every period from them."""
+    path = session.new_run_dir(session.tune(spark), "people-reached") + "/daily"
+    outlook.daily_reach(star_of(spark, root)).write.parquet(path)
+    return outlook.people_reached(spark.read.parquet(path))
+
+
+def service_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.service_growth_forecast(star_of(spark, root))

@@ -68,7 +68,12 @@ def fact_cg_attendance_checked(attendance: DataFrame, meetings: DataFrame,
     into a broadcast when the meeting side proves small, and splits a meeting
     that holds a large share of the rows).
     """
-    mt = cg_meetings(meetings, small_groups).select("event_id", "cg_key", "event_date", "meeting_reject")
+    return attendance_of_meetings(attendance, cg_meetings(meetings, small_groups))
+
+
+def attendance_of_meetings(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Attendance rows of meetings that are already checked, as ``cg_meetings`` gives them."""
+    mt = meetings.select("event_id", "cg_key", "event_date", "meeting_reject")
     a = attendance.select("att_event_key", "att_user_key", "att_user_role", "att_status")
     j = a.join(mt, a.att_event_key == mt.event_id, "inner")
     status = F.col("att_status")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -70,6 +71,25 @@ def congregation_history(star: Star) -> DataFrame:
     return periods.select("member_key", "congregation_key", "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"))
 
 
+def activity_by_past_congregation(star: Star) -> DataFrame:
+    """Monthly acts of five kinds under the congregation that each person belonged to on the day.
+
+    Acts are counted per person and day before they meet the person's
+    periods, so a very active person brings few rows to the join.
+    """
+    acts = {"cg_visits": star.att.where("attended = 1"), "checkins": star.celebration, "shifts": star.serving,
+            "decisions": star.decisions, "enrolments": star.discipleship}
+    stacked = functools.reduce(DataFrame.unionByName, [
+        rows.where(F.col("member_key").isNotNull()).select("member_key", "event_date", F.lit(kind).alias("kind")) for kind, rows in acts.items()])
+    daily = stacked.groupBy("member_key", "event_date").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in acts])
+    periods = congregation_history(star).withColumnRenamed("member_key", "person_key")
+    held = (F.col("member_key") == F.col("person_key")) & (F.col("event_date") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("event_date") <= F.col("valid_to")))
+    return daily.join(periods, held, "left").groupBy(
+        X.congregation_label("congregation_key").alias("congregation_label"), F.year("event_date").alias("year"), F.month("event_date").alias("month")).agg(
+        *[F.sum(kind).alias(kind) for kind in acts])
+
+
 def group_multiplication(star: Star, min_moved: int = 3) -> DataFrame:
     """Pairs of an old and a new cell group where ``min_moved`` or more people moved over in the new one's first year."""
     groups = cell_groups(star.raw("small_groups")).select("grp_id", "grp_name")

@@ -12,15 +12,21 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from koinonia import config
 from koinonia.functions import expressions as X
+from koinonia.operators.relational import latest_per_key
 from koinonia.plans import facts
 from koinonia.plans.reports.celebration import checkins_by_kind_from
 from koinonia.sources import storage
 from koinonia.sources.landing import SCHEMAS
 
 
+# What the attendance stream keeps of a meeting.
+PLACED = StructType().add("event_id", "long").add("cg_key", "long").add("event_date", "date").add("meeting_reject", "string")
+
+
 def _stream(spark: SparkSession, table: str, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
@@ -81,12 +87,12 @@ def start_attendance_load(spark: SparkSession, source_dir: str, tables: Callable
     """Start streaming synced attendance into the attendance fact; returns the StreamingQuery.
 
     ``tables`` is called for every micro-batch and gives the present
-    ``meetings`` and ``small_groups``. Rows of cell-group meetings are added
-    to the fact, or with their reason to its quarantine. Rows whose meeting,
-    or whose meeting's group, has not been delivered yet wait and are tried
-    again with every later batch. Deliveries only add rows, so a touched
-    meeting always holds the fact rows of everything delivered for it, and no
-    batch reads earlier deliveries or rewrites the fact.
+    ``meetings`` and ``small_groups``. A batch stores its rows as delivered,
+    and beside them the present group and date of every meeting it touches.
+    Readers join all rows of a meeting with its newest record, so a meeting
+    that was moved has one date, and no batch reads or rewrites earlier rows.
+    Meetings that have not been delivered yet, or whose group has not, are
+    looked up again with every later batch.
     """
     stream = _stream(spark, "meeting_attendance", source_dir, max_files_per_trigger)
 
@@ -94,16 +100,20 @@ def start_attendance_load(spark: SparkSession, source_dir: str, tables: Callable
         if _published(batch, batch_id, state_root, checkpoint_dir):
             return
         last, now = storage.latest_version(spark, state_root), tables()
-        rows = batch if last is None else batch.unionByName(storage.read_version(spark, state_root, "waiting", last, batch.schema))
+        events = batch.select(F.col("att_event_key").alias("event_id"))
+        if last is not None:
+            events = events.union(storage.read_version(spark, state_root, "waiting", last, events.schema))
+        events = events.where("event_id is not null").distinct()
         groups = now["small_groups"].select("grp_id")
         known = now["meetings"].join(groups, F.col("event_group_key") == F.col("grp_id"), "left").where(
             F.col("grp_id").isNotNull() | F.col("event_group_key").isNull()).select("event_id")
-        checked = facts.fact_cg_attendance_checked(rows, now["meetings"], now["small_groups"])
+        # A meeting that is no cell group's has a record without group, which hides an older one.
+        placed = facts.cg_meetings(now["meetings"], now["small_groups"]).select(*PLACED.names)
         version, attempt = storage.next_version(spark, state_root), storage.new_attempt()
         storage.write_versions({
-            "fact_cg_attendance": checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS),
-            "quarantine/fact_cg_attendance": checked.where(F.col("reject_reason").isNotNull()),
-            "waiting": rows.join(known, F.col("att_event_key") == F.col("event_id"), "left_anti"),
+            "attendance": batch,
+            "meetings": events.join(known, "event_id", "left_semi").join(placed, "event_id", "left"),
+            "waiting": events.join(known, "event_id", "left_anti"),
         }, state_root, version, attempt, parallel=1)
         storage.commit(spark, state_root, version, attempt, checkpoint=checkpoint_dir, batch=batch_id)
 
@@ -112,8 +122,16 @@ def start_attendance_load(spark: SparkSession, source_dir: str, tables: Callable
     return writer.start()
 
 
-def read_attendance_fact(spark: SparkSession, state_root: str, table: str = "fact_cg_attendance") -> DataFrame:
-    """The attendance fact, or its quarantine, from all batches that were published."""
-    paths = [storage.version_path(state_root, table, v, storage.commit_info(spark, state_root, v)["attempt"])
-             for v in storage.committed_versions(spark, state_root)]
-    return spark.read.parquet(*paths)
+def read_attendance_fact(spark: SparkSession, state_root: str, rejected: bool = False) -> DataFrame:
+    """The attendance fact from all batches that were published, or the rows set aside with their reason."""
+    attempts = {v: storage.commit_info(spark, state_root, v)["attempt"] for v in storage.committed_versions(spark, state_root)}
+
+    def stored(table: str, schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(*[storage.version_path(state_root, table, v, a) for v, a in attempts.items()])
+
+    version = F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)-", 1).cast("int")
+    newest = latest_per_key(stored("meetings", PLACED).withColumn("version", version), "event_id", ["version"]).where("cg_key is not null")
+    checked = facts.attendance_of_meetings(stored("attendance", SCHEMAS["meeting_attendance"]), newest)
+    if rejected:
+        return checked.where(F.col("reject_reason").isNotNull())
+    return checked.where(F.col("reject_reason").isNull()).select(*facts.ATTENDANCE_COLUMNS)

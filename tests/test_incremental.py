@@ -48,7 +48,7 @@ def test_late_people_and_untouched_months(spark):
     # One meeting is resent: only its month is written. A service with a new name takes its check-ins along.
     found = run(third)
     assert found["fact_cg_attendance"] == (1, 2, 5)
-    assert found["fact_celebration_attendance"] == (0, 3, 3) or found["fact_celebration_attendance"] == (0, 0, 3)
+    assert found["fact_celebration_attendance"] == (0, 0, 3)
     assert folders("fact_cg_attendance") == {"202401": ["3"], "202402": ["1", "2"]}
 
     union = {table: [*first.get(table, []), *second.get(table, []), *third.get(table, [])] for table in {*first, *second}}

@@ -55,17 +55,20 @@ def test_attendance_stream_resumes_after_stop(spark, sf001):
     feeds.start_attendance_load(spark, source, lambda: landing, state, ckpt, max_files_per_trigger=1).awaitTermination()
     star = Star(landing)
     assert _rows(feeds.read_attendance_fact(spark, state)) == _rows(star.fact_cg_attendance)
-    quarantined = feeds.read_attendance_fact(spark, state, "quarantine/fact_cg_attendance")
+    quarantined = feeds.read_attendance_fact(spark, state, rejected=True)
     assert quarantined.count() == star.att_checked.where(F.col("reject_reason").isNotNull()).count()
 
 
 def test_attendance_waits_for_its_meeting_and_group(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     source, state, ckpt = f"{work}/source", f"{work}/state", f"{work}/checkpoint"
-    full = small_landing(spark, persons=[person(1), person(2)], small_groups=[group(1), group(2)],
-                         meetings=[meeting(1, 1, "2024-01-01T20:00:00+08:00"), meeting(2, 2, "2024-01-08T20:00:00+08:00")],
-                         meeting_attendance=[attendance(1, 1), attendance(2, 1), attendance(1, 2)])
-    early = full.replace(meetings=full["meetings"].where("event_id = 2"), small_groups=full["small_groups"].where("grp_id = 1"))
+    full = small_landing(spark, persons=[person(1), person(2)], small_groups=[group(1), group(2), group(3)],
+                         meetings=[meeting(1, 1, "2024-01-01T20:00:00+08:00"), meeting(2, 2, "2024-01-08T20:00:00+08:00"),
+                                   meeting(3, 3, "2024-01-09T20:00:00+08:00")],
+                         meeting_attendance=[attendance(1, 1), attendance(2, 1), attendance(3, 1), attendance(1, 2), attendance(3, 2)])
+    # Meeting 3 is moved to another day between the batches.
+    moved = F.when(F.col("event_id") == 3, "2024-02-20T20:00:00+08:00").otherwise(F.col("event_startdatetime"))
+    early = full.replace(meetings=full["meetings"].where("event_id > 1").withColumn("event_startdatetime", moved), small_groups=full["small_groups"].where("grp_id != 2"))
     for tables, user in ((early, 1), (full, 2)):
         full["meeting_attendance"].where(F.col("att_user_key") == user).write.mode("append").parquet(source)
         feeds.start_attendance_load(spark, source, lambda now=tables: now, state, ckpt).awaitTermination()
