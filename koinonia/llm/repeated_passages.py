@@ -1,17 +1,21 @@
 """Find and remove long passages that occur in several documents.
 
-Fingerprints of word windows: of all places where a suffix could start, only those
-are kept whose next ``GRAM`` words hash lowest within a stretch of text. The
-choice depends on the words alone, so two copies of a passage of ``LENGTH``
-words keep a suffix at the same place. Suffixes with equal first words are
-brought together with the hashes of all passages of ``LENGTH`` words around
-them, and equal ones are found by sorting. Matches of neighbouring suffixes
-join into whole passages.
-
-Only suffixes with a partner in another document carry passages. An opening
-found very often is split over several groups. Each group then gives the least
-and the greatest document of every passage, these are merged over all groups,
-and the groups are judged by the merged values, so the split changes no result.
+A sparse suffix array: of all places where a suffix could start, only those are
+kept whose next ``GRAM`` words hash lowest within a stretch of text. The choice
+depends on the words alone, so two copies of a passage of ``LENGTH`` words keep
+a suffix at the same place. The suffixes are sorted by their words. Neighbours in
+that order are compared to see how far they agree, which gives for every length
+the stretch of suffixes that share it; within a stretch, matches are extended to
+the left. Matches around neighbouring places of a text join into whole passages.
+
+Only suffixes with a partner in another document are sorted. An opening found
+very often is split over several groups. Each group then gives the least and the
+greatest document of every passage, these are merged over all groups, and the
+groups are judged by the merged values, so the split changes no result.
+
+Words are compared by running hashes of 32 bits a word. Two texts that part at
+some word can be taken to agree in that one word too, with a chance of one in
+four billion.
 
 Defined cases: null and short texts have no passages; rows that share an id
 count as one document, so repeats within it are left alone; the document with
@@ -64,28 +68,45 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["id", "place", "opening"])
 
 
-def passages(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Hashes of the ``SIDE`` + 1 passages around the opening at each place; 0 where the text is too short for one."""
-    grams = runs(hashes, GRAM)
-    count = max(0, len(grams) - SIDE)
-    # Three openings cover a passage.
-    whole = mixed(mixed(mixed(grams[:count]) + grams[GRAM : GRAM + count]) + grams[SIDE : SIDE + count])
-    at = places[:, None] + np.arange(-SIDE, 1)
-    return np.append(whole, np.uint64(0))[np.where((at >= 0) & (at < count), at, count)]
+def contexts(hashes: np.ndarray, places: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running hashes of the ``SIDE`` words before and after the opening at each place; 0 outside its text.
+
+    They start from the opening, as rows that share an id are also asked for places of one another.
+    """
+    sides, whole, opening = [], places + GRAM <= end, np.zeros(len(places), np.uint64)
+    for i in range(GRAM):
+        opening = mixed(opening + hashes[np.where(whole, places + i, 0)])
+    for start, step in ((places - 1, -1), (places + GRAM, 1)):
+        total, side = opening, np.zeros((len(places), SIDE), np.uint32)
+        for i in range(SIDE):
+            at = start + step * i
+            inside = whole & (at >= first) & (at < end)
+            total = mixed(total + hashes[np.where(inside, at, 0)])
+            side[:, i] = np.where(inside, np.maximum(total >> np.uint64(32), np.uint64(1)), 0)
+        sides.append(side)
+    return sides[0], sides[1]
+
+
+def _packed(side: np.ndarray) -> pa.Array:
+    ends = np.arange(len(side) + 1, dtype=np.int32) * (4 * SIDE)
+    return pa.Array.from_buffers(pa.binary(), len(side), [None, pa.py_buffer(ends), pa.py_buffer(side)])
+
+
+def _side(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint32).reshape(-1, SIDE)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every suffix with a partner, the passages around its opening."""
+    """Every suffix with a partner, with the words around its opening."""
     for batch in batches:
         ids, lists = batch.column("id").to_numpy(), batch.column("suffixes")
         for row, hashes, _, _, edges in words(batch.column("text")):
-            for i, (a, z) in enumerate(zip(edges, edges[1:]), row):
-                own = lists[i].values
-                data = passages(hashes[a:z], own.field("place").to_numpy().astype(np.int64))
-                ends = np.arange(len(own) + 1, dtype=np.int32) * (8 * (SIDE + 1))
-                binary = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
-                yield pa.record_batch([pa.array(np.full(len(own), ids[i])), own.field("place"), own.field("group"), own.field("common"), binary],
-                                      ["id", "place", "group", "common", "passages"])
+            own = lists.slice(row, len(edges) - 1)
+            counts, suffixes = pc.list_value_length(own).to_numpy(), own.flatten()
+            first, end = np.repeat(edges[:-1], counts), np.repeat(edges[1:], counts)
+            before, after = contexts(np.append(hashes, np.uint64(0)), first + suffixes.field("place").to_numpy(), first, end)
+            yield pa.record_batch([pa.array(np.repeat(ids[row : row + len(own)], counts)), *(suffixes.field(name) for name in ("place", "group", "common")),
+                                   _packed(before), _packed(after)], ["id", "place", "group", "common", "before", "after"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -105,62 +126,83 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def bounds(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every passage once, in order, with the least and the greatest document that has it."""
-    flat = keys.ravel()
-    order = np.argsort(flat, kind="stable")
-    order = order[np.searchsorted(flat[order], np.uint64(1)) :]
-    flat, owners = flat[order], np.repeat(ids, SIDE + 1)[order]
-    if not len(flat):
-        return flat, owners, owners
-    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-    return flat[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
+def lengths(side: np.ndarray) -> np.ndarray:
+    """A hash of the first 0, 1, ... ``SIDE`` words of a side; 0 where the text has fewer."""
+    wide = np.ones((len(side), SIDE + 1), np.uint64)
+    wide[:, 1:] = side
+    # The words up to the one before count once more, so that only the last can be mistaken.
+    wide[:, 2:] += side[:, :-1].astype(np.uint64) << np.uint64(32)
+    wide[:, 1:][side == 0] = 0
+    return wide
 
 
-def matches(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per suffix, bit sets of the passages that are in another document, and in an earlier one.
+def compared(groups: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per sorted suffix, bit sets of the passages that are in another document, and in an earlier one.
 
-    ``shared`` holds the passages of several documents in order, ``least`` the first document of each.
+    Bit n stands for the passage that ends n words after the opening.
     """
-    if not len(shared):
-        return np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-    at = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
-    found = shared[at] == keys
-    bits = np.int64(1) << np.arange(SIDE + 1)
-    return (found * bits).sum(1), ((found & (least[at] != ids[:, None])) * bits).sum(1)
-
+    shared, later = np.zeros((2, len(ids)), np.int64)
+    if not len(ids):
+        return shared, later
+    # Words after the opening in which neighbours agree.
+    agree = np.where(groups[1:] == groups[:-1], np.logical_and.accumulate(after[1:] == after[:-1], 1).sum(1), -1)
+    left, right = lengths(before)[:, ::-1], lengths(after)
+    for n in range(SIDE + 1):
+        stretch = np.concatenate([[0], np.cumsum(agree < n)]).astype(np.uint64)
+        match = mixed(mixed(stretch) + left[:, n])
+        order = np.argsort(match)
+        ordered, owners = match[order], ids[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        sizes = np.diff(np.append(first, len(ids)))
+        least, most = (np.repeat(f.reduceat(owners, first), sizes) for f in (np.minimum, np.maximum))
+        whole = (left[order, n] != 0) & (right[order, n] != 0)
+        shared[order] |= (whole & (least != most)).astype(np.int64) << n
+        later[order] |= (whole & (least != owners)).astype(np.int64) << n
+    return shared, later
+
+
+_HANDED_ON = ["id", "place", "shared", "later", "group", "common", "before", "after"]
 
-_HANDED_ON = ["id", "place", "shared", "later", "group", "passages"]
 
-
-def _keys(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column("passages").to_pylist()), np.uint64).reshape(-1, SIDE + 1)
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches within whole groups; suffixes with a common opening are handed on with their surroundings."""
+    for whole in _whole_groups(batches):
+        common = whole.filter(whole.column("common").is_valid())
+        if common.num_rows:
+            none = pa.array(np.zeros(common.num_rows, np.int64))
+            yield from pa.table([*common.select(["id", "place"]).columns, none, none, *common.select(_HANDED_ON[4:]).columns], _HANDED_ON).to_batches()
+        table = whole.filter(whole.column("common").is_null())
+        ids = table.column("id").to_numpy()
+        shared, later = compared(table.column("group").to_numpy(), ids, _side(table, "before"), _side(table, "after"))
+        found = shared != 0
+        columns = [pa.array(c[found]) for c in (ids, table.column("place").to_numpy(), shared, later)]
+        nothing = [pa.nulls(int(found.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
+        yield from pa.table([*columns, *nothing], _HANDED_ON).to_batches()
 
 
-def _found(table: pa.Table, keys: np.ndarray, shared: np.ndarray, least: np.ndarray) -> pa.Table:
-    ids, places = table.column("id").to_numpy(), table.column("place").to_numpy()
-    elsewhere, later = matches(keys, ids, shared, least)
-    found = elsewhere != 0
-    return pa.table([pa.array(c[found]) for c in (ids, places, elsewhere, later)], ["id", "place", "shared", "later"])
+def _passages(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Hashes of the passages around each common opening, by the words after it; 0 where the text is too short for one."""
+    left, right = lengths(_side(table, "before"))[:, ::-1], lengths(_side(table, "after"))
+    opening = table.column("common").to_numpy().view(np.uint64)[:, None]
+    return np.where((left != 0) & (right != 0), mixed(mixed(mixed(opening) + left) + right), np.uint64(0))
 
 
-def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within whole groups; suffixes with a common opening are handed on with their passages."""
-    for whole in _whole_groups(batches):
-        if (common := whole.filter(whole.column("common"))).num_rows:
-            none = pa.array(np.zeros(common.num_rows, np.int64))
-            yield from pa.table([common.column("id"), common.column("place"), none, none, common.column("group"), common.column("passages")], _HANDED_ON).to_batches()
-        table = whole.filter(pc.invert(whole.column("common")))
-        keys = _keys(table)
-        passage, least, most = bounds(keys, table.column("id").to_numpy())
-        found = _found(table, keys, passage[least != most], least[least != most])
-        yield from pa.table([*found.columns, pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.binary())], _HANDED_ON).to_batches()
+def bounds(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passage once, in order, with the least and the greatest document that has it."""
+    flat = keys.ravel()
+    order = np.argsort(flat, kind="stable")
+    order = order[np.searchsorted(flat[order], np.uint64(1)) :]
+    flat, owners = flat[order], np.repeat(ids, SIDE + 1)[order]
+    if not len(flat):
+        return flat, owners, owners
+    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
+    return flat[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every passage of each group with the least and the greatest document; a group may come in several pieces."""
     for batch in batches:
-        groups, ids, keys = batch.column("group").to_numpy(), batch.column("id").to_numpy(), _keys(batch)
+        groups, ids, keys = batch.column("group").to_numpy(), batch.column("id").to_numpy(), _passages(batch)
         for group in np.unique(groups):
             own = groups == group
             passage, least, most = bounds(keys[own], ids[own])
@@ -169,9 +211,17 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _judged(suffixes: pa.Table, known: pa.Table) -> pa.Table:
-    passage = known.column("passage").to_numpy().view(np.uint64)
-    order = np.argsort(passage)
-    return _found(suffixes, _keys(suffixes), passage[order], known.column("least").to_numpy()[order])
+    """Suffixes of one group by the passages that several documents have, with the first document of each."""
+    ids, keys, passage = suffixes.column("id").to_numpy(), _passages(suffixes), known.column("passage").to_numpy().view(np.uint64)
+    shared, later = np.zeros((2, len(ids)), np.int64)
+    if len(passage):
+        order = np.argsort(passage)
+        at = np.minimum(np.searchsorted(passage[order], keys), len(passage) - 1)
+        found, bits = passage[order][at] == keys, np.int64(1) << np.arange(SIDE + 1)
+        shared = (found * bits).sum(1)
+        later = ((found & (known.column("least").to_numpy()[order][at] != ids[:, None])) * bits).sum(1)
+    kept = shared != 0
+    return pa.table([pa.array(c[kept]) for c in (ids, suffixes.column("place").to_numpy(), shared, later)], _HANDED_ON[:4])
 
 
 def _spans(places: np.ndarray, shifts: np.ndarray) -> list[dict[str, int]]:
@@ -198,16 +248,18 @@ def _joined(found: pa.Array) -> pa.Array:
 
 
 _FOUND = "id bigint, place int, shared bigint, later bigint"
+# A common opening is named, so that its passages can be told from those of others.
+_AROUND = "group bigint, common bigint, before binary, after binary"
 
 
 def _merged(found: DataFrame) -> DataFrame:
     """Judge the suffixes that were handed on by the passages of all groups."""
-    around = found.where("passages is not null").select("id", "place", "group", "passages")
+    around = found.where("common is not null").select("id", "place", "group", "common", "before", "after")
     bounded = around.mapInArrow(_bounded, "group bigint, passage bigint, least bigint, most bigint")
     merged = bounded.groupBy("passage").agg(F.min("least").alias("least"), F.max("most").alias("most"), F.collect_set("group").alias("groups"))
     known = merged.where("least != most").select("passage", "least", F.explode("groups").alias("group"))
     judged = around.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(_judged, _FOUND)
-    return found.where("passages is null").select(judged.columns).unionByName(judged)
+    return found.where("common is null").select(judged.columns).unionByName(judged)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,10 +276,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     common = F.col("n") > TOGETHER
     part = F.pmod(F.xxhash64("id", "place"), F.ceil(F.col("n") / TOGETHER))
     group = F.when(common, F.xxhash64("opening", part)).otherwise(F.col("opening"))
-    paired = suffixes.join(partners, "opening").select("id", F.struct("place", group.alias("group"), common.alias("common")).alias("suffix"))
+    paired = suffixes.join(partners, "opening").select("id", F.struct("place", group.alias("group"), F.when(common, F.col("opening")).alias("common")).alias("suffix"))
     by_text = paired.groupBy("id").agg(F.collect_list("suffix").alias("suffixes"))
-    around = texts.join(by_text, "id").mapInArrow(_surroundings, "id bigint, place int, group bigint, common boolean, passages binary")
-    found = around.repartition("group").sortWithinPartitions("group").mapInArrow(_matched, f"{_FOUND}, group bigint, passages binary")
+    around = texts.join(by_text, "id").mapInArrow(_surroundings, f"id bigint, place int, {_AROUND}")
+    ordered = around.repartition("group").sortWithinPartitions("group", "after")
+    found = ordered.mapInArrow(_matched, f"{_FOUND}, {_AROUND}")
     if not partners.where(common).isEmpty():
         found = _merged(written(found, "passages"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("place", "shared", "later")).alias("found")).select("id", _joined("found").alias("spans"))

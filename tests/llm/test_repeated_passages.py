@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from koinonia.llm import repeated_passages as rp
@@ -73,5 +74,26 @@ def test_rows_that_share_an_id(spark, documents):
     assert {r["id"] for r in rp.repeated_passages(documents(rows)).collect()} == {1, 2}
 
 
+def test_rows_that_share_an_id_keep_their_own_suffixes(spark, documents):
+    """Two long rows of one document: places of the one mean nothing in the other."""
+    passage, start = " ".join(f"p{i}" for i in range(60)), " ".join(f"s{i}" for i in range(40))
+    rows = [(1, f"{start} {passage}"), (2, f"{start} {passage}"), (2, " ".join(f"s{i}" for i in range(49))), (3, f"{start} {' '.join(f'q{i}' for i in range(60))}")]
+    assert {r["id"]: covered(r["shared"]) for r in rp.repeated_passages(documents(rows)).collect()} == {1: set(range(100)), 2: set(range(100))}
+
+
+def test_sorted_suffixes_give_all_partners():
+    """The best partners to the left and to the right need not be neighbours in the order."""
+    hashes = np.random.default_rng(1).integers(1, 2**63, 500, dtype=np.uint64)
+    opening, left, right = hashes[:20], hashes[20:50], hashes[50:80]
+    other = iter(np.split(hashes[80:440], 12))
+    texts = [np.concatenate(t) for t in ((left, opening, right), (left, opening, next(other)), (next(other), opening, right), (next(other), opening, next(other)))]
+    first = np.cumsum([0] + [len(t) for t in texts])
+    before, after = rp.contexts(np.concatenate(texts), first[:-1] + 30, first[:-1], first[1:])
+    order = np.lexsort(after.T[::-1])
+    shared, later = rp.compared(np.zeros(4, np.int64), order, before[order], after[order])
+    assert dict(zip(order.tolist(), shared.tolist())) == {0: 1 | 1 << 30, 1: 1, 2: 1 << 30, 3: 0}
+    assert dict(zip(order.tolist(), later.tolist())) == {0: 0, 1: 1, 2: 1 << 30, 3: 0}
+
+
 def test_empty_table(spark, documents):
     assert rp.repeated_passages(documents([(1, "x")]).limit(0)).count() == 0
