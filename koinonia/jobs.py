@@ -198,6 +198,10 @@ def cg_size_history(spark: SparkSession, root: str) -> DataFrame:
     return cg.cg_size_history(star_of(spark, root))
 
 
+def attendance_settling(spark: SparkSession, root: str) -> DataFrame:
+    return cg.attendance_settling(star_of(spark, root))
+
+
 # evangelism
 def decisions_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ev.decisions_by_month(star_of(spark, root))

@@ -71,10 +71,13 @@ def fact_cg_attendance_checked(attendance: DataFrame, meetings: DataFrame,
     return attendance_of_meetings(attendance, cg_meetings(meetings, small_groups))
 
 
-def attendance_of_meetings(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Attendance rows of meetings that are already checked, as ``cg_meetings`` gives them."""
+def attendance_of_meetings(attendance: DataFrame, meetings: DataFrame, *extra: str) -> DataFrame:
+    """Attendance rows of meetings that are already checked, as ``cg_meetings`` gives them.
+
+    ``extra`` names further attendance columns to keep.
+    """
     mt = meetings.select("event_id", "cg_key", "event_date", "meeting_reject")
-    a = attendance.select("att_event_key", "att_user_key", "att_user_role", "att_status")
+    a = attendance.select("att_event_key", "att_user_key", "att_user_role", "att_status", *extra)
     j = a.join(mt, a.att_event_key == mt.event_id, "inner")
     status = F.col("att_status")
     return j.select(
@@ -93,6 +96,7 @@ def attendance_of_meetings(attendance: DataFrame, meetings: DataFrame) -> DataFr
                 (~status.isin("0", "1"), "att_status not 0 or 1"),
             ),
         ).alias("reject_reason"),
+        *extra,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from koinonia import config
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import previous_period, sort_nulls_last
+from koinonia.plans.facts import classified_services
 from koinonia.plans.star import STAR_SQL, Star, label_sql, pct_sql
 
 
@@ -81,6 +82,25 @@ def service_headcount(star: Star) -> DataFrame:
     return sort_nulls_last(out, "service_id", "year", "week_of_year")
 
 
+def celebration_with_livestream(star: Star, livestream: DataFrame) -> DataFrame:
+    """Weekly celebration attendance per congregation, in person and by livestream.
+
+    ``livestream`` holds (service_id, viewers, streamed_on), one row per stream.
+    Services that are unknown or name no congregation stay under a NULL label.
+    """
+    none = F.lit(0).cast("long")
+    came = star.raw("service_times").select(F.col("cet_ce_event_key").alias("service_id"), F.to_date("cet_shows_at").alias("day"),
+                                            F.col("cet_total_count").cast("long").alias("in_person"), none.alias("livestream"))
+    watched = livestream.select("service_id", F.col("streamed_on").alias("day"), none.alias("in_person"), F.col("viewers").cast("long").alias("livestream"))
+    sums = [F.coalesce(F.sum(c), none).alias(c) for c in ("in_person", "livestream")]
+    # Few rows a service and week are left to join.
+    per = came.unionByName(watched).groupBy("service_id", *star.year_week("day")).agg(*sums)
+    labels = classified_services(star.raw("services")).select(F.col("ce_id").alias("service_id"), X.congregation_label("congregation_key").alias("congregation_label"))
+    out = per.join(labels, "service_id", "left").groupBy("congregation_label", "year", "week_of_year").agg(*sums)
+    total = F.col("in_person") + F.col("livestream")
+    return sort_nulls_last(out.select("*", total.alias("total"), X.pct("livestream", total).alias("livestream_pct")), "congregation_label", "year", "week_of_year")
+
+
 # Reference SQL (DuckDB, over the landing tables) for the reports above.
 CHECKINS_BY_KIND_SQL = f"""WITH {STAR_SQL}
 SELECT {label_sql('congregation_key')} AS congregation_label, year(event_date)::INT AS year,

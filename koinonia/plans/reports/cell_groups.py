@@ -15,8 +15,13 @@ from pyspark.sql.window import Window
 
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import sort_nulls_last, with_one_row
+from koinonia.plans import facts
 from koinonia.plans.star import STAR_SQL, Star, mean_sql, pct_sql
 
+# Days after a meeting at which its attendance is looked at again, and a day's microseconds.
+SETTLING_DAYS = (7, 28, 90)
+DAY_MICROS = 86_400_000_000
+
 
 def weekly_cg_attendance(star: Star) -> DataFrame:
     """Attended rows over all rows per calendar year and ISO week.
@@ -255,6 +260,27 @@ def cg_size_history(star: Star, first_year: int = 2020, last_year: int = 2026) -
     return sort_nulls_last(out.where(F.col("members") > 0), "cg_key", "year")
 
 
+def attendance_settling(star: Star) -> DataFrame:
+    """Weekly people present as known 7, 28 and 90 days after each meeting, and by all reports.
+
+    Late and corrected reports still move a week's figure; its share known after
+    a week tells when it can be trusted. The newest report about a person at a
+    meeting counts, and present wins between reports of one instant. A report
+    without a readable sync date counts as known from the start.
+    """
+    meetings = facts.cg_meetings(star.raw("meetings"), star.raw("small_groups"))
+    rows = facts.attendance_of_meetings(star.raw("meeting_attendance"), meetings, "att_job_date").where(F.col("reject_reason").isNull())
+    text = F.col("att_job_date")
+    synced = F.unix_micros(X.instant_of_text(F.when(F.length(text) == 19, F.concat(text, F.lit("Z"))).otherwise(text)))
+    # Time and status in one number, so that the newest status is a plain maximum.
+    report = F.coalesce(synced, F.lit(-(1 << 61))) * 2 + F.col("attended")
+    midnight = F.unix_date("event_date").cast("long") * DAY_MICROS
+    known = {f"present_{n}d": F.coalesce(synced < midnight + (n + 1) * DAY_MICROS, F.lit(True)) for n in SETTLING_DAYS} | {"present_final": F.lit(True)}
+    newest = rows.groupBy("event_key", "member_key", "event_date").agg(*[F.max(F.when(seen, report)).alias(name) for name, seen in known.items()])
+    out = newest.groupBy(*star.year_week("event_date")).agg(*[F.count_if(F.pmod(name, F.lit(2)) == 1).alias(name) for name in known])
+    return sort_nulls_last(out.withColumn("known_7d_pct", X.pct("present_7d", "present_final")), "year", "week_of_year")
+
+
 # Reference SQL (DuckDB, over the landing tables) for the reports above.
 WEEKLY_CG_ATTENDANCE_SQL = f"""WITH {STAR_SQL}
 SELECT year(event_date)::INT AS year, weekofyear(event_date)::INT AS week_of_year, min(event_date) AS week_start,
@@ -365,3 +391,23 @@ JOIN (SELECT range AS year FROM range(2020, 2027)) y
   ON (gm.member_joined_date AT TIME ZONE 'UTC')::DATE <= make_date(y.year::INT, 12, 31)
 WHERE gm.member_user_key IS NOT NULL
 GROUP BY 1, 3"""
+
+ATTENDANCE_SETTLING_SQL = f"""WITH {STAR_SQL},
+reports AS (
+  SELECT a.att_event_key, a.att_user_key, m.event_date, a.att_status,
+         coalesce(try_cast(a.att_job_date AS TIMESTAMPTZ) AT TIME ZONE 'UTC', TIMESTAMP '1000-01-01') AS synced
+  FROM meeting_attendance a JOIN meet m ON a.att_event_key = m.event_id
+  WHERE m.event_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+    AND a.att_user_key IS NOT NULL AND a.att_status IN ('0', '1')),
+ends AS (SELECT * FROM (VALUES (7), (28), (90), (1000000)) AS t(days)),
+newest AS (
+  SELECT days, event_date, att_status FROM reports, ends WHERE date_diff('day', event_date, synced::DATE) <= days
+  QUALIFY row_number() OVER (PARTITION BY days, att_event_key, att_user_key ORDER BY synced DESC, att_status DESC) = 1),
+weeks AS (
+  SELECT year(event_date)::INT AS year, weekofyear(event_date)::INT AS week_of_year,
+         count(*) FILTER (WHERE days = 7 AND att_status = '1') AS present_7d,
+         count(*) FILTER (WHERE days = 28 AND att_status = '1') AS present_28d,
+         count(*) FILTER (WHERE days = 90 AND att_status = '1') AS present_90d,
+         count(*) FILTER (WHERE days = 1000000 AND att_status = '1') AS present_final
+  FROM newest GROUP BY 1, 2)
+SELECT *, {pct_sql('present_7d', 'present_final')} AS known_7d_pct FROM weeks"""

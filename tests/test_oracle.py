@@ -50,6 +50,7 @@ CASES = [
     (jobs.cg_scheduled_pct, cg.CG_SCHEDULED_PCT_SQL),
     (jobs.visitor_visits, cg.VISITOR_VISITS_SQL),
     (jobs.cg_size_history, cg.CG_SIZE_HISTORY_SQL),
+    (jobs.attendance_settling, cg.ATTENDANCE_SETTLING_SQL),
     (jobs.decisions_by_month, ev.DECISIONS_BY_MONTH_SQL),
     (jobs.decisions_by_congregation, ev.DECISIONS_BY_CONGREGATION_SQL),
     (jobs.decisions_by_form, ev.DECISIONS_BY_FORM_SQL),

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 
 from koinonia import jobs
-from koinonia.plans.reports import journeys, outlook
+from koinonia.plans.reports import celebration, cell_groups, journeys, outlook
 from koinonia.plans.star import Star
 
 from helpers import UTC, attendance, checkin, group, landing, meeting, member, person, service, shift
@@ -65,3 +65,26 @@ def test_activity_counts_where_people_belonged_on_the_day(spark):
     got = {tuple(r) for r in journeys.activity_by_past_congregation(Star(lan)).collect()}
     assert got == {("EN - English", 2024, 2, 2, 0, 0, 0, 0), ("CN - Chinese", 2024, 2, 1, 0, 0, 0, 0), (None, 2024, 2, 1, 0, 0, 0, 0),
                    (None, 2022, 5, 0, 1, 0, 0, 0), ("CN - Chinese", 2024, 3, 0, 0, 1, 0, 0)}
+
+
+def test_attendance_settles_with_later_reports(spark):
+    """Made-up reports: one on time, one late, one corrected twice, one without a readable date."""
+    at = lambda day: {"att_job_date": f"2024-{day}T10:00:00"}
+    lan = landing(
+        spark, small_groups=[group(1)], meetings=[meeting(1, 1, "2024-03-06T20:00:00+08:00"), meeting(2, 1, "2024-03-13T20:00:00+08:00")],
+        meeting_attendance=[
+            attendance(1, 1, **at("03-13")), attendance(1, 1, **at("03-13")), attendance(1, 2, att_job_date="2024-03-14T07:59:59+08:00"),
+            attendance(1, 3, **at("03-14")), attendance(1, 4, "0", **at("03-07")), attendance(1, 4, **at("04-01")), attendance(1, 4, "0", **at("06-30")),
+            attendance(1, 5, att_job_date="soon"), attendance(1, 6, "0", **at("03-08")), attendance(1, 6, "1", **at("03-08")),
+            attendance(2, 1, "0", **at("03-14"))])
+    assert [tuple(r) for r in cell_groups.attendance_settling(Star(lan)).collect()] == [(2024, 10, 4, 6, 6, 5, 80.0), (2024, 11, 0, 0, 0, 0, None)]
+
+
+def test_livestream_beside_attendance_in_person(spark):
+    times = [{"cet_id": i, "cet_ce_event_key": s, "cet_shows_at": dt.datetime(2024, 3, 3, 9), "cet_total_count": n} for i, s, n in [(1, 1, 30), (2, 1, None), (3, 9, 5)]]
+    star = Star(landing(spark, services=[service(1, "English Service"), service(2, "Chinese Service")], service_times=times))
+    streams = spark.createDataFrame([(1, 10, D(2024, 3, 3)), (2, 7, D(2024, 3, 3)), (1, 4, D(2024, 3, 4))], "service_id long, viewers long, streamed_on date")
+    found = lambda feed: {tuple(r) for r in celebration.celebration_with_livestream(star, feed).collect()}
+    assert found(streams) == {("EN - English", 2024, 9, 30, 10, 40, 25.0), ("EN - English", 2024, 10, 0, 4, 4, 100.0),
+                              ("CN - Chinese", 2024, 9, 0, 7, 7, 100.0), (None, 2024, 9, 5, 0, 5, 0.0)}
+    assert found(streams.limit(0)) == {("EN - English", 2024, 9, 30, 0, 30, 0.0), (None, 2024, 9, 5, 0, 5, 0.0)}
