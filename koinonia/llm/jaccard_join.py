@@ -51,6 +51,8 @@ MOST_COMMON = 500_000
 LOST = 0.4
 # Up to this many candidates their ids go to every task; beyond it Spark picks the join.
 FEW_CANDIDATES = 500_000
+# Texts whose sets a process holds at a time.
+ROWS = 500
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -68,8 +70,15 @@ def _summary(rows: list[np.ndarray]) -> tuple[list[int], np.ndarray]:
     return [len(s) for s in rows], hashes.view(np.int64)
 
 
-def _sized(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, of which a process holds the sets of only ``ROWS`` at a time."""
     for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
+def _sized(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in _few(batches):
         sizes, hashes = _summary(list(shingle_sets(batch.column(1), length)))
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes[:, 0]), pa.array(hashes[:, 1])],
                               ["id", "size", "set", "check"])
@@ -142,7 +151,7 @@ def common_shingles(texts: DataFrame, count: int, length: int) -> np.ndarray:
 def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common) -> Iterator[pa.RecordBatch]:
     """The part hashes of every set; each set once for a task."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in _few(batches):
         rows = [s for s in shingle_sets(batch.column(0), length) if len(s)]
         new = {own: s for own, s in zip(_summary(rows)[1][:, 0].tolist(), rows) if own not in seen}
         seen.update(new)
@@ -153,15 +162,13 @@ def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common)
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            rows = list(shingle_sets(part.column("text"), length))
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in rows])]).astype(np.int32)
-            flat = np.concatenate(rows).view(np.int64) if rows else np.zeros(0, np.int64)
-            yield pa.record_batch([part.column("id"), part.column("size"), part.column("candidates"), part.column("blocks"),
-                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                                  ["id", "size", "candidates", "blocks", "shingles"])
+    for part in _few(batches):
+        rows = list(shingle_sets(part.column("text"), length))
+        ends = np.concatenate([[0], np.cumsum([len(s) for s in rows])]).astype(np.int32)
+        flat = np.concatenate(rows).view(np.int64) if rows else np.zeros(0, np.int64)
+        yield pa.record_batch([part.column("id"), part.column("size"), part.column("candidates"), part.column("blocks"),
+                               pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                              ["id", "size", "candidates", "blocks", "shingles"])
 
 
 def linked_in_tile(sets: list[np.ndarray], sides: np.ndarray, own: np.ndarray, percent: int) -> list[tuple[int, int]]:
