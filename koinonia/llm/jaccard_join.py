@@ -32,10 +32,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from koinonia.llm.common import written
+from koinonia.llm.common import flagged, free_name, written
 from koinonia.llm.components import components
 from koinonia.llm.word_hashes import mixed, runs, words
 
@@ -49,10 +49,14 @@ OFTEN = 4
 MOST_COMMON = 500_000
 # The share of its shingles that a set can lose as common ones without being dealt out whole.
 LOST = 0.4
-# Up to this many candidates their ids go to every task; beyond it Spark picks the join.
+# Up to this many candidates their ids go to every task; beyond it the texts that may be candidates are shuffled.
 FEW_CANDIDATES = 500_000
 # Texts whose sets a process holds at a time.
 ROWS = 500
+# Shingles of all sets for each stretch of the hash range, whose parts are compared together.
+STRETCH_SHINGLES = 2_000_000
+# Bytes that tell the parts of a stretch apart; parts mistaken for equal ones only add candidates.
+PART_BYTES = 6
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -148,8 +152,8 @@ def common_shingles(texts: DataFrame, count: int, length: int) -> np.ndarray:
     return np.sort(often.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common) -> Iterator[pa.RecordBatch]:
-    """The part hashes of every set; each set once for a task."""
+def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common, bits: int) -> Iterator[pa.RecordBatch]:
+    """The part hashes of every set, packed by stretches of the hash range; each set once for a task."""
     seen: set[int] = set()
     for batch in _few(batches):
         rows = [s for s in shingle_sets(batch.column(0), length) if len(s)]
@@ -157,8 +161,36 @@ def _dealt(batches: Iterator[pa.RecordBatch], length: int, percent: int, common)
         seen.update(new)
         if new:
             keys = [part_hashes(s, percent, common.value) for s in new.values()]
-            sets = np.repeat(np.fromiter(new, np.int64), [len(k) for k in keys])
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(sets)], ["part", "set"])
+            yield packed(np.concatenate(keys), np.repeat(np.fromiter(new, np.int64), [len(k) for k in keys]), bits)
+
+
+def packed(parts: np.ndarray, sets: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Parts and their sets, one row for each stretch; the first ``bits`` bits of a part name its stretch."""
+    stretches = (parts >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    order = np.argsort(stretches, kind="stable")
+    found, first = np.unique(stretches[order], return_index=True)
+    ends = np.append(first, len(order))
+    low = parts[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PART_BYTES].tobytes()
+
+    def column(data: bytes, width: int) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data)])
+
+    return pa.record_batch([pa.array(found), column(low, PART_BYTES), column(sets[order].tobytes(), 8)], ["stretch", "parts", "sets"])
+
+
+def _meeting(stretch: pa.Table) -> pa.Table:
+    """Each set that shares a part with others, beside the least of them."""
+    low = np.frombuffer(b"".join(stretch.column("parts").to_pylist()), np.uint8).reshape(-1, PART_BYTES)
+    sets = np.frombuffer(b"".join(stretch.column("sets").to_pylist()), np.int64)
+    wide = np.zeros((len(low), 8), np.uint8)
+    wide[:, :PART_BYTES] = low
+    parts = wide.view("<u8").ravel()
+    order = np.argsort(parts)
+    parts, sets = parts[order], sets[order]
+    first = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
+    least = np.repeat(np.minimum.reduceat(sets, first), np.diff(np.append(first, len(sets))))
+    other = sets != least
+    return pa.table({"set": sets[other], "other": least[other]})
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -225,10 +257,12 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     sizes = written(texts.mapInArrow(functools.partial(_sized, length=length), "id bigint, size bigint, set bigint, check bigint"), "shingle-sets")
     classes = sizes.where("size > 0").groupBy("set", "check", "size").agg(F.min("id").alias("first"))
 
-    common = spark.sparkContext.broadcast(common_shingles(texts, sizes.count(), length))
-    dealt = texts.select("text").mapInArrow(functools.partial(_dealt, length=length, percent=percent, common=common), "part bigint, set bigint")
-    least = F.min("set").over(Window.partitionBy("part"))
-    shared = dealt.select("set", least.alias("other")).where("set != other").distinct()
+    total = sizes.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("shingles")).first()
+    common = spark.sparkContext.broadcast(common_shingles(texts, total["rows"], length))
+    bits = (total["shingles"] // STRETCH_SHINGLES).bit_length()
+    dealt = texts.select("text").mapInArrow(functools.partial(_dealt, length=length, percent=percent, common=common, bits=bits),
+                                            "stretch bigint, parts binary, sets binary")
+    shared = dealt.groupBy("stretch").applyInArrow(_meeting, "set bigint, other bigint").distinct()
     groups = components(shared, "set", "other").select(F.col("node").alias("set"), F.col("component").alias("candidates"))
 
     band = F.floor(F.log("size") / band_width(percent)).cast("int")
@@ -238,8 +272,11 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     blocks = cells.groupBy("candidates", "band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     blocks = blocks.groupBy("candidates").agg(F.map_from_entries(F.collect_list(F.struct("band", "n_blocks"))).alias("blocks"))
     placed = members.join(blocks, "candidates").select("id", "size", "candidates", F.array(*[F.element_at("blocks", b) for b in (band, band + 1)]).alias("blocks"))
-    if members.count() <= FEW_CANDIDATES:
+    candidates = members.count()
+    if candidates <= FEW_CANDIDATES:
         placed = F.broadcast(placed)
+    else:
+        texts = flagged(texts, "id", members.select("id"), candidates, "candidate").where("candidate").drop("candidate")
     sets = texts.join(placed, "id").mapInArrow(functools.partial(_shingled, length=length), "id bigint, size bigint, candidates bigint, blocks array<int>, shingles array<bigint>")
 
     side = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
@@ -264,5 +301,9 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of similar ones: the one with the smallest id."""
     found = similar_classes(docs, key, text, length, percent)
-    later = found.where(F.col("id") != F.col("component")).select("id").distinct()
-    return docs.join(later, docs[key] == later["id"], "left_anti")
+    later = written(found.where(F.col("id") != F.col("component")).select("id").distinct(), "later-copies")
+    # Most documents stay and are told so without a shuffle of their texts.
+    name = free_name(docs, "copy")
+    marked = flagged(docs, key, later, later.count(), name)
+    unsure = marked.where(F.col(name)).join(later, F.col(key) == later["id"], "left_anti")
+    return marked.where(~F.col(name)).unionByName(unsure).drop(name)

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from koinonia.llm.common import SPACES, free_name, written
+from koinonia.llm.common import SPACES, flagged, free_name, written
 from koinonia.llm.word_hashes import mixed, runs, words
 
 # Words in the shortest passage that counts, and words by which suffixes are found.
@@ -304,10 +304,12 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without passages that an earlier document has too; texts left empty go."""
-    name = free_name(docs, "cut")
-    later = repeated_passages(docs, key, text).where(F.size("later") > 0).select(F.struct("id", "later").alias(name))
-    joined = docs.join(later, F.col(key) == F.col(name)["id"], "left")
-    # Only texts with spans to cut travel to Python.
+    name, flag = free_name(docs, "cut"), free_name(docs, "repeats")
+    later = written(repeated_passages(docs, key, text).where(F.size("later") > 0).select("id", "later"), "later-passages")
+    # Most texts have nothing to cut and are told so without a shuffle; only the others travel to Python.
+    marked = flagged(docs, key, later.select("id"), later.count(), flag)
+    joined = marked.where(F.col(flag)).join(later.select(F.struct("id", "later").alias(name)), F.col(key) == F.col(name)["id"], "left")
     has = F.col(name).isNotNull()
     cut = joined.withColumn(text, F.when(has, _without(F.when(has, F.col(text)), F.col(name)["later"])).otherwise(F.col(text)))
-    return cut.where(~has | (F.btrim(F.col(text), F.lit(SPACES)) != "")).select(*docs.columns)
+    kept = cut.where(~has | (F.btrim(F.col(text), F.lit(SPACES)) != ""))
+    return marked.where(~F.col(flag)).select(*docs.columns).unionByName(kept.select(*docs.columns))

@@ -1,9 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from koinonia.llm import jaccard_join
+from koinonia.llm.common import flagged
 
 
 def brute_force(rows, length, percent):
@@ -66,3 +70,28 @@ def test_keep_first_keeps_one_of_each_group(spark, documents):
 
 def test_empty_table(spark, documents):
     assert jaccard_join.similar_classes(documents([]).limit(0)).count() == 0
+
+
+def test_many_candidates_are_joined_alike(spark, documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FEW_CANDIDATES", 0)
+    monkeypatch.setattr(jaccard_join, "STRETCH_SHINGLES", 500)
+    rows = near_copies(5)
+    got = jaccard_join.similar_classes(documents(rows), length=4, percent=85).collect()
+    assert {r["id"]: (r["size"], r["component"]) for r in got} == brute_force(rows, 4, 85)
+
+
+def test_parts_take_few_bytes_in_a_shuffle():
+    random.seed(6)
+    parts = np.array([random.getrandbits(64) for _ in range(5_000)] * 2, np.uint64)
+    rows = jaccard_join.packed(parts, np.repeat([7, -3], 5_000), bits=3)
+    assert rows.num_rows == 8 and rows.nbytes < 15 * len(parts)
+    met = [jaccard_join._meeting(pa.Table.from_batches([rows.slice(i, 1)])).to_pydict() for i in range(8)]
+    assert sum(len(m["set"]) for m in met) == 5_000 and {x for m in met for x in m["set"]} == {7} and {x for m in met for x in m["other"]} == {-3}
+
+
+def test_most_rows_are_told_apart_without_a_shuffle(spark):
+    rows, ids = spark.range(20_000).withColumn("text", F.lit("x")), spark.range(0, 40_000, 100).toDF("some")
+    marked = flagged(rows, "id", ids, ids.count(), "maybe")
+    found = {r["id"] for r in marked.where("maybe").collect()}
+    assert marked.columns == ["id", "text", "maybe"] and marked.count() == 20_000
+    assert set(range(0, 20_000, 100)) <= found and len(found) < 3_000
