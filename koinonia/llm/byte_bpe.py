@@ -15,7 +15,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from itertools import chain
+import sys
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,18 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Each byte stands as the letter this far above it, clear of white space and controls.
 LETTERS_FROM = 0x100
-# Parts that a process remembers, and parts that are looked up together.
-REMEMBERED = 150_000
-TOGETHER = 50_000
-# Texts held as Python strings at a time.
-ROWS = 500
+# Chunks that a process remembers, and bytes of text that are cut and looked up together.
+REMEMBERED = 400_000
+TOGETHER = 1 << 22
+# Stands between parts that the model encodes in one call; no merge crosses it, as no piece has it.
+BETWEEN = LETTERS_FROM + 256
+PARTS_IN_A_CALL = 1_000
+
+# ASCII white space, other ASCII characters by kind, and bytes that surely end another character than white space.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+WORD = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+MARK = np.array([33 <= i < 127 and not chr(i).isalnum() for i in range(256)])
+NOT_SPACE = np.array([33 <= i < 128 or i < 9 or 14 <= i < 28 for i in range(256)])
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -70,59 +78,81 @@ def serialise(vocabulary: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+def sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Places where the split pattern always cuts: before white space, and before a mark that follows a letter or digit.
+
+    Some places after characters beyond ASCII are left out, where white space could precede.
+    """
+    space, before = SPACE[data], data[:-1]
+    places = np.flatnonzero((space[1:] & ~space[:-1]) | (MARK[data[1:]] & WORD[before])) + 1
+    last, second, third = (data[places - i] for i in (1, 2, 3))
+    doubtful = ((second == 0xC2) & ((last == 0x85) | (last == 0xA0))) | ((third >= 0xE1) & (third <= 0xE3) & np.isin(second, [0x80, 0x81, 0x9A]))
+    return places[NOT_SPACE[last] | ((last >= 128) & ~doubtful)]
+
+
 class Encoder:
     """Encodes in one process; remembers the words it met lately."""
 
     def __init__(self, vocabulary: list[bytes], model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(PATTERN).findall
-        self.double_space = regex.compile(r"\s\s").search
         self.whole = {piece: i for i, piece in enumerate(vocabulary)}
-        self.known: dict[str, bytes] = {}
-
-    def chunks(self, text: str) -> list[str]:
-        """Cut a text where the split pattern always cuts, as cheaply as can be.
-
-        A single space between two other characters goes with what follows it,
-        so such texts can be cut before every space. Texts with white space in
-        a row are cut by the pattern itself.
-        """
-        if self.double_space(text):
-            return self.split(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + word for word in others]]
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, four bytes each."""
-        rows, at = [], 0
-        while at < len(texts):
-            # The library is called once for all new chunks of some texts.
-            split, size = [], 0
-            while at < len(texts) and size < TOGETHER:
-                split.append(self.chunks(texts[at]))
-                size += len(split[-1])
-                at += 1
-            self.learn(set().union(*split))
-            rows += [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
-        return rows
-
-    def learn(self, chunks: set[str]) -> None:
+        ids, ends = self.flat_ids(pa.array(texts, pa.large_string()))
+        return [ids[a:z].tobytes() for a, z in zip(ends, ends[1:])]
+
+    def flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts; those of text i lie from ``ends[i]`` to ``ends[i + 1]``. Null texts have none."""
+        texts = texts.cast(pa.large_string())
+        if texts.null_count:
+            texts = texts.fill_null("")
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        ids, ends, row = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        while row < len(texts):
+            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + TOGETHER, "right")) - 1)
+            edges = offsets[row : stop + 1] - offsets[row]
+            data = whole[offsets[row] : offsets[stop]]
+            cuts = np.sort(np.concatenate([sure_cuts(data), edges]), kind="stable")
+            cuts = cuts[np.concatenate([[True], cuts[1:] != cuts[:-1]])]
+            # Every different chunk is encoded once, and its ids are copied to all its places.
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            chunks = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+            different = chunks.dictionary.to_pylist()
+            self.learn(different)
+            found = pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(chunks.indices)
+            stops = np.frombuffer(found.buffers()[1], np.int64)[: len(cuts)] // 4
+            ids.append(np.frombuffer(found.buffers()[2] or b"", np.int32)[: stops[-1]])
+            ends.append(ends[-1][-1] + stops[np.searchsorted(cuts, edges[1:])])
+            row = stop
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def learn(self, chunks: list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [c for c in chunks if c not in self.known]
-        parts = [self.split(c) for c in new]
-        raw = [p.encode() for own in parts for p in own]
-        letters = (np.frombuffer(b"".join(raw), np.uint8).astype("<u2") + LETTERS_FROM).tobytes().decode("utf-16-le")
-        ends = np.cumsum([len(r) for r in raw], dtype=np.int64).tolist()
-        found = self.model.encode([letters[a:z] for a, z in zip([0, *ends], ends)], num_threads=1) if raw else []
-        for i, ids in enumerate(found):
-            # A part that is itself in the vocabulary is one token, whatever merges would give.
-            if len(ids) > 1 and (whole := self.whole.get(raw[i])) is not None:
-                found[i] = [whole]
-        packed = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
-        stops = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)]) * 4
-        edges = stops[np.concatenate([[0], np.cumsum([len(own) for own in parts], dtype=np.int64)])].tolist()
-        self.known.update(zip(new, [packed[a:z] for a, z in zip(edges, edges[1:])]))
+        # An ASCII word, with a space before it or not, is one part.
+        parts = [[c] if c.isalpha() or (c[:1] == b" " and c[1:].isalpha()) else [p.encode() for p in self.split(c.decode())] for c in new]
+        raw = list(chain.from_iterable(parts))
+        if not raw:
+            self.known.update((c, b"") for c in new)
+            return
+        ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)
+        letters = np.full(ends[-1], BETWEEN, "<u2")
+        inside = np.ones(len(letters), bool)
+        inside[ends - 1] = False
+        letters[inside] = np.frombuffer(b"".join(raw), np.uint8).astype("<u2") + LETTERS_FROM
+        text, stops = letters.tobytes().decode("utf-16-le"), [0, *ends[PARTS_IN_A_CALL - 1 : -1 : PARTS_IN_A_CALL].tolist(), len(letters)]
+        ids = np.fromiter(chain.from_iterable(self.model.encode([text[a:z] for a, z in zip(stops, stops[1:])], num_threads=1)), np.int32)
+        last = (np.flatnonzero(ids == len(self.whole)) * 4).tolist()
+        packed = ids.tobytes()
+        # A part that is itself in the vocabulary is one token, whatever merges would give.
+        found = iter([packed[a:z] if z - a == 4 or (whole := self.whole.get(part)) is None else whole.to_bytes(4, sys.byteorder)
+                      for part, a, z in zip(raw, [0, *[z + 4 for z in last]], last)])
+        self.known.update((c, next(found) if len(own) == 1 else b"".join(islice(found, len(own)))) for c, own in zip(new, parts))
 
 
 class Codec:
@@ -164,11 +194,8 @@ def encode(text: Column, codec) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        rows = []
-        for start in range(0, len(texts), ROWS):
-            rows += codec.value.encode([text or "" for text in texts[start : start + ROWS].to_pylist()])
-        ends = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        flat, ends = codec.value.encoder.flat_ids(texts)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
 
     return ids(text)
 

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -51,3 +52,11 @@ def test_unknown_and_null_ids_decode_to_nothing(spark):
     lists = spark.createDataFrame([(1, [72, None, 999_999, -5, 72]), (2, None), (3, [])], "id int, ids array<int>")
     got = {r["id"]: bytes(r["data"]) for r in lists.select("id", byte_bpe.decode(F.col("ids"), byte_bpe.load(spark)).alias("data")).collect()}
     assert got == {1: b"ii", 2: b"", 3: b""}
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(vocabulary, reference):
+    encoder = byte_bpe.Codec(vocabulary).encoder
+    text = "so zorbel, zorbel. zorbel! zorbel; zorbel? zorbel"
+    ids, ends = encoder.flat_ids(pa.array([text, None, ""]))
+    assert ids.tolist() == reference.encode_ordinary(text) and ends.tolist() == [0, len(ids), len(ids), len(ids)]
+    assert [chunk for chunk in encoder.known if b"zorbel" in chunk] == [b" zorbel"]
