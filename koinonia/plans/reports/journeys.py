@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from koinonia import config
+from koinonia import config, session
 from koinonia.functions import expressions as X
 from koinonia.operators.relational import merge_sources
 from koinonia.plans import facts
@@ -153,30 +153,31 @@ def link_people(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 LAPSE_FEATURES = ["visits", "visits_6m", "visits_2m", "days_away"]
 
 
-def _attendance_until(visits: DataFrame, day: Column) -> DataFrame:
-    """What is known on a day about people who came in the six months before it."""
-    since = lambda months: F.count_if(F.col("event_date") >= F.add_months(day, -months))
-    return visits.where(F.col("event_date") <= day).groupBy("member_key").agg(
-        F.log1p(F.count(F.lit(1))).alias("visits"), since(6).alias("visits_6m"), since(2).alias("visits_2m"),
-        F.date_diff(day, F.max("event_date")).alias("days_away")).where("visits_6m > 0")
+def _attendance_until(day: Column) -> Column:
+    """What is known on a day about a person, from all visits of that person, and the visits of the six months after it."""
+    date = F.col("event_date")
+    until, since = date <= day, lambda months: F.count_if((date <= day) & (date >= F.add_months(day, -months)))
+    return F.struct(
+        F.log1p(F.count_if(until)).alias("visits"), since(6).alias("visits_6m"), since(2).alias("visits_2m"),
+        F.date_diff(day, F.max(F.when(until, date))).alias("days_away"),
+        F.count_if((date > day) & (date <= F.add_months(day, 6))).alias("visits_after"))
 
 
 def lapse_risk(star: Star) -> DataFrame:
     """Chance that a person who now attends cell groups has no visit in the next six months.
 
     Learned from the same figures half a year and a year earlier, and from
-    who stopped coming afterwards.
+    who stopped coming afterwards. Attendance is read once; the figures of
+    every person are stored, as learning goes over them many times.
     """
     visits = star.att.where("attended = 1").select("member_key", "event_date")
-    day = F.lit(star.as_of)
-    past = []
-    for months in (6, 12):
-        then = F.add_months(day, -months)
-        stayed = visits.where((F.col("event_date") > then) & (F.col("event_date") <= F.add_months(then, 6))).select("member_key").distinct()
-        past.append(_attendance_until(visits, then).join(stayed.withColumn("stayed", F.lit(1)), "member_key", "left").withColumn(
-            "label", F.when(F.col("stayed").isNull(), 1.0).otherwise(0.0)))
-    known = past[0].unionByName(past[1])
-    present = _attendance_until(visits, day)
+    days = {f"m{months}": F.add_months(F.lit(star.as_of), -months) for months in (0, 6, 12)}
+    path = session.new_run_dir(star.spark, "lapse-risk") + "/people"
+    visits.groupBy("member_key").agg(*[_attendance_until(day).alias(name) for name, day in days.items()]).write.parquet(path)
+    people = star.spark.read.parquet(path)
+    present = people.select("member_key", "m0.*").where("visits_6m > 0").drop("visits_after")
+    known = people.select("member_key", F.inline(F.array("m6", "m12"))).where("visits_6m > 0").withColumn(
+        "label", F.when(F.col("visits_after") == 0, 1.0).otherwise(0.0))
     seen = known.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("lapsed")).first()
     if seen["lapsed"] in (0.0, float(seen["n"])):
         return present.select("member_key", "visits_6m", F.lit((seen["lapsed"] + 1) / (seen["n"] + 2)).alias("lapse_risk"))

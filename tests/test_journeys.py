@@ -113,6 +113,10 @@ def test_lapse_risk_beats_the_number_of_visits(spark, sf001):
     assert area(found["lapse_risk"]) > area(found["few"]) - 0.05
 
 
+def test_lapse_risk_reads_attendance_once(spark, sf0001):
+    assert all("/lapse-risk-" in file for file in jobs.lapse_risk(spark, sf0001).inputFiles())
+
+
 def test_lapse_risk_without_history(spark):
     lan = landing(spark, small_groups=[group(1)], meetings=[meeting(1, 1, evening("2026-01-01"))], meeting_attendance=[attendance(1, 1)])
     assert rows(journeys.lapse_risk(Star(lan, as_of=D(2026, 1, 15)))) == [(1, 1, pytest.approx(0.5))]
