@@ -37,6 +37,8 @@ LETTERS_FROM = 0x100
 # Chunks that a process remembers, and bytes of text that are cut and looked up together.
 REMEMBERED = 400_000
 TOGETHER = 1 << 22
+# Bounds what Spark hands to a Python process at once; its own bound gives each process up to 64 MB of text and twice that in ids.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Stands between parts that the model encodes in one call; no merge crosses it, as no piece has it.
 BETWEEN = LETTERS_FROM + 256
 PARTS_IN_A_CALL = 1_000
@@ -184,7 +186,11 @@ def load(spark: SparkSession, folder: str | None = None, file: str = RANKS_FILE)
     """Share the codec, about two megabytes, with all executors.
 
     ``folder`` holds the rank file; by default the one named by TOKENIZER_DIR.
+    Unless the session bounds the bytes of an Arrow batch itself, they are
+    bounded to what is encoded together, so that memory stays small.
     """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(TOGETHER))
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
     return spark.sparkContext.broadcast(Codec(read_ranks(path)))
 

@@ -60,3 +60,13 @@ def test_a_word_is_encoded_once_whatever_mark_follows(vocabulary, reference):
     ids, ends = encoder.flat_ids(pa.array([text, None, ""]))
     assert ids.tolist() == reference.encode_ordinary(text) and ends.tolist() == [0, len(ids), len(ids), len(ids)]
     assert [chunk for chunk in encoder.known if b"zorbel" in chunk] == [b" zorbel"]
+
+
+def test_a_process_gets_few_bytes_of_text_at_once(spark):
+    @F.arrow_udf("long")
+    def size(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    byte_bpe.load(spark)
+    texts = spark.range(0, 3_000, 1, 1).select(F.repeat(F.lit("word "), 1_000).alias("text"))
+    assert texts.select(F.max(size("text"))).first()[0] < 2 * byte_bpe.TOGETHER
