@@ -2,7 +2,8 @@
 
 State lives under one folder (see :mod:`koinonia.sources.storage`):
 
-    <state>/landing/<table>/v=<n>-<attempt>   rows delivered by run n
+    <state>/landing/<table>/v=<n>-<attempt>   rows delivered by run n; of tables that keep the first delivery, only new ids
+    <state>/_latest/<table>/v=<n>-<attempt>   people, groups, meetings and services as known in run n
     <state>/<star table>/v=<n>-<attempt>      dimensions after run n; months of facts that run n wrote
     <state>/waiting/<fact>/v=<n>-<attempt>    fact rows whose person has not been delivered yet
     <state>/_commits/<n>                      commit marker: the attempt, the high-water marks and the folders of every month
@@ -30,11 +31,11 @@ from koinonia.plans.star import Star
 from koinonia.sources import storage
 from koinonia.sources.landing import LANDING_TABLES, SCHEMAS, Landing
 
-# Facts that only grow: fact -> (source table, source id). A run computes them
+# Facts that only grow: fact -> source table. A run computes them
 # from the ids its batch delivers for the first time.
 APPENDED_FACTS = {
-    "fact_discipleship": ("course_enrolments", "dc_id"),
-    "fact_serving": ("shifts", "sa_id"),
+    "fact_discipleship": "course_enrolments",
+    "fact_serving": "shifts",
 }
 
 # Checked form of each appended fact, from its new source rows.
@@ -49,6 +50,9 @@ LATEST_WINS = {
     "services": "ce_id", "service_times": "cet_id", "team_members": "stm_id",
 }
 
+# Those that the star reads; a run works out their latest rows once.
+READ_OFTEN = ("persons", "small_groups", "group_members", "meetings", "services")
+
 # Landing tables whose first delivery of an id is kept.
 FIRST_WINS = {
     "decision_forms": "nd_id", "course_enrolments": "dc_id", "checkins": "ca_id", "shifts": "sa_id",
@@ -82,7 +86,10 @@ def _delivered(spark: SparkSession, state_root: str, name: str, attempts: dict[i
         df = latest_per_key(df, LATEST_WINS[name], ["_run"])
     elif name in FIRST_WINS:
         key = FIRST_WINS[name]
-        df = df.join(df.groupBy(key).agg(F.min("_run").alias("_run")), [key, "_run"], "left_semi")
+        df = df.where(F.col(key).isNotNull())
+        if not all(storage.commit_info(spark, state_root, v).get("new_ids_only") for v in storage.committed_versions(spark, state_root)):
+            # Runs committed without this note stored repeated ids too.
+            df = df.join(df.groupBy(key).agg(F.min("_run").alias("_run")), [key, "_run"], "left_semi")
     return df.select(*SCHEMAS[name].names)
 
 
@@ -97,6 +104,15 @@ def delivered_ids(spark: SparkSession, state_root: str, table: str, key: str) ->
     return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def new_rows(batch: Landing, state_root: str, first_run: bool) -> dict[str, DataFrame]:
+    """The rows of a batch to store: all, but of tables that keep the first delivery only ids not delivered before."""
+    rows = {name: batch[name] for name in LANDING_TABLES}
+    if not first_run:
+        rows |= {name: rows[name].join(delivered_ids(batch.spark, state_root, name, key), key, "left_anti").select(*SCHEMAS[name].names)
+                 for name, key in FIRST_WINS.items()}
+    return rows
+
+
 def changed_groups(batch: Landing, landing: Landing, before: DataFrame | None) -> DataFrame:
     """Delivered groups that became a cell group or ceased to be one; ``before`` is the cell-group dimension so far."""
     delivered = landing["small_groups"].join(batch["small_groups"].select("grp_id"), "grp_id", "left_semi")
@@ -120,10 +136,10 @@ def touched_meetings(batch: Landing, landing: Landing, groups: DataFrame) -> Dat
     return touched.where(F.col("event_key").isNotNull()).distinct()
 
 
-def touched_checkins(batch: Landing, landing: Landing, services: DataFrame) -> DataFrame:
-    """Check-ins to load anew: those of the batch, and all of the changed ``services``."""
-    of_services = landing["checkins"].join(services, F.col("ca_ce_key") == F.col("ce_id"), "left_semi").select("ca_id")
-    return batch["checkins"].select("ca_id").union(of_services).where(F.col("ca_id").isNotNull()).distinct()
+def touched_checkins(new: DataFrame, earlier: DataFrame | None, services: DataFrame) -> DataFrame:
+    """Check-ins to load anew: new ones, and earlier ones of the changed ``services``."""
+    new = new.where(F.col("ca_id").isNotNull())
+    return new if earlier is None else new.unionByName(earlier.join(services, F.col("ca_ce_key") == F.col("ce_id"), "left_semi"))
 
 
 class MonthlyFacts:
@@ -198,12 +214,15 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
     spark = batch.spark
     version = storage.next_version(spark, state_root)
     attempt = storage.new_attempt()
-    storage.write_versions({name: batch[name] for name in LANDING_TABLES}, f"{state_root}/landing", version,
-                           attempt)
+    first_run = storage.latest_version(spark, state_root) is None
+    stored = storage.write_versions(new_rows(batch, state_root, first_run), f"{state_root}/landing", version, attempt)
+    new = {name: storage.read_path(spark, stored[name], SCHEMAS[name]) for name in FIRST_WINS}
     landing = accumulated_landing(spark, state_root, version, attempt)
+    latest = storage.write_versions({name: landing[name] for name in READ_OFTEN}, f"{state_root}/_latest", version, attempt)
+    landing = landing.replace(**{name: storage.read_path(spark, path, SCHEMAS[name]) for name, path in latest.items()})
     star = Star(landing, as_of, zone)
     facts_now = MonthlyFacts(spark, state_root, version, attempt, landing["persons"])
-    previous, first_run = facts_now.previous, facts_now.prev is None
+    previous = facts_now.previous
 
     stats: dict[str, tuple[int, int]] = {}
     out: dict[str, DataFrame] = {}
@@ -232,11 +251,8 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
 
     # The other keyed facts only ever grow: compute them from the ids this
     # batch delivers for the first time, never from the whole history.
-    for table, (source, key) in APPENDED_FACTS.items():
-        new_source = batch[source]
-        if not first_run:
-            new_source = new_source.join(delivered_ids(spark, state_root, source, key), key, "left_anti")
-        checked = CHECKED_LOADS[table](new_source)
+    for table, source in APPENDED_FACTS.items():
+        checked = CHECKED_LOADS[table](new[source])
         columns, day = {"fact_discipleship": (facts.DISCIPLESHIP_COLUMNS, "started_date_key"), "fact_serving": (facts.SERVING_COLUMNS, "date_key")}[table]
         added = facts_now.arrived(table, keep(checked, columns))
         written[table] = facts_now.settle(table, added, day=day)
@@ -247,11 +263,10 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
 
     # A check-in enters with its service, and takes a changed service's name.
     table = "fact_celebration_attendance"
-    before = None if first_run else _delivered(spark, state_root, "services", _attempts(spark, state_root))
-    again = touched_checkins(batch, landing, changed_services(batch, landing, before))
-    rows = landing["checkins"].join(again, "ca_id", "left_semi")
+    before, earlier = (None if first_run else _delivered(spark, state_root, name, _attempts(spark, state_root)) for name in ("services", "checkins"))
+    rows = touched_checkins(new["checkins"], earlier, changed_services(batch, landing, before))
     fresh = facts.fact_celebration_attendance(rows, landing["services"], zone).select(*facts.CELEBRATION_COLUMNS)
-    fresh = facts_now.arrived(table, fresh, "checkin_key", again.select(F.col("ca_id").alias("checkin_key")))
+    fresh = facts_now.arrived(table, fresh, "checkin_key", rows.select(F.col("ca_id").alias("checkin_key")))
     keys, old, left = fresh.select("checkin_key"), facts_now.stored(table, months_of(fresh)), set()
     added = fresh.count()
     if old is not None:
@@ -302,7 +317,7 @@ def refresh_incremental(batch: Landing, state_root: str, as_of=None,
         raise StarValidationError("run %d not committed: %s" % (version, "; ".join(problems)))
 
     marks = raised_marks(committed_marks(spark, state_root), high_water_marks(batch))
-    storage.commit(spark, state_root, version, attempt, marks=marks, months=facts_now.months)
+    storage.commit(spark, state_root, version, attempt, marks=marks, months=facts_now.months, new_ids_only=True)
 
     rows = []
     for table in STAR_TABLES:

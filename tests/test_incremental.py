@@ -56,3 +56,22 @@ def test_late_people_and_untouched_months(spark):
     full = Star(landing(spark, **union))
     for table in ("dim_member", "fact_cg_attendance", "fact_cg_submission", "fact_celebration_attendance", "fact_serving"):
         assert rows(storage.read_current(spark, root, table).select(*full[table].columns)) == rows(full[table]), table
+
+
+def test_repeated_ids_are_stored_once(spark):
+    day = dt.datetime(2024, 3, 3, tzinfo=UTC)
+    root = tempfile.mkdtemp(prefix="incremental-")
+    people, services = [person(1)], [service(5, "EN Service")]
+    first = [checkin(1, 5, day, 1), checkin(2, 6, day, 1)]
+    incremental.refresh_incremental(landing(spark, persons=people, services=services, checkins=first), root)
+    # Check-in 1 comes again with another service, and the service of check-in 2 comes late.
+    again = [checkin(1, 6, day, 1), checkin(3, 5, day, 1), checkin(3, 5, day, 1)]
+    found = incremental.refresh_incremental(landing(spark, services=[service(6, "CN Service")], checkins=again), root).collect()
+    assert ("fact_celebration_attendance", 3, 0, 4) in map(tuple, found)
+
+    attempt = storage.commit_info(spark, root, 2)["attempt"]
+    stored = spark.read.parquet(storage.version_path(f"{root}/landing", "checkins", 2, attempt))
+    assert [r.ca_id for r in stored.collect()] == [3, 3]
+    full = Star(landing(spark, persons=people, services=[*services, service(6, "CN Service")], checkins=first + again[1:]))
+    table = "fact_celebration_attendance"
+    assert rows(storage.read_current(spark, root, table).select(*full[table].columns)) == rows(full[table])
